@@ -204,7 +204,7 @@ def interest_stream_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 INTEREST_STREAM_GRAPH_SQL = """
 WITH names AS (
   SELECT teacher_id, keyword_pos,
-         arg_min(keyword, (entry_pos, year, keyword IS NULL, keyword)) AS keyword
+         arg_min_null(keyword, (entry_pos, year, keyword IS NULL, keyword)) AS keyword
   FROM interest_trends GROUP BY 1, 2
 ),
 firsts AS (SELECT teacher_id, min(keyword_pos) AS fp FROM interest_trends GROUP BY 1),
@@ -214,7 +214,7 @@ years AS (
 ),
 cells AS (
   SELECT teacher_id, keyword_pos, year,
-         arg_min(coalesce(count, 0), (entry_pos, coalesce(count, 0))) AS c
+         arg_min_null(coalesce(count, 0), (entry_pos, coalesce(count, 0))) AS c
   FROM interest_trends GROUP BY 1, 2, 3
 )
 SELECT y.teacher_id, y.year, n.keyword_pos, n.keyword, CAST(coalesce(c.c, 0) AS BIGINT) AS count

@@ -1,0 +1,116 @@
+"""Versioned keyed tables on plain Parquet.
+
+Parquet has no MERGE, so every change writes a complete new version:
+
+    <root>/v=000001/data/      the table
+    <root>/v=000001/rejects/   rows refused by the load (optional)
+    <root>/v=000001/state/     one row: the load mark and row counts
+
+The ``state`` folder is written last; its ``_SUCCESS`` file (written by
+Spark's job commit) marks the version complete.  Readers take the newest
+complete version, so a half-written version is never read and a path is
+never overwritten while something reads it.  The mark lives with the data
+it describes, so a restarted load resumes exactly where the last complete
+version ended.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+@dataclass
+class Version:
+    number: int
+    path: str
+
+
+class KeyedTable:
+    """A table with a unique key whose versions live under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
+
+    # -- versions -----------------------------------------------------------
+    def versions(self) -> list[Version]:
+        fs, hpath, _ = _fs(self.spark, self.root)
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit():
+                p = f"{self.root}/{name}"
+                if _exists(self.spark, f"{p}/state/_SUCCESS"):
+                    out.append(Version(int(name[2:]), p))
+        return sorted(out, key=lambda v: v.number)
+
+    def latest(self) -> Version | None:
+        vs = self.versions()
+        return vs[-1] if vs else None
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        v = self.latest()
+        if v is None:
+            if schema is None:
+                return None
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{v.path}/data")
+
+    def state(self) -> dict:
+        v = self.latest()
+        if v is None:
+            return {}
+        row = self.spark.read.parquet(f"{v.path}/state").first()
+        return row.asDict() if row else {}
+
+    def read_rejects(self) -> DataFrame | None:
+        v = self.latest()
+        if v is None or not _exists(self.spark, f"{v.path}/rejects/_SUCCESS"):
+            return None
+        return self.spark.read.parquet(f"{v.path}/rejects")
+
+    # -- commit -------------------------------------------------------------
+    def commit(
+        self,
+        data: DataFrame,
+        mark: object = None,
+        mark_type: str = "string",
+        rejects: DataFrame | None = None,
+    ) -> Version:
+        """Write ``data`` (and rejects) as the next version, then its state."""
+        prev = self.latest()
+        number = (prev.number if prev else 0) + 1
+        path = f"{self.root}/v={number:06d}"
+        if _exists(self.spark, path):
+            # A run that died before committing left this folder; versions
+            # are never reused, so skip past it.
+            number += 1
+            while _exists(self.spark, f"{self.root}/v={number:06d}"):
+                number += 1
+            path = f"{self.root}/v={number:06d}"
+        data.write.parquet(f"{path}/data")
+        if rejects is not None:
+            rejects.write.parquet(f"{path}/rejects")
+        state = self.spark.range(1).select(
+            F.lit(mark).cast(mark_type).alias("mark"),
+            F.lit(number).alias("version"),
+        )
+        state.coalesce(1).write.parquet(f"{path}/state")
+        return Version(number, path)
