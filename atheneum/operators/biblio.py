@@ -52,17 +52,18 @@ def affiliation_counts(papers: DataFrame, exclude_terms: Sequence[str] = ()) ->
     return keys.groupBy("affiliation").agg(F.count(F.lit(1)).alias("paper_count"))
 
 
-_RANK_ORDER = (F.col("paper_count").desc(), F.col("affiliation").asc())
+def _rank_order() -> tuple[Column, Column]:
+    return F.col("paper_count").desc(), F.col("affiliation").asc()
 
 
 def rank_affiliations(counts: DataFrame) -> DataFrame:
     """Number affiliations 1..N by paper_count desc, then key (no gaps)."""
-    ranked = number_rows(counts, _RANK_ORDER, "rank")
+    ranked = number_rows(counts, _rank_order(), "rank")
     return ranked.select("rank", "affiliation", "paper_count")
 
 
 def top_affiliations(counts: DataFrame, n: int = 10) -> DataFrame:
-    return top_rows(counts, _RANK_ORDER, n, "rank").select("rank", "affiliation", "paper_count")
+    return top_rows(counts, _rank_order(), n, "rank").select("rank", "affiliation", "paper_count")
 
 
 def non_academic_affiliations(papers: DataFrame, terms: Sequence[str] = ACADEMIC_TERMS) -> DataFrame:
