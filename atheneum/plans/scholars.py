@@ -25,19 +25,6 @@ def _scholars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- lookups and criteria ---------------------------------------------------
 
-def scholar_lookup_by_ids(spark: SparkSession, tables_dir: str, every: int = 7) -> DataFrame:
-    """Scholar rows for a list of teacher ids (those of ids divisible by ``every``)."""
-    s = _scholars(spark, tables_dir)
-    ids = s.where(F.col("id") % every == 0).select("teacher_id")
-    return search.lookup_by_ids(s, "teacher_id", ids, ["id", "teacher_id", "derived_teacher_name", "school_name"])
-
-
-SCHOLAR_LOOKUP_BY_IDS_SQL = """
-SELECT id, teacher_id, derived_teacher_name, school_name FROM scholars
-WHERE teacher_id IN (SELECT teacher_id FROM scholars WHERE id % 7 = 0)
-"""
-
-
 def scholar_criteria_search(
     spark: SparkSession, tables_dir: str, region: str = "USA",
     title: str = "professor", first_level: str = "Engineering",
