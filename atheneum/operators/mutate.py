@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atheneum.functions.text import utrim
+from atheneum.operators.common import all_of
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -29,14 +30,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def upsert_by_key(
     target: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] | None = None
 ) -> DataFrame:
-    """Insert new keys and replace whole rows for existing ones.
+    """Insert new keys and replace whole rows for existing ones (a NULL key is
+    one key like any other).
 
     With ``order`` the batch is first reduced to its latest row per key.
     Applying the same batch twice gives the same table.
     """
     batch = latest_per_key(rows, key, order) if order else rows
     batch = batch.select(*target.columns)
-    return target.join(batch.select(*key), list(key), "left_anti").unionByName(batch)
+    keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in key])
+    cond = all_of(target[k].eqNullSafe(keys[f"__k_{k}"]) for k in key)
+    return target.join(keys, cond, "left_anti").unionByName(batch)
 
 
 def patch_from_table(

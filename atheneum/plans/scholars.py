@@ -152,7 +152,7 @@ def scholars_by_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("position", "id", "ranking", "ranking_bound")
 
 
-RANKING_BOUND_SQL = f"""
+_RANKING_BOUND_SQL = f"""
 coalesce(TRY_CAST(CASE
   WHEN regexp_matches(regexp_replace(ranking, '{_T}', '', 'g'), '^[0-9]+-[0-9]+$')
     THEN split_part(regexp_replace(ranking, '{_T}', '', 'g'), '-', 1)
@@ -161,7 +161,7 @@ coalesce(TRY_CAST(CASE
 
 SCHOLARS_BY_RANKING_SQL = f"""
 SELECT row_number() OVER (ORDER BY b, id) AS position, id, ranking, b AS ranking_bound
-FROM (SELECT id, ranking, {RANKING_BOUND_SQL} AS b FROM scholars)
+FROM (SELECT id, ranking, {_RANKING_BOUND_SQL} AS b FROM scholars)
 """
 
 
