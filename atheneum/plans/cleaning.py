@@ -132,10 +132,15 @@ def _profiles_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def first_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-arrived row of every profile URL."""
+    p = _profiles_with_arrival(spark, tables_dir)
+    return profiles.dedupe_keep_first(p, ["profile_url"], ["source_file", "__file", "__row"]).drop("__file", "__row")
+
+
 def profile_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per profile URL (first arrival) with readable section text."""
-    p = _profiles_with_arrival(spark, tables_dir)
-    first = profiles.dedupe_keep_first(p, ["profile_url"], ["source_file", "__file", "__row"])
+    first = first_profiles(spark, tables_dir)
     return first.select(
         "profile_url", "name", "position", "current_company_name",
         profiles.render_experience("experience").alias("experience_text"),
