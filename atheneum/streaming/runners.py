@@ -35,10 +35,10 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def run_normalise(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-    available_now: bool = True, interval: str = "10 seconds", dedupe_delay: str = "1 hour",
+    available_now: bool = True, interval: str = "10 seconds", replay_window: int = 10_000_000,
 ) -> StreamingQuery:
     """Binlog entries to normalised events, appended to ``sink_dir``."""
-    events = cdc.normalise(read_entries(spark, source_dir), dedupe_delay)
+    events = cdc.normalise(read_entries(spark, source_dir), replay_window)
     writer = events.writeStream.format("parquet").option("path", sink_dir) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
@@ -77,7 +77,7 @@ def run_apply(
     """Keep a keyed table current: every micro-batch merges its decisions
     (tombstones included) into a new version of the store."""
     store = KeyedTable(spark, store_root, "key")
-    events = event_filter(cdc.normalise(read_entries(spark, source_dir)))
+    events = event_filter(cdc.normalise(read_entries(spark, source_dir), dedupe=False))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         cdc.apply_batch(store, batch, key_field)
@@ -88,7 +88,7 @@ def run_apply(
 
 def run_dead_letter(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-    schema: str, available_now: bool = True, interval: str = "10 seconds",
+    schema, available_now: bool = True, interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Message outcomes: processed rows to ``<sink>/processed``, the rest to
     ``<sink>/dead_letter``.  Each micro-batch writes its own folder, replaced
