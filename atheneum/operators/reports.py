@@ -37,7 +37,12 @@ def keyword_year_matrix(trends: DataFrame) -> DataFrame:
     The years are those of the scholar's first keyword (smallest
     ``keyword_pos``).  For a keyword and year, the row with the smallest
     ``entry_pos`` gives the count (ties: the smaller count).
+
+    Every step groups or joins on keys that start with ``teacher_id``, so
+    one hash partitioning by scholar serves them all and the job shuffles
+    its input once.
     """
+    trends = trends.repartition("teacher_id")
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
     names = trends.groupBy("teacher_id", "keyword_pos").agg(
         F.min_by(

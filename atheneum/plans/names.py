@@ -19,13 +19,15 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _author_organisations(papers: DataFrame) -> DataFrame:
     """(paper_id, author, organisation, org_key): each author with the short
-    organisation name its address maps to."""
-    blocks = biblio.address_blocks(papers)
-    amap = papers.select(F.col("id").alias("paper_id"), biblio._address_map().alias("amap"))
-    joined = blocks.join(amap, "paper_id")
-    org = F.try_element_at(F.col("amap"), F.col("institution"))
-    return joined.select(
-        "paper_id", "author", org.alias("organisation"), F.lower(utrim(org)).alias("org_key")
+    organisation name its address maps to, from one pass over the papers."""
+    per_block = papers.select(
+        F.col("id").alias("paper_id"), biblio._address_map().alias("amap"),
+        F.explode(biblio.address_block_array("addresses")).alias("b"),
+    ).select("paper_id", F.try_element_at(F.col("amap"), F.col("b.institution")).alias("organisation"),
+             F.col("b.authors").alias("authors"))
+    return per_block.select(
+        "paper_id", F.explode(F.array_distinct("authors")).alias("author"), "organisation",
+        F.lower(utrim("organisation")).alias("org_key"),
     ).where(F.col("org_key").isNotNull() & (F.col("org_key") != "")).distinct()
 
 
