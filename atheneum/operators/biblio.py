@@ -182,10 +182,14 @@ def _ends_with_any(c: Column, suffixes: Sequence[str]) -> Column:
 def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
     """Authors of each company's papers with their company and other addresses.
 
-    One scan of ``papers`` serves every company.  A paper row explodes once
-    per company it lists; each author's addresses are then gathered inside
-    the row, so the job needs no shuffle at all and a company that appears
-    on a third of all papers is spread over every task that reads them.
+    One scan of ``papers`` serves every company.  Each (paper, company,
+    address block, author) becomes a row flagged by whether the paper's own
+    address map sends that address to the company; one shuffle on
+    (company, paper, author) then gathers each author's addresses in block
+    order.  The work is linear in the author entries, so papers with
+    thousands of authors cost no more per entry than small ones, and a
+    company carrying a third of all papers is still spread over all tasks
+    because the paper id is part of the key.
     """
     if companies is None:
         keys = default_company_keys()
@@ -193,45 +197,35 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
         wanted = F.array(*[F.lit(c.strip().lower()) for c in companies])
         keys = F.array_intersect(lower_keys("affiliations"), wanted)
 
-    per_paper = papers.select(
+    blocks = papers.select(
         F.col("id").alias("paper_id"), "title", "paper_source",
         keys.alias("companies"),
         _address_map().alias("amap"),
-        address_block_array("addresses").alias("blocks"),
+        F.posexplode(address_block_array("addresses")).alias("bpos", "b"),
     ).where(F.size("companies") > 0)
-
-    entries = F.flatten(
-        F.transform(
-            "blocks",
-            lambda b: F.transform(
-                b["authors"],
-                lambda a: F.named_struct(F.lit("author"), a, F.lit("inst"), b["institution"]),
-            ),
-        )
+    entries = blocks.select(
+        "paper_id", "title", "paper_source", "companies", "bpos",
+        F.col("b.institution").alias("inst"),
+        F.lower(F.try_element_at(F.col("amap"), F.col("b.institution"))).alias("mapped"),
+        F.posexplode("b.authors").alias("apos", "author"),
     )
-    per_company = per_paper.select(
-        "paper_id", "title", "paper_source",
-        F.explode("companies").alias("company"),
-        "amap",
-        entries.alias("entries"),
+    flagged = entries.select(
+        "paper_id", "title", "paper_source", F.explode("companies").alias("company"),
+        "bpos", "apos", "author", "inst", "mapped",
+    ).withColumn("is_co", F.coalesce(F.col("mapped") == F.col("company"), F.lit(False)))
+    grouped = flagged.groupBy("company", "paper_id", "author").agg(
+        F.sort_array(F.collect_list(F.struct("bpos", "apos", "is_co", "inst"))).alias("e"),
+        F.any_value("title").alias("title"),
+        F.any_value("paper_source").alias("paper_source"),
     )
-
-    def is_company(e: Column) -> Column:
-        mapped = F.lower(F.try_element_at(F.col("amap"), e["inst"]))
-        return F.coalesce(mapped == F.col("company"), F.lit(False))
-
-    per_author = per_company.select(
-        "company", "paper_id", "title", "paper_source", "amap", "entries",
-        F.explode(F.array_distinct(F.transform("entries", lambda e: e["author"]))).alias("author"),
-    )
-    mine = F.filter("entries", lambda e: (e["author"] == F.col("author")) & is_company(e))
-    other = F.filter("entries", lambda e: (e["author"] == F.col("author")) & ~is_company(e))
-    return per_author.select(
+    mine = F.filter("e", lambda x: x["is_co"])
+    other = F.filter("e", lambda x: ~x["is_co"])
+    return grouped.where(F.size(mine) > 0).select(
         "company", "paper_id", "author",
-        F.array_join(F.transform(mine, lambda e: e["inst"]), "; ").alias("company_addresses"),
-        F.array_join(F.transform(other, lambda e: e["inst"]), "; ").alias("other_addresses"),
+        F.array_join(F.transform(mine, lambda x: x["inst"]), "; ").alias("company_addresses"),
+        F.array_join(F.transform(other, lambda x: x["inst"]), "; ").alias("other_addresses"),
         "title", "paper_source",
-    ).where(F.size(mine) > 0)
+    )
 
 
 def frequent_organisations(rows: DataFrame, col: str = "company", more_than: int = 50) -> DataFrame:

@@ -234,3 +234,60 @@ SELECT count(*) AS total_rows, min(id) AS min_id, max(id) AS max_id,
             THEN 100.0 * count(*) FILTER (WHERE id <= (SELECT mark FROM m)) / count(*) END AS pct_done
 FROM papers
 """
+
+
+_COMPANY_SUFFIX_TEST = " OR ".join(f"suffix(k, '{s}')" for s in biblio.COMPANY_SUFFIXES)
+_BLOCK = "'\\[([^\\]]*)\\]([^\\[]*)'"
+
+COMPANY_AUTHOR_ATTRIBUTION_SQL = f"""
+WITH p AS (
+  SELECT id, title, paper_source, addresses, addr_affi_mapping,
+         list_distinct(list_filter(list_transform(string_split(coalesce(affiliations, ''), ';'),
+             lambda e: lower(regexp_replace(e, '{_T}', '', 'g'))), lambda k: k <> '' AND ({_COMPANY_SUFFIX_TEST})))
+           AS companies
+  FROM papers
+),
+blocks AS (
+  SELECT id, title, paper_source, companies, addr_affi_mapping,
+         unnest(regexp_extract_all(addresses, {_BLOCK}, 1)) AS head,
+         unnest(regexp_extract_all(addresses, {_BLOCK}, 2)) AS tail,
+         unnest(generate_series(1, len(regexp_extract_all(addresses, {_BLOCK}, 1)))) AS bpos
+  FROM p WHERE len(companies) > 0 AND addresses IS NOT NULL
+),
+named AS (
+  SELECT *, regexp_replace(tail, '^[ ;]+|[ ;]+$', '', 'g') AS inst,
+         list_filter(list_transform(string_split(head, ';'), lambda a: regexp_replace(a, '{_T}', '', 'g')),
+                     lambda a: a <> '') AS authors
+  FROM blocks
+),
+ents AS (
+  SELECT id, title, paper_source, companies, bpos, inst,
+         CASE WHEN json_valid(addr_affi_mapping) AND json_type(addr_affi_mapping) = 'OBJECT'
+              THEN lower(json_extract_string(addr_affi_mapping,
+                     '/' || replace(replace(inst, '~', '~0'), '/', '~1'))) END AS mapped,
+         unnest(authors) AS author, generate_subscripts(authors, 1) AS apos
+  FROM named
+),
+flagged AS (
+  SELECT id, title, paper_source, unnest(companies) AS company, bpos, apos, author, inst, mapped FROM ents
+)
+SELECT company, id AS paper_id, author,
+       coalesce(string_agg(inst, '; ' ORDER BY bpos, apos) FILTER (WHERE mapped = company), '') AS company_addresses,
+       coalesce(string_agg(inst, '; ' ORDER BY bpos, apos) FILTER (WHERE mapped IS DISTINCT FROM company), '')
+         AS other_addresses,
+       any_value(title) AS title, any_value(paper_source) AS paper_source
+FROM flagged GROUP BY company, id, author
+HAVING count(*) FILTER (WHERE mapped = company) > 0
+"""
+
+FREQUENT_COMPANY_ORGANISATIONS_SQL = f"""
+SELECT company, count(*) AS row_count FROM ({COMPANY_AUTHOR_ATTRIBUTION_SQL}) GROUP BY company HAVING count(*) > 50
+"""
+
+COMPANY_JOURNAL_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT company, paper_source AS journal, paper_id
+           FROM ({COMPANY_AUTHOR_ATTRIBUTION_SQL}) WHERE paper_source IS NOT NULL)
+SELECT company, journal, count(*) AS paper_count,
+       CAST(row_number() OVER (PARTITION BY company ORDER BY count(*) DESC, journal) AS INTEGER) AS rank
+FROM d GROUP BY company, journal
+"""
