@@ -89,3 +89,30 @@ def purge_invalid(target: DataFrame, source: DataFrame, key: str, flag: str = "i
     """Remove target rows whose source row has ``flag = false`` (NULL is kept)."""
     invalid = source.where(F.col(flag) == F.lit(False)).select(key).distinct()
     return target.join(invalid, key, "left_anti")
+
+
+def load_with_rejects(rows: DataFrame, schema: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that conform to ``schema`` (typed) and rejects.
+
+    A field fails when its value is present but does not cast to the
+    declared type; a row without a key fails too.  Rejects carry
+    (id, error_type, reason).  Accepted and rejected rows partition the input.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    fields = _parse_datatype_string(schema).fields
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in fields}
+    problems = [F.when(F.col(key).isNull() | (F.col(key).cast("string") == ""), F.lit("missing_key"))]
+    problems += [
+        F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f"bad_{f.name}"))
+        for f in fields if f.name in rows.columns
+    ]
+    checked = rows.withColumn("__problems", F.array_compact(F.array(*problems)))
+    accepted = checked.where(F.size("__problems") == 0).select(
+        *[typed[f.name].alias(f.name) for f in fields if f.name in rows.columns])
+    rejects = checked.where(F.size("__problems") > 0).select(
+        F.col(key).cast("string").alias("id"),
+        F.element_at("__problems", 1).alias("error_type"),
+        F.array_join("__problems", ", ").alias("reason"),
+    )
+    return accepted, rejects
