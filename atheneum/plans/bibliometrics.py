@@ -27,6 +27,19 @@ def _papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- affiliation reports ----------------------------------------------------
 
+def write_ranked_report(ranked: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a ranked table as a report: files ordered by rank, with a header.
+
+    The sort is a distributed range sort, so the part files, read in name
+    order, list the rows by rank without any single task holding them all.
+    """
+    writer = ranked.orderBy("rank").write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").csv(path)
+    else:
+        writer.format(fmt).save(path)
+
+
 def nonacademic_affiliation_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-academic organisations ranked by the number of papers listing them."""
     return biblio.non_academic_affiliations(_papers(spark, tables_dir))
@@ -186,6 +199,19 @@ def target_affiliation_authors(
     return biblio.align_authors_affiliations(_papers(spark, tables_dir), target)
 
 
+def write_alignment(result: DataFrame, path: str) -> None:
+    """Kept pairs to ``<path>/paired`` and skipped papers to ``<path>/skipped``."""
+    result.where(F.col("outcome") == "paired").drop("reason").write.mode("overwrite").parquet(f"{path}/paired")
+    result.where(F.col("outcome") == "skipped").select("paper_id", "reason") \
+        .write.mode("overwrite").parquet(f"{path}/skipped")
+
+
+def write_company_reports(counts: DataFrame, path: str) -> None:
+    """One report folder per company, journals in rank order."""
+    counts.repartition("company").sortWithinPartitions("company", "rank") \
+        .write.mode("overwrite").partitionBy("company").parquet(path)
+
+
 def paper_address_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bracketed address blocks exploded into paper, author, institution rows."""
     return biblio.address_blocks(_papers(spark, tables_dir))
