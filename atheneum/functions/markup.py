@@ -38,9 +38,9 @@ def html_skeleton(c: Column | str, error_markers: tuple[str, ...] = ("error",))
     between a '>' and the next '<' removed.  Text after a removed element
     stays.  NULL or an error marker gives ''."""
     src = col_of(c)
-    t = F.regexp_replace(src, r"(?s)<!--.*?(?:-->|$)", "")
-    t = F.regexp_replace(t, r"(?is)<script\b[^>]*>.*?(?:</script\s*>|$)", "")
-    t = F.regexp_replace(t, r"(?is)<style\b[^>]*>.*?(?:</style\s*>|$)", "")
+    t = F.regexp_replace(src, r"(?s)<!--.*?(?:-->|\z)", "")
+    t = F.regexp_replace(t, r"(?is)<script\b[^>]*>.*?(?:</script\s*>|\z)", "")
+    t = F.regexp_replace(t, r"(?is)<style\b[^>]*>.*?(?:</style\s*>|\z)", "")
     tokens = F.regexp_extract_all(t, F.lit(_TOKEN), 0)
 
     def rebuild(tok: Column) -> Column:

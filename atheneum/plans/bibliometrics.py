@@ -317,3 +317,35 @@ SELECT company, journal, count(*) AS paper_count,
        CAST(row_number() OVER (PARTITION BY company ORDER BY count(*) DESC, journal) AS INTEGER) AS rank
 FROM d GROUP BY company, journal
 """
+
+
+def _list_sql(col: str) -> str:
+    return (f"list_filter(list_transform(string_split(coalesce({col}, ''), ';'), "
+            f"lambda e: regexp_replace(e, '{_T}', '', 'g')), lambda e: e <> '')")
+
+
+TARGET_AFFILIATION_AUTHORS_SQL = f"""
+WITH c AS (
+  SELECT id AS paper_id, {_list_sql('author_list')} AS authors, {_list_sql('affiliations')} AS affs
+  FROM papers
+  WHERE list_contains(list_transform({_list_sql('affiliations')}, lambda e: lower(e)), lower('{DEFAULT_TARGET}'))
+),
+k AS (
+  SELECT *, CASE WHEN len(authors) = 0 OR len(affs) = 0 THEN 'empty_list'
+                 WHEN len(list_distinct(affs)) = 1 OR len(authors) = len(affs) THEN NULL
+                 ELSE 'count_mismatch' END AS reason
+  FROM c
+),
+pairs AS (
+  SELECT paper_id, unnest(authors) AS author,
+         unnest(CASE WHEN len(list_distinct(affs)) = 1 THEN list_transform(authors, lambda a: affs[1]) ELSE affs END)
+           AS affiliation,
+         unnest(generate_series(1, len(authors))) AS position
+  FROM k WHERE reason IS NULL
+)
+SELECT paper_id, CAST(position AS INTEGER) AS position, author, affiliation, 'paired' AS outcome,
+       NULL::VARCHAR AS reason
+FROM pairs WHERE contains(lower(affiliation), lower('{DEFAULT_TARGET}'))
+UNION ALL
+SELECT paper_id, 0, NULL, NULL, 'skipped', reason FROM k WHERE reason IS NOT NULL
+"""

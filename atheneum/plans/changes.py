@@ -217,3 +217,50 @@ FROM scholars
 WHERE updated_at > TIMESTAMPTZ '2025-01-01 00:00:00+00' AND updated_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
   AND is_valid
 """
+
+
+def _changed_any(fields) -> str:
+    listed = ", ".join(f"'{f}'" for f in fields)
+    return (f"len(list_filter([{listed}], lambda f: map_extract_value(before, f) "
+            f"IS DISTINCT FROM map_extract_value(after, f))) > 0")
+
+
+CDC_ACTION_ROUTING_SQL = f"""
+WITH ev AS ({CDC_NORMALISED_EVENTS_SQL}),
+b AS (SELECT *, CASE WHEN event_type = 'DELETE' THEN before ELSE after END AS img FROM ev WHERE db_name = '{DATABASE}'),
+k AS (
+  SELECT *,
+    CASE table_name
+      WHEN '{BASE}' THEN coalesce(map_extract_value(img, 'id'), map_extract_value(img, 'teacher_id'))
+      WHEN '{WIDE}' THEN coalesce(map_extract_value(img, 'teacher_id'), map_extract_value(img, 'id'))
+      WHEN '{PROFILES}' THEN coalesce(map_extract_value(img, 'teacher_id'), map_extract_value(img, 'id'))
+    END AS record_key,
+    {_changed_any(URGENT_FIELDS)} AS urgent,
+    {_changed_any(PROFILE_FIELDS)} AS profile_changed
+  FROM b
+),
+a AS (
+  SELECT seq, row_pos, table_name, record_key, 'process' AS action, 'normal' AS priority FROM k
+    WHERE table_name = '{BASE}' AND event_type = 'INSERT'
+  UNION ALL SELECT seq, row_pos, table_name, record_key, 'index', 'normal' FROM k
+    WHERE table_name = '{BASE}' AND event_type = 'INSERT'
+  UNION ALL SELECT seq, row_pos, table_name, record_key, 'reindex', CASE WHEN urgent THEN 'high' ELSE 'normal' END
+    FROM k WHERE table_name = '{BASE}' AND event_type = 'UPDATE'
+  UNION ALL SELECT seq, row_pos, table_name, record_key, 'delete_index', 'high' FROM k
+    WHERE table_name = '{BASE}' AND event_type = 'DELETE'
+  UNION ALL SELECT seq, row_pos, table_name, record_key, 'analyse', 'normal' FROM k
+    WHERE table_name = '{WIDE}' AND event_type IN ('INSERT', 'UPDATE')
+  UNION ALL SELECT seq, row_pos, table_name, record_key, 'reindex_profile', 'normal' FROM k
+    WHERE table_name = '{PROFILES}' AND event_type = 'UPDATE' AND profile_changed
+  UNION ALL SELECT seq, row_pos, table_name, record_key, 'reanalyse', 'low' FROM k
+    WHERE table_name = '{PROFILES}' AND event_type = 'UPDATE' AND profile_changed
+)
+SELECT seq, row_pos, table_name AS target, action, priority, record_key FROM a WHERE record_key IS NOT NULL
+"""
+
+ACTION_MESSAGE_PUBLISH_SQL = f"""
+SELECT 'plugin.' || action AS routing_key,
+       CAST(json_object('seq', seq, 'row_pos', row_pos, 'target', target, 'action', action,
+                        'priority', priority, 'record_key', record_key) AS VARCHAR) AS body
+FROM ({CDC_ACTION_ROUTING_SQL})
+"""

@@ -344,3 +344,94 @@ def name_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("id", clean.alias("clean_name")).select(
         "id", "clean_name", has_han("clean_name").alias("has_han"), has_latin("clean_name").alias("has_latin")
     )
+
+
+SCHOLAR_REPORT_RECORDS_SQL = f"""
+WITH r AS (SELECT *, regexp_replace(research_direction, '{_T}', '', 'g') AS t FROM roster_rows)
+SELECT source_file, row_num, coalesce(teacher_name, '') AS name,
+       coalesce(regexp_replace(normalized_title, '{_T}', '', 'g'), '') AS title,
+       CASE WHEN research_direction IS NULL THEN []::VARCHAR[]
+            WHEN starts_with(t, '[') AND json_valid(t) AND json_type(t) = 'ARRAY' THEN from_json(t, '["VARCHAR"]')
+            ELSE list_filter(list_transform(regexp_split_to_array(research_direction, '[,;]'),
+                   lambda e: regexp_replace(e, '{_T}', '', 'g')), lambda e: e <> '') END AS research_items,
+       {{'total_times_cited': 0::BIGINT, 'h_index': 0::INTEGER, 'i10_index': 0::INTEGER}} AS citations
+FROM r
+"""
+
+PROFILE_CAREER_HISTORY_SQL = f"""
+WITH p AS (SELECT *, regexp_replace(education, '{_T}', '', 'g') AS t FROM profiles)
+SELECT profile_url, source_file,
+  CASE WHEN starts_with(t, '[') AND json_valid(t) AND json_type(t) = 'ARRAY' THEN list_transform(
+         from_json(t, '[{{"title":"VARCHAR","degree":"VARCHAR","field":"VARCHAR","start_year":"VARCHAR","end_year":"VARCHAR"}}]'),
+         lambda e: {{'school': coalesce(e.title, ''), 'degree': coalesce(e.degree, ''), 'field': coalesce(e.field, ''),
+                    'start_year': CASE WHEN coalesce(regexp_replace(e.start_year, '{_T}', '', 'g'), '') = ''
+                                       THEN 'unknown' ELSE e.start_year END,
+                    'end_year': CASE WHEN coalesce(regexp_replace(e.end_year, '{_T}', '', 'g'), '') = ''
+                                     THEN 'unknown' ELSE e.end_year END}})
+       ELSE [] END AS education
+FROM p
+"""
+
+NAME_NORMALISATION_SQL = f"""
+WITH n AS (SELECT id, derived_teacher_name AS s FROM scholars),
+p AS (
+  SELECT id, s, regexp_replace(
+    regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(s,
+      '[(（][^()（）]*[)）]', '', 'g'), '[(（][^()（）]*[)）]', '', 'g'), '[(（][^()（）]*[)）]', '', 'g'),
+      '[(（][^()（）]*[)）]', '', 'g'), '[(（][^()（）]*[)）]', '', 'g'),
+    '[(（].*$', '') AS t
+  FROM n
+),
+c AS (
+  SELECT id, regexp_replace(regexp_replace(strip_accents(t), '{WS_CLASS}+', ' ', 'g'), '{_T}', '', 'g') AS clean_name
+  FROM p
+)
+SELECT id, clean_name,
+       coalesce(regexp_matches(clean_name, '[\\x{{4E00}}-\\x{{9FFF}}]'), false) AS has_han,
+       coalesce(regexp_matches(clean_name, '[A-Za-z]'), false) AS has_latin
+FROM c
+"""
+
+_SKELETON_TAG = r"^<\s*(/?)\s*([A-Za-z][A-Za-z0-9:_-]*)[^>]*>$"
+
+CANDIDATE_HTML_SKELETON_SQL = f"""
+WITH s AS (
+  SELECT id, html_info AS h,
+    regexp_replace(regexp_replace(regexp_replace(html_info,
+      '(?s)<!--.*?(?:-->|\\z)', '', 'g'),
+      '(?is)<script\\b[^>]*>.*?(?:</script\\s*>|\\z)', '', 'g'),
+      '(?is)<style\\b[^>]*>.*?(?:</style\\s*>|\\z)', '', 'g') AS t
+  FROM candidates
+)
+SELECT id, CASE WHEN h IS NULL OR regexp_replace(h, '{_T}', '', 'g') = 'error' THEN '' ELSE
+  regexp_replace(array_to_string(list_transform(regexp_extract_all(t, '<[^<>]*>|[^<]+|<'),
+    lambda tok: CASE WHEN regexp_matches(tok, '{_SKELETON_TAG}')
+                     THEN '<' || regexp_extract(tok, '{_SKELETON_TAG}', 1) || lower(regexp_extract(tok, '{_SKELETON_TAG}', 2)) || '>'
+                     WHEN regexp_matches(tok, '^<[!?]') THEN '' ELSE tok END), ''),
+    '>{WS_CLASS}+<', '><', 'g') END AS skeleton
+FROM s
+"""
+
+PROFILE_SEARCH_QUERIES_SQL = f"""
+WITH e AS (
+  SELECT school_name, lower(split_part(regexp_replace(email, '{_T}', '', 'g'), '@', 2)) AS domain
+  FROM scholars
+  WHERE school_name IS NOT NULL AND regexp_matches(regexp_replace(email, '{_T}', '', 'g'), '^[^@]*@[^@]*\\.[^@]*$')
+),
+d AS (
+  SELECT school_name, arg_min(domain, (-n, domain)) AS domain
+  FROM (SELECT school_name, domain, count(*) AS n FROM e GROUP BY 1, 2) GROUP BY school_name
+),
+q AS (
+  SELECT s.id, s.teacher_id, concat_ws(' ',
+      nullif(regexp_replace(s.derived_teacher_name, '{_T}', '', 'g'), ''),
+      nullif(regexp_replace(s.school_name, '{_T}', '', 'g'), ''),
+      'site:' || d.domain,
+      '{" ".join(f"-filetype:{t}" for t in EXCLUDED_FILE_TYPES)}') AS query
+  FROM scholars s LEFT JOIN d ON s.school_name = d.school_name
+  WHERE coalesce(regexp_replace(s.derived_teacher_name, '{_T}', '', 'g'), '') <> ''
+)
+SELECT id, teacher_id, query,
+       replace(replace(replace(url_encode(query), '%20', '+'), '%2A', '*'), '~', '%7E') AS url
+FROM q
+"""

@@ -313,3 +313,30 @@ SELECT l.label, count(DISTINCT j.journal_name) AS journal_count
 FROM labels l LEFT JOIN journals j ON j.category = l.label
 GROUP BY l.label
 """
+
+
+SCHOLAR_DOSSIERS_SQL = f"""
+WITH pa AS (
+  SELECT DISTINCT id AS paper_id, unnest(list_filter(list_transform(string_split(coalesce(author_list, ''), ';'),
+         lambda e: regexp_replace(e, '{_T}', '', 'g')), lambda e: e <> '')) AS author
+  FROM papers
+),
+names AS (
+  SELECT author, list_slice(list(paper_id ORDER BY paper_id), 1, 1000) AS papers
+  FROM pa WHERE author IN (SELECT derived_teacher_name FROM scholars) GROUP BY author
+),
+co AS (
+  SELECT teacher_id, list({{'text': text, 'id': id, 'strength': strength}} ORDER BY position) AS collaborators
+  FROM ({TOP_COLLABORATORS_SQL}) GROUP BY teacher_id
+),
+tr AS (
+  SELECT teacher_id, list({{'year': year, 'keyword': keyword, 'count': count}} ORDER BY year, keyword_pos) AS trends
+  FROM ({INTEREST_STREAM_GRAPH_SQL}) GROUP BY teacher_id
+)
+SELECT s.id, s.teacher_id, coalesce(n.papers, []) AS papers, coalesce(co.collaborators, []) AS collaborators,
+       coalesce(tr.trends, []) AS trends
+FROM scholars s
+LEFT JOIN names n ON n.author = s.derived_teacher_name
+LEFT JOIN co ON co.teacher_id = s.teacher_id
+LEFT JOIN tr ON tr.teacher_id = s.teacher_id
+"""
