@@ -435,3 +435,37 @@ SELECT id, teacher_id, query,
        replace(replace(replace(url_encode(query), '%20', '+'), '%2A', '*'), '~', '%7E') AS url
 FROM q
 """
+
+
+def _nonblank_sql(x: str) -> str:
+    return f"coalesce(regexp_replace({x}, '{_T}', '', 'g'), '') <> ''"
+
+
+_EXPERIENCE_JSON = ('[{"company":"VARCHAR","positions":[{"title":"VARCHAR","start_date":"VARCHAR",'
+                    '"end_date":"VARCHAR","location":"VARCHAR"}]}]')
+_EDUCATION_JSON = '[{"title":"VARCHAR","degree":"VARCHAR","field":"VARCHAR","start_year":"VARCHAR","end_year":"VARCHAR"}]'
+
+PROFILE_COMPACT_EXPORT_SQL = f"""
+WITH p AS (
+  SELECT *, regexp_replace(experience, '{_T}', '', 'g') AS xt, regexp_replace(education, '{_T}', '', 'g') AS et
+  FROM profiles
+)
+SELECT profile_url, source_file,
+  CASE WHEN starts_with(xt, '[') AND json_valid(xt) THEN array_to_string(flatten(list_transform(
+    from_json(xt, '{_EXPERIENCE_JSON}'),
+    lambda j: list_transform(coalesce(j.positions, []), lambda q: concat_ws(' | ',
+      coalesce(j.company, ''), coalesce(q.title, ''),
+      CASE WHEN {_nonblank_sql('q.start_date')} OR {_nonblank_sql('q.end_date')}
+           THEN coalesce(q.start_date, '') || ' - ' || coalesce(q.end_date, '') END,
+      CASE WHEN {_nonblank_sql('q.location')} THEN q.location END)))), chr(10))
+  ELSE '' END AS experience_lines,
+  CASE WHEN starts_with(et, '[') AND json_valid(et) THEN array_to_string(list_transform(
+    from_json(et, '{_EDUCATION_JSON}'),
+    lambda e: concat_ws(' | ', coalesce(e.title, ''), coalesce(e.degree, ''),
+      CASE WHEN {_nonblank_sql('e.field')} THEN e.field END,
+      CASE WHEN {_nonblank_sql('e.start_year')} OR {_nonblank_sql('e.end_year')}
+           THEN coalesce(e.start_year, '') || '-' || CASE WHEN {_nonblank_sql('e.end_year')} THEN e.end_year
+                                                          ELSE 'to date' END END)), chr(10))
+  ELSE '' END AS education_lines
+FROM p
+"""
