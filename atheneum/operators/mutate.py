@@ -81,8 +81,12 @@ def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column])
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Remove rows where ``cond`` holds; rows where it is NULL stay."""
-    return df.where(~F.coalesce(cond, F.lit(False)))
+    """Remove rows where ``cond`` holds; rows where it is NULL stay.
+
+    Written as ``cond IS NULL OR NOT cond`` so that simple conditions reach
+    the Parquet scan as pushed filters.
+    """
+    return df.where(cond.isNull() | ~cond)
 
 
 def purge_invalid(target: DataFrame, source: DataFrame, key: str, flag: str = "is_valid") -> DataFrame:

@@ -33,7 +33,8 @@ def search_by_criteria(
 
     NULL never matches; no terms at all matches every row.
     """
-    conds = [F.coalesce(F.col(c) == F.lit(v), F.lit(False)) for c, v in terms.items()]
+    # Plain equality: NULL drops the row in a filter and stays pushable to Parquet.
+    conds = [F.col(c) == F.lit(v) for c, v in terms.items()]
     for c, v in (array_terms or {}).items():
         conds.append(F.array_contains(split_list(c, sep_regex), F.lit(v)))
     return df.where(all_of(conds))

@@ -27,13 +27,13 @@ def _papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- affiliation reports ----------------------------------------------------
 
-def write_ranked_report(ranked: DataFrame, path: str, fmt: str = "csv") -> None:
+def write_ranked_report(ranked: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
     """Write a ranked table as a report: files ordered by rank, with a header.
 
     The sort is a distributed range sort, so the part files, read in name
     order, list the rows by rank without any single task holding them all.
     """
-    writer = ranked.orderBy("rank").write.mode("overwrite")
+    writer = ranked.orderBy("rank").write.mode(mode)
     if fmt == "csv":
         writer.option("header", "true").csv(path)
     else:
@@ -158,7 +158,7 @@ WHERE paper_source IN (SELECT journal_name FROM journals WHERE publication_categ
 """
 
 
-def write_by_journal(selection: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_journal(selection: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a journal selection with one folder per journal."""
     selection.repartition("paper_source").write.mode(mode).partitionBy("paper_source").parquet(path)
 
@@ -172,7 +172,7 @@ def company_author_attribution(
     return biblio.company_authors(_papers(spark, tables_dir), companies)
 
 
-def write_by_company(attribution: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_company(attribution: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One output folder per company (``company=<name>``)."""
     attribution.repartition("company").write.mode(mode).partitionBy("company").parquet(path)
 
@@ -199,17 +199,17 @@ def target_affiliation_authors(
     return biblio.align_authors_affiliations(_papers(spark, tables_dir), target)
 
 
-def write_alignment(result: DataFrame, path: str) -> None:
+def write_alignment(result: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Kept pairs to ``<path>/paired`` and skipped papers to ``<path>/skipped``."""
-    result.where(F.col("outcome") == "paired").drop("reason").write.mode("overwrite").parquet(f"{path}/paired")
+    result.where(F.col("outcome") == "paired").drop("reason").write.mode(mode).parquet(f"{path}/paired")
     result.where(F.col("outcome") == "skipped").select("paper_id", "reason") \
-        .write.mode("overwrite").parquet(f"{path}/skipped")
+        .write.mode(mode).parquet(f"{path}/skipped")
 
 
-def write_company_reports(counts: DataFrame, path: str) -> None:
+def write_company_reports(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One report folder per company, journals in rank order."""
     counts.repartition("company").sortWithinPartitions("company", "rank") \
-        .write.mode("overwrite").partitionBy("company").parquet(path)
+        .write.mode(mode).partitionBy("company").parquet(path)
 
 
 def paper_address_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -279,7 +279,7 @@ FROM walk
 def write_taxonomy_trees(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write one nested JSON tree per root (leaves have no ``children`` key)."""
     walk = taxonomy_tree_export(spark, tables_dir)
-    reports.taxonomy_json(walk).select("tree").write.mode("overwrite").text(path)
+    reports.taxonomy_json(walk).select("tree").write.text(path)
 
 
 def subjects_per_domain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,13 +48,15 @@ def scan_term_list(spark: SparkSession, path: str, drop_prefix: int = 0) -> Data
     return lines.where(F.col("term") != "")
 
 
-def rebuild_table(df: DataFrame, path: str, schema: str, if_exists: str = "replace") -> None:
-    """Write ``df`` with a declared schema, replacing an existing table or
-    leaving it alone (``if_exists='keep'``)."""
+def rebuild_table(df: DataFrame, path: str, schema: str, if_exists: str = "fail") -> None:
+    """Write ``df`` with a declared schema.  An existing table makes the call
+    fail, unless the caller asks to replace it (``if_exists='replace'``) or to
+    leave it alone (``if_exists='keep'``)."""
     from pyspark.sql.types import _parse_datatype_string
 
     typed = df.to(_parse_datatype_string(schema))
-    typed.write.mode("overwrite" if if_exists == "replace" else "ignore").parquet(path)
+    mode = {"fail": "errorifexists", "replace": "overwrite", "keep": "ignore"}[if_exists]
+    typed.write.mode(mode).parquet(path)
 
 
 # -- workbooks -------------------------------------------------------------------

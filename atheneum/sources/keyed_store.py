@@ -28,7 +28,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return fs.exists(hpath)
 
@@ -57,7 +57,7 @@ class KeyedTable:
             name = st.getPath().getName()
             if name.startswith("v=") and name[2:].isdigit():
                 p = f"{self.root}/{name}"
-                if _exists(self.spark, f"{p}/state/_SUCCESS"):
+                if path_exists(self.spark, f"{p}/state/_SUCCESS"):
                     out.append(Version(int(name[2:]), p))
         return sorted(out, key=lambda v: v.number)
 
@@ -82,7 +82,7 @@ class KeyedTable:
 
     def read_rejects(self) -> DataFrame | None:
         v = self.latest()
-        if v is None or not _exists(self.spark, f"{v.path}/rejects/_SUCCESS"):
+        if v is None or not path_exists(self.spark, f"{v.path}/rejects/_SUCCESS"):
             return None
         return self.spark.read.parquet(f"{v.path}/rejects")
 
@@ -98,11 +98,11 @@ class KeyedTable:
         prev = self.latest()
         number = (prev.number if prev else 0) + 1
         path = f"{self.root}/v={number:06d}"
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             # A run that died before committing left this folder; versions
             # are never reused, so skip past it.
             number += 1
-            while _exists(self.spark, f"{self.root}/v={number:06d}"):
+            while path_exists(self.spark, f"{self.root}/v={number:06d}"):
                 number += 1
             path = f"{self.root}/v={number:06d}"
         data.write.parquet(f"{path}/data")
@@ -114,3 +114,84 @@ class KeyedTable:
         )
         state.coalesce(1).write.parquet(f"{path}/state")
         return Version(number, path)
+
+
+class SegmentedTable:
+    """An append-only keyed table for loads that only ever add new keys.
+
+        <root>/segments/seg=<n>/   rows added by run n
+        <root>/rejects/seg=<n>/    rows refused by run n
+        <root>/state/v=<n>/        one row: the load mark after run n
+
+    A run writes its segment first and its state last; readers take the
+    segments up to the newest committed state (partition pruning on
+    ``seg``), so a run that died half-way is invisible and its leftover
+    segment is replaced by the next run.  Nothing already loaded is ever
+    rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _committed(self) -> tuple[int, object, list[int]]:
+        """(state version, mark, committed segment numbers) of the newest
+        complete state."""
+        fs, hpath, _ = _fs(self.spark, f"{self.root}/state")
+        if not fs.exists(hpath):
+            return 0, None, []
+        best = 0
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("v=") and name[2:].isdigit() and \
+                    path_exists(self.spark, f"{self.root}/state/{name}/_SUCCESS"):
+                best = max(best, int(name[2:]))
+        if not best:
+            return 0, None, []
+        row = self.spark.read.parquet(f"{self.root}/state/v={best:06d}").first()
+        return best, row["mark"], list(row["segments"])
+
+    def _free(self, folder: str, start: int) -> int:
+        n = start
+        while path_exists(self.spark, f"{self.root}/{folder}/{'seg' if folder != 'state' else 'v'}={n:06d}"):
+            n += 1
+        return n
+
+    def state(self) -> dict:
+        n, mark, _ = self._committed()
+        return {"version": n, "mark": mark} if n else {}
+
+    def read(self) -> DataFrame | None:
+        n, _, segments = self._committed()
+        if not n:
+            return None
+        segs = self.spark.read.parquet(f"{self.root}/segments")
+        return segs.where(F.col("seg").isin(segments)).drop("seg")
+
+    def read_rejects(self) -> DataFrame | None:
+        n, _, segments = self._committed()
+        if not n or not path_exists(self.spark, f"{self.root}/rejects"):
+            return None
+        return self.spark.read.parquet(f"{self.root}/rejects").where(F.col("seg").isin(segments)).drop("seg")
+
+    def append(self, rows: DataFrame, key: str, mark_type: str, rejects: DataFrame | None = None) -> dict:
+        """Write ``rows`` as a new segment and advance the mark to their
+        largest key; with no rows nothing changes.  Folders left by a run
+        that died are skipped, never reused or removed."""
+        n, mark, segments = self._committed()
+        seg = self._free("segments", max(segments + [0]) + 1)
+        seg_path = f"{self.root}/segments/seg={seg:06d}"
+        rows.write.parquet(seg_path)
+        if rejects is not None:
+            rejects.write.parquet(f"{self.root}/rejects/seg={seg:06d}")
+        top = self.spark.read.parquet(seg_path).agg(F.max(key)).first()[0]
+        if top is None:
+            return {"version": n, "mark": mark}
+        nxt = self._free("state", n + 1)
+        state = self.spark.range(1).select(
+            F.lit(top).cast(mark_type).alias("mark"),
+            F.lit(nxt).alias("version"),
+            F.array(*[F.lit(x) for x in segments + [seg]]).cast("array<int>").alias("segments"),
+        )
+        state.coalesce(1).write.parquet(f"{self.root}/state/v={nxt:06d}")
+        return {"version": nxt, "mark": top}

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from atheneum.sources.keyed_store import KeyedTable
+from atheneum.sources.keyed_store import KeyedTable, path_exists
 from atheneum.streaming import cdc, messages
 
 
@@ -86,21 +86,36 @@ def run_apply(
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
+def _write_once(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a micro-batch's rows once: a batch redone after a restart finds
+    its committed folder and writes nothing; a folder left by a write that
+    died (no ``_SUCCESS``) is skipped for a fresh one, never removed."""
+    spark = df.sparkSession
+    path = f"{root}/batch={batch_id}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    attempt = 0
+    while path_exists(spark, path):
+        attempt += 1
+        if path_exists(spark, f"{root}/batch={batch_id}.{attempt}/_SUCCESS"):
+            return
+        path = f"{root}/batch={batch_id}.{attempt}"
+    df.write.parquet(path)
+
+
 def run_dead_letter(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
     schema, available_now: bool = True, interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Message outcomes: processed rows to ``<sink>/processed``, the rest to
-    ``<sink>/dead_letter``.  Each micro-batch writes its own folder, replaced
-    if the batch is redone, so the two outputs stay exact after a restart."""
+    ``<sink>/dead_letter``.  Each micro-batch writes its own folder once, so
+    the two outputs stay exact after a restart."""
     outcomes = messages.message_outcomes(spark.readStream.schema(schema).parquet(source_dir))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        ok = batch.where(batch.outcome == messages.PROCESSED)
-        bad = batch.where(batch.outcome != messages.PROCESSED)
-        ok.write.mode("overwrite").parquet(f"{sink_dir}/processed/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{sink_dir}/dead_letter/batch={batch_id}")
+        _write_once(batch.where(batch.outcome == messages.PROCESSED), f"{sink_dir}/processed", batch_id)
+        _write_once(batch.where(batch.outcome != messages.PROCESSED), f"{sink_dir}/dead_letter", batch_id)
         batch.unpersist()
 
     writer = outcomes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

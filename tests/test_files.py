@@ -83,9 +83,9 @@ def test_load_with_rejects_partitions_rows(spark):
 
 def test_rebuild_table_replace_or_keep(spark, scratch_dir):
     p = os.path.join(scratch_dir, "t")
-    rebuild_table(spark.createDataFrame([(1,)], "a int"), p, "a bigint")
+    rebuild_table(spark.createDataFrame([(1,)], "a int"), p, "a bigint", if_exists="replace")
     rebuild_table(spark.createDataFrame([(2,)], "a int"), p, "a bigint", if_exists="keep")
     back = spark.read.parquet(p)
     assert back.schema.simpleString() == "struct<a:bigint>" and [r.a for r in back.collect()] == [1]
-    rebuild_table(spark.createDataFrame([(3,)], "a int"), p, "a bigint")
+    rebuild_table(spark.createDataFrame([(3,)], "a int"), p, "a bigint", if_exists="replace")
     assert [r.a for r in spark.read.parquet(p).select(F.col("a")).collect()] == [3]

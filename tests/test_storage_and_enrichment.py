@@ -12,7 +12,7 @@ from atheneum.functions.name_variants import name_variants
 from atheneum.operators import enrich, names
 from atheneum.plans import documents
 from atheneum.sources.jdbc import jdbc_append, jdbc_scan, range_partitioned_scan
-from atheneum.sources.keyed_store import KeyedTable
+from atheneum.sources.keyed_store import KeyedTable, SegmentedTable
 from tests.oracle import rows_of
 
 
@@ -24,7 +24,7 @@ def test_resumed_paper_load_equals_one_full_run(spark, sf001):
 
 
 def test_patent_load_keeps_text_mark_and_resumes(spark, sf001, scratch_dir):
-    store = KeyedTable(spark, os.path.join(scratch_dir, "patents"), "patent_id")
+    store = SegmentedTable(spark, os.path.join(scratch_dir, "patents"))
     src = spark.read.parquet(f"{sf001}/patents.parquet")
     from atheneum.operators.documents import patent_documents
 
@@ -35,6 +35,25 @@ def test_patent_load_keeps_text_mark_and_resumes(spark, sf001, scratch_dir):
     documents.incremental_load(src, store, "patent_id", patent_documents, "string")  # nothing new
     assert store.read().count() == src.count()
     assert store.state()["mark"] == src.agg(F.max("patent_id")).first()[0]
+    assert store.state()["version"] == 2
+
+
+def test_stopped_run_is_redone_from_the_mark(spark, sf001, scratch_dir):
+    from atheneum.operators.documents import paper_documents
+
+    store = SegmentedTable(spark, os.path.join(scratch_dir, "papers"))
+    src = spark.read.parquet(f"{sf001}/papers.parquet")
+
+    def shape(df):
+        return paper_documents(df, split=False)
+
+    documents.incremental_load(src, store, "id", shape, "bigint", limit=500)
+    # A second run wrote its segment and stopped before committing its mark.
+    src.where("id > 999999999").transform(shape).write.parquet(f"{store.root}/segments/seg=000002")
+    assert store.read().count() == 500
+    documents.incremental_load(src, store, "id", shape, "bigint")
+    assert store.read().count() == src.count()
+    assert store.read().select("id").distinct().count() == src.count()
 
 
 def test_uncommitted_version_is_never_read(spark, scratch_dir):
