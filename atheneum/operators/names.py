@@ -96,17 +96,27 @@ def name_match_join(
 ) -> DataFrame:
     """Distinct (left_name, right_name[, block]) whose variant sets intersect.
 
-    Both sides carry ``block`` when given (for example an organisation key),
-    and it joins together with the variant, so short common variants only
-    meet names of the same block.  Pairs come from an equi-join; nothing
-    compares all pairs.
+    Each side's distinct names are expanded once; rows then meet in an
+    equi-join on (variant, block), so short common variants only meet names
+    of the same block (for example the same organisation).  Nothing
+    compares all pairs, and a hot (variant, block) key is split by adaptive
+    skew-join handling.
     """
+    spark = left.sparkSession
     bk = [block] if block else []
-    lv = name_variant_table(left, left_name).withColumnRenamed("name", left_name)
-    rv = name_variant_table(right, right_name).withColumnRenamed("name", right_name)
-    lkeys = left.select(left_name, *bk).distinct().join(lv, left_name)
-    rkeys = right.select(right_name, *bk).distinct().join(rv, right_name)
-    return lkeys.join(rkeys, ["variant", *bk]).select(left_name, right_name, *bk).distinct()
+    out_right = right_name if right_name != left_name else f"{right_name}_right"
+    lnames = left.select(F.col(left_name).alias("name"), *bk).where(F.trim("name") != "").distinct()
+    rnames = right.select(F.col(right_name).alias("name"), *bk).where(F.trim("name") != "").distinct()
+    readings = han_readings(spark, lnames.select("name").unionByName(rnames.select("name")), "name")
+    udf = variants_udf(pinyin_syllables(spark), readings)
+
+    def expand(names: DataFrame, as_name: str) -> DataFrame:
+        distinct = names.select("name").distinct()
+        variants = distinct.select("name", F.explode(udf("name")).alias("variant"))
+        return names.join(variants, "name").withColumnRenamed("name", as_name)
+
+    lt, rt = expand(lnames, left_name), expand(rnames, out_right)
+    return lt.join(rt, ["variant", *bk]).select(left_name, out_right, *bk).distinct()
 
 
 def grade_names(a: Column | str, b: Column | str, va: Column | str, vb: Column | str) -> Column:
