@@ -180,3 +180,61 @@ def normalise_id_text(c: Column | str) -> Column:
     d = utrim(c).try_cast("decimal(38,8)")
     integral = d == F.floor(d)
     return F.when(integral, F.regexp_replace(d.cast("decimal(38,0)").cast("string"), r"^\+", ""))
+
+
+# -- small reusable steps -----------------------------------------------------
+
+def distinct_keys(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL values of ``col``."""
+    return df.select(col).where(F.col(col).isNotNull()).distinct()
+
+
+def filter_category_or_blank(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
+    """Rows whose category is allowed, NULL or empty."""
+    return df.where(F.col(col).isin(list(allowed)) | F.col(col).isNull() | (F.col(col) == ""))
+
+
+def skip_processed(df: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose key (one or several columns, compared column by column) is
+    not in the ledger yet."""
+    return df.join(ledger.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def _camel(name: str) -> str:
+    head, *rest = name.split("_")
+    return head + "".join(p[:1].upper() + p[1:] for p in rest)
+
+
+def _camel_type(dtype: T.DataType) -> T.DataType:
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(_camel(f.name), _camel_type(f.dataType), f.nullable) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_camel_type(dtype.elementType), dtype.containsNull)
+    return dtype
+
+
+def parse_json_columns(df: DataFrame, schemas: Mapping[str, str], camel: bool = False) -> DataFrame:
+    """Parse JSON text columns with the given schemas; blank or malformed text
+    gives NULL.  With ``camel`` the struct field names become camelCase (a
+    struct cast, no data copied through Python)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    out = {}
+    for col, schema in schemas.items():
+        dtype = _parse_datatype_string(schema)
+        t = utrim(col)
+        parsed = F.when(F.try_parse_json(t).isNotNull(),
+                        F.from_json(t, dtype, {"allowSingleQuotes": "false"}))
+        out[col] = parsed.cast(_camel_type(dtype)) if camel else parsed
+    return df.withColumns(out)
+
+
+def employment_history(c: Column | str) -> Column:
+    """Employer text split on ';' or the full-width '；' into structs of
+    (employer, position) — position is the part after the last ',' when
+    there is one."""
+    pieces = split_list(c, "[;；]")
+    return F.transform(pieces, lambda p: F.struct(
+        F.when(F.instr(p, ",") > 0, utrim(F.regexp_extract(p, r"^(.*),[^,]*$", 1))).otherwise(p).alias("employer"),
+        F.when(F.instr(p, ",") > 0, utrim(F.regexp_extract(p, r",([^,]*)$", 1))).alias("position"),
+    ))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atheneum.functions.text import split_list
+from atheneum.operators.cleaning import filter_category_or_blank
 
 
 def top_collaborators(edges: DataFrame, k: int = 20) -> DataFrame:
@@ -117,9 +118,7 @@ def label_coverage(df: DataFrame, col: str, key: str, labels: Sequence[str]) ->
     """
     spark = df.sparkSession
     label_df = spark.createDataFrame([(x,) for x in labels], "label string")
-    kept = df.where(
-        F.col(col).isin(list(labels)) | F.col(col).isNull() | (F.col(col) == "")
-    )
+    kept = filter_category_or_blank(df, col, labels)
     counts = kept.where(F.col(col).isin(list(labels))).groupBy(F.col(col).alias("label")).agg(
         F.countDistinct(key).alias("n")
     )
@@ -204,3 +203,12 @@ def taxonomy_json(walk: DataFrame, max_depth: int = 64) -> DataFrame:
         )
     raise AssertionError("unreachable")
 
+
+
+def first_accepted(df: DataFrame, key: str, order: Sequence, accepted) -> DataFrame:
+    """Per key, the first row in ``order`` that is accepted; keys without an
+    accepted row give no row.  Filters before ranking, so rejected rows
+    never reach the shuffle."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.where(F.coalesce(accepted, F.lit(False))).withColumn("__n", F.row_number().over(w)) \
+        .where(F.col("__n") == 1).drop("__n")

@@ -116,18 +116,8 @@ def scholar_change_poll(
 ) -> DataFrame:
     """Change events for valid scholar rows updated in (since, until]."""
     s = read_table(spark, tables_dir, "scholars")
-    hit = s.where(
-        (F.col("updated_at") > F.lit(since)) & (F.col("updated_at") <= F.lit(until))
-        & (F.col("is_valid") == F.lit(True))
-    )
     fields = ("teacher_id", "school_name", "derived_teacher_name", "email")
-    return hit.select(
-        F.col("id").alias("record_id"),
-        F.lit(BASE).alias("table_name"),
-        F.lit("UPDATE").alias("event_type"),
-        F.create_map(*[x for f in fields for x in (F.lit(f), F.col(f).cast("string"))]).alias("new_data"),
-        F.col("updated_at").alias("changed_at"),
-    )
+    return cdc.poll_changes(s, "id", "updated_at", since, until, {"is_valid": True}, fields, BASE)
 
 
 def message_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ to the documented default.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atheneum.functions.markup import strip_markup
 from atheneum.functions.text import split_list, utrim
-from atheneum.operators import biblio, cleaning, enrich, names
+from atheneum.operators import biblio, cleaning, enrich, names, reports
 from atheneum.operators.enrich import Model
 from atheneum.plans.cleaning import first_profiles
 from atheneum.sources.tables import read_table
@@ -65,8 +65,7 @@ def enterprise_paper_domains(
         "id", "title", "keywords", "research_area", "affiliations")
     if ledger_path is not None:
         try:
-            done = spark.read.parquet(ledger_path).select("id")
-            papers = papers.join(done, "id", "left_anti")
+            papers = cleaning.skip_processed(papers, spark.read.parquet(ledger_path), ["id"])
         except Exception:
             pass
     domains = _level_names(spark, tables_dir, 1)
@@ -253,8 +252,8 @@ def profile_refresh(spark: SparkSession, tables_dir: str, model: Model, **kw) ->
                          "derived_teacher_name", "left") \
         .join(v.withColumnRenamed("name", "page_name").withColumnRenamed("vs", "vb"), "page_name", "left") \
         .withColumn("name_grade", names.grade_names("derived_teacher_name", "page_name", "va", "vb"))
-    accepted = graded.where(F.coalesce(F.col("is_profile"), F.lit(False)) & F.coalesce(F.col("same_person"), F.lit(False)))
-    w = Window.partitionBy("scholar_id").orderBy(F.col("rank").asc_nulls_last(), F.col("candidate_id"))
-    return accepted.withColumn("n", F.row_number().over(w)).where(F.col("n") == 1).select(
+    accepted = F.col("is_profile") & F.col("same_person")
+    chosen = reports.first_accepted(graded, "scholar_id", [F.col("rank").asc_nulls_last(), F.col("candidate_id")], accepted)
+    return chosen.select(
         "scholar_id", "teacher_id", "candidate_id", "link", "rank", "page_name", "name_grade")
 

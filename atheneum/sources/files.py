@@ -176,3 +176,17 @@ def decode_pages(df: DataFrame, bytes_col: str, status_col: str, fallback: str =
     second = rest.withColumn("page_text", decode_other(F.col(bytes_col))).withColumn(
         "page_status", F.when(F.col("page_text").isNull(), F.lit("undecodable")).otherwise(F.lit("ok")))
     return first.unionByName(second)
+
+
+def export_partitioned(df: DataFrame, path: str, fmt: str = "csv", by: Sequence[str] = (),
+                       mode: str = "errorifexists") -> None:
+    """Write CSV (with a header), JSON or Parquet, optionally one folder per
+    value of ``by`` (each report sheet or organisation becomes a dataset)."""
+    data = df.repartition(*by) if by else df
+    writer = data.write.mode(mode)
+    if by:
+        writer = writer.partitionBy(*by)
+    if fmt == "csv":
+        writer.option("header", "true").csv(path)
+    else:
+        writer.format(fmt).save(path)

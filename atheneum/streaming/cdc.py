@@ -233,3 +233,23 @@ def apply_batch(store: KeyedTable, events: DataFrame, key_field: str) -> None:
     current = store.read() or spark.createDataFrame([], DECISION_SCHEMA)
     merged = merge_decisions(current, keyed_decisions(events, key_field))
     store.commit(merged.repartition("key"))
+
+
+def poll_changes(
+    table: DataFrame, key: str, updated_col: str, since, until, conditions: Mapping[str, object],
+    fields: Sequence[str], table_name: str,
+) -> DataFrame:
+    """Change events for rows updated in (since, until] that meet equality
+    conditions, in the (record_id, table_name, event_type, new_data,
+    changed_at) envelope.  The time range and the conditions are plain
+    comparisons, so they reach the Parquet scan."""
+    cond = (F.col(updated_col) > F.lit(since)) & (F.col(updated_col) <= F.lit(until))
+    for c, v in conditions.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return table.where(cond).select(
+        F.col(key).alias("record_id"),
+        F.lit(table_name).alias("table_name"),
+        F.lit("UPDATE").alias("event_type"),
+        F.create_map(*[x for f in fields for x in (F.lit(f), F.col(f).cast("string"))]).alias("new_data"),
+        F.col(updated_col).alias("changed_at"),
+    )

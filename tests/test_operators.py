@@ -114,3 +114,48 @@ def test_dedupe_keep_best_worked_example(spark):
     idx = cleaning.numeric_text("index")
     got = cleaning.dedupe_keep_best(df, ["name"], [idx.isNull(), idx, F.col("r")]).collect()
     assert [r["index"] for r in got] == ["9"]
+
+
+def test_parse_json_columns_with_camel_case_keys(spark):
+    from atheneum.operators import cleaning
+
+    df = spark.createDataFrame([('{"school_name": "A", "rank_list": [{"year_x": 1}]}',), ("{bad",), ("",)], "j string")
+    out = cleaning.parse_json_columns(df, {"j": "struct<school_name:string,rank_list:array<struct<year_x:int>>>"},
+                                      camel=True)
+    assert out.schema["j"].dataType.simpleString() == "struct<schoolName:string,rankList:array<struct<yearX:int>>>"
+    got = [r.j for r in out.collect()]
+    assert got[0].schoolName == "A" and got[0].rankList[0].yearX == 1 and got[1] is None and got[2] is None
+
+
+def test_employment_history(spark):
+    from atheneum.operators import cleaning
+
+    df = spark.createDataFrame([("Acme, Engineer；Beta Labs; ",), (None,)], "e string")
+    got = [[tuple(x) for x in r[0]] for r in df.select(cleaning.employment_history("e")).collect()]
+    assert got == [[("Acme", "Engineer"), ("Beta Labs", None)], []]
+
+
+def test_skip_processed_and_first_accepted(spark):
+    from atheneum.operators import cleaning
+
+    rows = spark.createDataFrame([(1, "a", 2, True), (1, "a", 1, False), (2, "b", 5, True), (3, "c", 1, None)],
+                                 "paper int, author string, rnk int, ok boolean")
+    ledger = spark.createDataFrame([(2, "b")], "paper int, author string")
+    left = cleaning.skip_processed(rows, ledger, ["paper", "author"])
+    assert sorted(r.paper for r in left.collect()) == [1, 1, 3]
+    chosen = reports.first_accepted(rows, "paper", [F.col("rnk")], F.col("ok"))
+    assert sorted((r.paper, r.rnk) for r in chosen.collect()) == [(1, 2), (2, 5)]
+    assert [r.paper for r in cleaning.distinct_keys(rows, "paper").orderBy("paper").collect()] == [1, 2, 3]
+
+
+def test_export_partitioned_writes_one_folder_per_value(spark, scratch_dir):
+    import os
+
+    from atheneum.sources.files import export_partitioned
+
+    df = spark.createDataFrame([("acme", 1), ("beta", 2), ("acme", 3)], "org string, n int")
+    path = os.path.join(scratch_dir, "out")
+    export_partitioned(df, path, "csv", by=["org"])
+    assert sorted(d for d in os.listdir(path) if d.startswith("org=")) == ["org=acme", "org=beta"]
+    back = spark.read.option("header", "true").csv(path)
+    assert sorted((r.org, int(r.n)) for r in back.collect()) == [("acme", 1), ("acme", 3), ("beta", 2)]
