@@ -65,9 +65,10 @@ def test_number_rows_equals_a_global_row_number(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") % 37).alias("g"), F.col("id").alias("k")).repartition(5)
     order = (F.col("g").desc(), F.col("k").asc())
-    got = {(r.k, r.n) for r in number_rows(df, order, "n").collect()}
     want = {(r.k, r.n) for r in df.withColumn("n", F.row_number().over(Window.orderBy(*order))).collect()}
-    assert got == want
+    for limit in (0, 1 << 40):
+        got = {(r.k, r.n) for r in number_rows(df, order, "n", single_task_bytes=limit).collect()}
+        assert got == want
 
 
 def test_keyword_year_matrix_worked_example(spark):

@@ -51,7 +51,7 @@ def test_matching_joins_are_equi_joins(spark, sf001, job):
 def test_numbering_does_not_depend_on_partitioning(spark, rows, parts):
     df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "k int, a int, b int").repartition(parts)
     order = (F.col("b").desc(), F.col("a").asc(), F.col("k").asc())
-    got = {(r.k, r.n) for r in number_rows(df, order, "n").collect()}
+    got = {(r.k, r.n) for r in number_rows(df, order, "n", single_task_bytes=0).collect()}
     want = {(r.k, r.n) for r in df.withColumn("n", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
 
