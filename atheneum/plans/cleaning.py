@@ -132,15 +132,21 @@ def _profiles_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
-def first_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first-arrived row of every profile URL."""
+def first_profiles(spark: SparkSession, tables_dir: str, cols: tuple[str, ...] | None = None) -> DataFrame:
+    """The first-arrived row of every profile URL, with ``cols`` (default all).
+
+    Only the requested columns travel through the de-duplicating shuffle.
+    """
     p = _profiles_with_arrival(spark, tables_dir)
+    if cols is not None:
+        p = p.select("profile_url", "source_file", "__file", "__row",
+                     *[c for c in cols if c not in ("profile_url", "source_file")])
     return profiles.dedupe_keep_first(p, ["profile_url"], ["source_file", "__file", "__row"]).drop("__file", "__row")
 
 
 def profile_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per profile URL (first arrival) with readable section text."""
-    first = first_profiles(spark, tables_dir)
+    first = first_profiles(spark, tables_dir, ("name", "position", "current_company_name", "experience", "education"))
     return first.select(
         "profile_url", "name", "position", "current_company_name",
         profiles.render_experience("experience").alias("experience_text"),

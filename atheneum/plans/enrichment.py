@@ -101,8 +101,7 @@ def corporate_author_extraction(spark: SparkSession, tables_dir: str, model: Mod
 
 def ai_profile_filter(spark: SparkSession, tables_dir: str, model: Model, **kw) -> DataFrame:
     """Profiles the model classifies as working in artificial intelligence."""
-    p = first_profiles(spark, tables_dir).select(
-        "profile_url", "name", "position", "about", "skills", "current_company_name")
+    p = first_profiles(spark, tables_dir, ("name", "position", "about", "skills", "current_company_name"))
     prompt = _task("ai_profile", ("Name", F.col("name")), ("Position", F.col("position")),
                    ("About", F.col("about")), ("Skills", F.col("skills")))
     return enrich.classify_filter(p, prompt, model, **kw).select("profile_url", "name", "position")
@@ -140,7 +139,8 @@ _PARTS = ("basics", "work", "education", "achievements")
 def profile_enrichment(spark: SparkSession, tables_dir: str, model: Model, **kw) -> DataFrame:
     """Four extractions per profile merged with pass-through fields; a failed
     part takes its defaults and empty work or education is never sent."""
-    p = first_profiles(spark, tables_dir)
+    p = first_profiles(spark, tables_dir, ("name", "city", "position", "about", "experience", "education",
+                                           "honors_and_awards", "publications", "patents"))
 
     def nonempty(c: str) -> F.Column:
         return ~F.coalesce(utrim(c), F.lit("")).isin("", "[]", "{}", "null")
