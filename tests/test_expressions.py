@@ -1,4 +1,5 @@
-"""Worked examples for the shared expressions, on small rows built here."""
+"""Worked examples for the shared expressions, on small rows built here (names,
+pages and ids are made up for the tests)."""
 
 from __future__ import annotations
 

@@ -96,3 +96,18 @@ def test_publish_stream_bodies_parse(spark, sf001, scratch_dir):
     want = sorted((r.routing_key, json.dumps(json.loads(r.body), sort_keys=True)) for r in batch.collect())
     assert got == want
     assert all(isinstance(json.loads(b)["seq"], int) for _, b in got[:5])
+
+
+def test_document_tables_replace_same_ids(spark, sf001, scratch_dir):
+    papers = spark.read.parquet(f"{sf001}/papers.parquet")
+    store = KeyedTable(spark, os.path.join(scratch_dir, "paper_docs"), "id")
+    documents.sync_paper_documents(papers.where("id % 2 = 0"), store)
+    changed = papers.withColumn("title", F.concat(F.lit("v2 "), F.coalesce("title", F.lit(""))))
+    out = documents.sync_paper_documents(changed, store)
+    assert out.count() == papers.count() and out.select("id").distinct().count() == papers.count()
+    assert out.where(~F.col("title").startswith("v2 ")).count() == 0
+    scholars_store = KeyedTable(spark, os.path.join(scratch_dir, "scholar_docs"), "id")
+    s = spark.read.parquet(f"{sf001}/scholars.parquet")
+    first = documents.sync_scholar_documents(s, scholars_store).collect()
+    again = documents.sync_scholar_documents(s, scholars_store).collect()
+    assert rows_of(first) == rows_of(again) and len(first) == s.count()
