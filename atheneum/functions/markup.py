@@ -32,11 +32,17 @@ _TOKEN = r"<[^<>]*>|[^<]+|<"
 _TAG = r"^<\s*(/?)\s*([A-Za-z][A-Za-z0-9:_-]*)[^>]*>$"
 
 
-def html_skeleton(c: Column | str, error_markers: tuple[str, ...] = ("error",)) -> Column:
+def html_skeleton(c: Column | str, error_markers: tuple[str, ...] = ("error",), prune: bool = False) -> Column:
     """Tag skeleton with text: comments, scripts and styles removed with their
     content, attributes dropped, tag names lower-cased, and white space
     between a '>' and the next '<' removed.  Text after a removed element
-    stays.  NULL or an error marker gives ''."""
+    stays.  NULL or an error marker gives ''.
+
+    With ``prune`` the elements with no text inside or directly after them
+    are dropped too (``br`` kept); that step needs a tree, so it runs as a
+    pandas UDF on the already stripped, much smaller skeleton."""
+    if prune:
+        return _prune_udf()(html_skeleton(c, error_markers))
     src = col_of(c)
     t = F.regexp_replace(src, r"(?s)<!--.*?(?:-->|\z)", "")
     t = F.regexp_replace(t, r"(?is)<script\b[^>]*>.*?(?:</script\s*>|\z)", "")
@@ -55,3 +61,72 @@ def html_skeleton(c: Column | str, error_markers: tuple[str, ...] = ("error",))
     out = F.regexp_replace(out, rf">{WS_CLASS}+<", "><")
     bad = src.isNull() | utrim(src).isin(*error_markers)
     return F.when(bad, F.lit("")).otherwise(F.coalesce(out, F.lit("")))
+
+
+def _prune_udf():
+    import pandas as pd
+
+    @F.pandas_udf("string")
+    def prune(s: pd.Series) -> pd.Series:
+        return s.map(prune_empty_elements)
+
+    return prune
+
+
+VOID_TAGS = frozenset({"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source",
+                       "track", "wbr"})
+
+
+def prune_empty_elements(skeleton: str | None) -> str:
+    """Drop elements with no text inside them and none directly after them
+    (``br`` is always kept).  Works on ``html_skeleton`` output; an element
+    left open is closed where its parent ends."""
+    from html.parser import HTMLParser
+
+    if not skeleton:
+        return ""
+
+    class Node:
+        __slots__ = ("tag", "children", "tail")
+
+        def __init__(self, tag):
+            self.tag, self.children, self.tail = tag, [], ""
+
+    root = Node(None)
+    stack = [root]
+
+    class Builder(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            node = Node(tag)
+            stack[-1].children.append(node)
+            if tag not in VOID_TAGS:
+                stack.append(node)
+
+        def handle_endtag(self, tag):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
+                    del stack[i:]
+                    return
+
+        def handle_data(self, data):
+            stack[-1].children.append(data)
+
+    Builder(convert_charrefs=False).feed(skeleton)
+
+    def has_text(node) -> bool:
+        return any((c.strip() if isinstance(c, str) else has_text(c)) for c in node.children)
+
+    def render(node) -> str:
+        parts = []
+        kids = node.children
+        for i, c in enumerate(kids):
+            if isinstance(c, str):
+                parts.append(c)
+                continue
+            after = kids[i + 1] if i + 1 < len(kids) and isinstance(kids[i + 1], str) else ""
+            if c.tag != "br" and not has_text(c) and not after.strip():
+                continue
+            parts.append(f"<{c.tag}>" + ("" if c.tag in VOID_TAGS else render(c) + f"</{c.tag}>"))
+        return "".join(parts)
+
+    return render(root)

@@ -67,6 +67,12 @@ def test_html_skeleton(spark):
     assert one_col(spark, [page, None, "error"], html_skeleton) == ["<div><p></p><p>Hi<br></p>tail</div>", "", ""]
 
 
+def test_html_skeleton_pruned(spark):
+    page = '<div id="x"><p> </p><p>Hi<br></p><script>f()</script></div>'
+    got = one_col(spark, [page, None], lambda c: html_skeleton(c, prune=True))
+    assert got == ["<div><p>Hi<br></p></div>", ""]
+
+
 def test_normalise_name(spark):
     got = one_col(spark, ["a (b (c) d) e", "a (b", "José  Núñez", "王（小）磊", None], normalise_name)
     assert got == ["a e", "a", "Jose Nunez", "王磊", None]
