@@ -5,6 +5,7 @@ Both run inside the JVM; a page that is NULL or an error marker gives ''.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,8 +65,6 @@ def html_skeleton(c: Column | str, error_markers: tuple[str, ...] = ("error",),
 
 
 def _prune_udf():
-    import pandas as pd
-
     @F.pandas_udf("string")
     def prune(s: pd.Series) -> pd.Series:
         return s.map(prune_empty_elements)
