@@ -30,49 +30,39 @@ def _transliterator(spark: SparkSession):
     return jvm.com.ibm.icu.text.Transliterator.getInstance("Han-Latin; Latin-ASCII; Lower")
 
 
-_SYLLABLES: dict[str, frozenset[str]] = {}
+_BLOCK_CACHE: dict[str, tuple[frozenset[str], dict[str, list[str]]]] = {}
+
+
+def _block(spark: SparkSession) -> tuple[frozenset[str], dict[str, list[str]]]:
+    """Readings of every character of the CJK block and the syllable
+    inventory they form, transliterated once per application (about 21,000
+    characters; nothing from the data reaches the driver)."""
+    app = spark.sparkContext.applicationId
+    if app not in _BLOCK_CACHE:
+        chars = [chr(c) for c in range(*HAN_BLOCK)]
+        roman = str(_transliterator(spark).transliterate(" ".join(chars))).split(" ")
+        readings: dict[str, list[str]] = {}
+        for ch, r in zip(chars, roman):
+            opts = [r] if r.isascii() and r.isalpha() else []
+            extra = list(SURNAME_READINGS.get(ch, ()))
+            if opts or extra:
+                readings[ch] = list(dict.fromkeys(opts + extra))
+        syl = {r for rs in readings.values() for r in rs}
+        _BLOCK_CACHE[app] = (frozenset(syl - {"a", "e", "o"}), readings)
+    return _BLOCK_CACHE[app]
 
 
 def pinyin_syllables(spark: SparkSession) -> frozenset[str]:
     """Toneless pinyin syllables: the distinct readings of the CJK block.
 
     Bare 'a', 'e' and 'o' are left out so that they never split a name.
-    Computed once per application.
     """
-    app = spark.sparkContext.applicationId
-    if app not in _SYLLABLES:
-        _SYLLABLES[app] = _inventory(spark)
-    return _SYLLABLES[app]
-
+    return _block(spark)[0]
 
-def _inventory(spark: SparkSession) -> frozenset[str]:
-    text = " ".join(chr(c) for c in range(*HAN_BLOCK))
-    out = str(_transliterator(spark).transliterate(text)).split(" ")
-    syl = {p for p in out if p.isascii() and p.isalpha()}
-    for extra in SURNAME_READINGS.values():
-        syl.update(extra)
-    return frozenset(syl - {"a", "e", "o"})
 
-
-def han_readings(spark: SparkSession, names: DataFrame, col: str) -> dict[str, list[str]]:
-    """Readings of the Han characters found in ``names``.
-
-    Only distinct characters reach the driver, so the table is bounded by
-    the size of the CJK block (20,992 characters) whatever the data size.
-    """
-    chars = (
-        names.select(F.explode(F.split(F.col(col), "")).alias("c"))
-        .where(F.col("c").rlike(r"^[\x{4E00}-\x{9FFF}]$")).distinct()
-    )
-    found = [r["c"] for r in chars.collect()]
-    if not found:
-        return {}
-    roman = str(_transliterator(spark).transliterate(" ".join(found))).split(" ")
-    out = {}
-    for ch, r in zip(found, roman):
-        opts = [r] if r.isascii() and r.isalpha() else []
-        out[ch] = list(dict.fromkeys(opts + list(SURNAME_READINGS.get(ch, ()))))
-    return out
+def han_readings(spark: SparkSession) -> dict[str, list[str]]:
+    """Readings of every CJK character, plus extra surname readings."""
+    return _block(spark)[1]
 
 
 def variants_udf(syllables: frozenset[str], readings: dict[str, list[str]]):
@@ -87,7 +77,7 @@ def name_variant_table(df: DataFrame, col: str) -> DataFrame:
     """(name, variant) for every distinct non-blank name of ``df[col]``."""
     spark = df.sparkSession
     names = df.select(F.col(col).alias("name")).where(F.trim("name") != "").distinct()
-    udf = variants_udf(pinyin_syllables(spark), han_readings(spark, names, "name"))
+    udf = variants_udf(pinyin_syllables(spark), han_readings(spark))
     return names.select("name", F.explode(udf("name")).alias("variant"))
 
 
@@ -107,8 +97,7 @@ def name_match_join(
     out_right = right_name if right_name != left_name else f"{right_name}_right"
     lnames = left.select(F.col(left_name).alias("name"), *bk).where(F.trim("name") != "").distinct()
     rnames = right.select(F.col(right_name).alias("name"), *bk).where(F.trim("name") != "").distinct()
-    readings = han_readings(spark, lnames.select("name").unionByName(rnames.select("name")), "name")
-    udf = variants_udf(pinyin_syllables(spark), readings)
+    udf = variants_udf(pinyin_syllables(spark), han_readings(spark))
 
     def expand(names: DataFrame, as_name: str) -> DataFrame:
         distinct = names.select("name").distinct()

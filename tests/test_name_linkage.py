@@ -12,8 +12,7 @@ from atheneum.plans import names as name_jobs
 
 def _variants(spark, values):
     syl = names.pinyin_syllables(spark)
-    df = spark.createDataFrame([(v,) for v in values], "n string")
-    readings = names.han_readings(spark, df, "n")
+    readings = names.han_readings(spark)
     return {v: set(name_variants(v, syl, readings)) for v in values}
 
 
