@@ -18,14 +18,23 @@ WS_CLASS = (
 )
 TRIM_PATTERN = rf"^{WS_CLASS}+|{WS_CLASS}+$"
 
+# The same white-space characters as one string, for character-set trimming.
+WS_CHARS = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+))
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def utrim(c: Column | str) -> Column:
-    """Trim Unicode white space (``trim`` alone leaves tabs and U+3000)."""
-    return F.regexp_replace(col_of(c), TRIM_PATTERN, "")
+    """Trim Unicode white space (``trim`` alone leaves tabs and U+3000).
+
+    A character-set trim, not a regex, so it stays cheap inside the
+    per-element lambdas of list splitting."""
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
