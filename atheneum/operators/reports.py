@@ -37,13 +37,11 @@ def keyword_year_matrix(trends: DataFrame) -> DataFrame:
 
     The years are those of the scholar's first keyword (smallest
     ``keyword_pos``).  For a keyword and year, the row with the smallest
-    ``entry_pos`` gives the count (ties: the smaller count).
-
-    Every step groups or joins on keys that start with ``teacher_id``, so
-    one hash partitioning by scholar serves them all and the job shuffles
-    its input once.
+    ``entry_pos`` gives the count (ties: the smaller count).  Every step is
+    an aggregation with map-side combining or a join on (scholar, keyword)
+    keys, so a scholar holding a large share of the rows is still spread
+    over many tasks.
     """
-    trends = trends.repartition("teacher_id")
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("bigint")
     names = trends.groupBy("teacher_id", "keyword_pos").agg(
         F.min_by(
@@ -51,15 +49,11 @@ def keyword_year_matrix(trends: DataFrame) -> DataFrame:
             F.struct("entry_pos", "year", F.col("keyword").isNull(), "keyword"),
         ).alias("keyword")
     )
-    first = trends.groupBy("teacher_id").agg(F.min("keyword_pos").alias("first_pos"))
-    years = (
-        trends.join(first, "teacher_id")
-        .where(F.col("keyword_pos") == F.col("first_pos"))
-        .select("teacher_id", "year").distinct()
-    )
     cells = trends.groupBy("teacher_id", "keyword_pos", "year").agg(
         F.min_by(cnt, F.struct("entry_pos", cnt)).alias("count")
     )
+    first = trends.groupBy("teacher_id").agg(F.min("keyword_pos").alias("keyword_pos"))
+    years = cells.join(first, ["teacher_id", "keyword_pos"], "left_semi").select("teacher_id", "year")
     grid = years.join(names, "teacher_id")
     return grid.join(cells, ["teacher_id", "keyword_pos", "year"], "left").select(
         "teacher_id", "year", "keyword_pos", "keyword",

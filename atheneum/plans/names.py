@@ -50,24 +50,31 @@ def author_scholar_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def papers_by_author_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Papers with an author among a scholar's name variants and an
-    affiliation among the scholar's school names, for all scholars at once."""
+    affiliation among the scholar's school names, for all scholars at once.
+
+    Each side keeps only the authors and affiliations that match some
+    scholar at all; the paper's matched authors and matched affiliations
+    then meet the scholars on the composite key (variant, affiliation), so
+    a short common variant never pairs papers with scholars of other
+    organisations.
+    """
     papers = read_table(spark, tables_dir, "papers")
     scholars = read_table(spark, tables_dir, "scholars")
     variants = names.name_variant_table(scholars, "derived_teacher_name")
-    people = scholars.select(F.col("id").alias("scholar_id"), F.col("derived_teacher_name").alias("name")) \
-        .join(variants, "name")
-    authors = papers.select(
-        F.col("id").alias("paper_id"),
-        F.explode(F.array_distinct(F.transform(split_list("author_list"), lambda a: F.lower(a)))).alias("variant"),
-    )
-    candidates = authors.join(people, "variant").select("paper_id", "scholar_id").distinct()
-    paper_affs = papers.select(F.col("id").alias("paper_id"), F.explode(lower_keys("affiliations")).alias("aff"))
     scholar_affs = scholars.select(
-        F.col("id").alias("scholar_id"),
+        F.col("id").alias("scholar_id"), F.col("derived_teacher_name").alias("name"),
         F.explode(F.array_distinct(F.array_compact(F.array(
             F.lower(utrim("school_name_en")), F.lower(utrim("school_name")))))).alias("aff"),
     )
-    matched = candidates.join(paper_affs, "paper_id").join(scholar_affs, ["scholar_id", "aff"], "left_semi")
+    people = scholar_affs.join(variants, "name").select("scholar_id", "variant", "aff")
+    paper_authors = papers.select(
+        F.col("id").alias("paper_id"),
+        F.explode(F.array_distinct(F.transform(split_list("author_list"), lambda a: F.lower(a)))).alias("variant"),
+    ).join(people.select("variant").distinct(), "variant", "left_semi")
+    paper_affs = papers.select(
+        F.col("id").alias("paper_id"), F.explode(lower_keys("affiliations")).alias("aff"),
+    ).join(people.select("aff").distinct(), "aff", "left_semi")
+    matched = paper_authors.join(paper_affs, "paper_id").join(people, ["variant", "aff"])
     return matched.select("scholar_id", "paper_id").distinct()
 
 
