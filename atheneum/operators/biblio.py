@@ -162,7 +162,9 @@ def address_blocks(papers: DataFrame) -> DataFrame:
     )
 
 
-def _address_map(c: str = "addr_affi_mapping") -> Column:
+def address_map(c: str = "addr_affi_mapping") -> Column:
+    """A paper's address-to-organisation JSON object as a map; bad or NULL
+    JSON gives NULL."""
     parsed = F.from_json(F.col(c), "map<string,string>")
     return F.when(F.try_parse_json(F.col(c)).isNotNull(), parsed)
 
@@ -200,7 +202,7 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
     blocks = papers.select(
         F.col("id").alias("paper_id"), "title", "paper_source",
         keys.alias("companies"),
-        _address_map().alias("amap"),
+        address_map().alias("amap"),
         F.posexplode(address_block_array("addresses")).alias("bpos", "b"),
     ).where(F.size("companies") > 0)
     entries = blocks.select(

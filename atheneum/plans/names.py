@@ -21,7 +21,7 @@ def _author_organisations(papers: DataFrame) -> DataFrame:
     """(paper_id, author, organisation, org_key): each author with the short
     organisation name its address maps to, from one pass over the papers."""
     per_block = papers.select(
-        F.col("id").alias("paper_id"), biblio._address_map().alias("amap"),
+        F.col("id").alias("paper_id"), biblio.address_map().alias("amap"),
         F.explode(biblio.address_block_array("addresses")).alias("b"),
     ).select("paper_id", F.try_element_at(F.col("amap"), F.col("b.institution")).alias("organisation"),
              F.col("b.authors").alias("authors"))
