@@ -144,9 +144,10 @@ def first_profiles(spark: SparkSession, tables_dir: str, cols: tuple[str, ...] |
     return profiles.dedupe_keep_first(p, ["profile_url"], ["source_file", "__file", "__row"]).drop("__file", "__row")
 
 
-def profile_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per profile URL (first arrival) with readable section text."""
-    first = first_profiles(spark, tables_dir, ("name", "position", "current_company_name", "experience", "education"))
+_CONSOLIDATED = ("name", "position", "current_company_name", "experience", "education")
+
+
+def _render_consolidated(first: DataFrame) -> DataFrame:
     return first.select(
         "profile_url", "name", "position", "current_company_name",
         profiles.render_experience("experience").alias("experience_text"),
@@ -154,6 +155,29 @@ def profile_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def profile_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per profile URL (first arrival) with readable section text."""
+    return _render_consolidated(first_profiles(spark, tables_dir, _CONSOLIDATED))
+
+
+def consolidate_profile_exports(spark: SparkSession, pattern: str) -> DataFrame:
+    """The same consolidation read straight from CSV export files.
+
+    Files with different headers are read per header; unreadable files are
+    skipped; each row records its file.  Arrival is the file name, then the
+    row's position in the file (a multi-line CSV file is read by one task,
+    in order, so a per-task increasing id keeps that position).
+    """
+    from atheneum.sources.files import ingest_csv_by_header
+
+    rows = ingest_csv_by_header(spark, pattern).withColumn("__row", F.monotonically_increasing_id())
+    rows = rows.select("profile_url", "source_file", "__row",
+                       *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in _CONSOLIDATED])
+    first = profiles.dedupe_keep_first(rows.where(F.col("profile_url").isNotNull()), ["profile_url"],
+                                       ["source_file", "__row"])
+    return _render_consolidated(first)
+
+
 def profile_compact_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Experience and education as one bar-separated line per entry."""
     p = read_table(spark, tables_dir, "profiles")

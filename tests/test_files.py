@@ -108,3 +108,21 @@ def test_rebuild_table_replace_or_keep(spark, scratch_dir):
     assert back.schema.simpleString() == "struct<a:bigint>" and [r.a for r in back.collect()] == [1]
     rebuild_table(spark.createDataFrame([(3,)], "a int"), p, "a bigint", if_exists="replace")
     assert [r.a for r in spark.read.parquet(p).select(F.col("a")).collect()] == [3]
+
+
+def test_profile_exports_consolidated_from_files(spark, scratch_dir):
+    from atheneum.plans.cleaning import consolidate_profile_exports
+
+    d = os.path.join(scratch_dir, "profiles")
+    os.makedirs(d)
+    # Made-up export rows; the second file repeats a URL with other values.
+    with open(os.path.join(d, "a.csv"), "w") as fh:
+        fh.write('profile_url,name,education\n'
+                 'u1,Ann,"[{""title"": ""Wexmoor University"", ""start_year"": ""2001"", ""end_year"": """"}]"\n'
+                 'u2,Bo,[]\n')
+    with open(os.path.join(d, "b.csv"), "w") as fh:
+        fh.write("profile_url,name,position\nu1,Ann Later,Engineer\nu3,Cy,\n")
+    got = {r.profile_url: (r.name, r.position, r.education_text)
+           for r in consolidate_profile_exports(spark, os.path.join(d, "*.csv")).collect()}
+    assert got == {"u1": ("Ann", None, "School: Wexmoor University\nYears: 2001 - to date"),
+                   "u2": ("Bo", None, ""), "u3": ("Cy", None, "")}
