@@ -35,3 +35,18 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables next to the scale folders")
     assert_same(job(spark, odd), odd, sql)
+
+
+ZONE_SENSITIVE = ("scholar_change_poll", "scholar_document_upsert", "message_dead_letter",
+                  "cdc_normalised_events", "message_outcome_metrics", "record_cleaning_run")
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    mod = next(m for m in MODULES if hasattr(m, name))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(mod, name)(spark, sf001), sf001, getattr(mod, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -50,7 +50,7 @@ def test_skipped_papers_written_apart(spark, sf001, scratch_dir):
 def test_scholar_store_upsert_twice_is_stable(spark, sf001, scratch_dir):
     s = spark.read.parquet(f"{sf001}/scholars.parquet").select(
         "teacher_id", "id", "school_name", "derived_teacher_name", "email", "updated_at")
-    cut = F.to_timestamp(F.lit(documents.UPSERT_CUTOFF))
+    cut = F.lit(documents.UPSERT_CUTOFF)
     store = KeyedTable(spark, os.path.join(scratch_dir, "scholar_docs"), "teacher_id")
     documents.apply_scholar_batch(store, s.where(F.col("updated_at") < cut))
     documents.apply_scholar_batch(store, s.where(F.col("updated_at") >= cut))
