@@ -53,3 +53,40 @@ def test_variant_paper_search_equals_all_pairs_check(spark, sf001):
             if {a.lower() for a in parts(p.author_list)} & vs and {a.lower() for a in parts(p.affiliations)} & affs:
                 want.add((s.id, p.id))
     assert got == want
+
+
+def test_variant_table_equals_the_helper_per_name(spark, sf001):
+    got = {}
+    for r in name_jobs.name_variants(spark, sf001).collect():
+        got.setdefault(r.name, set()).add(r.variant)
+    names_ = {r.derived_teacher_name for r in spark.read.parquet(f"{sf001}/scholars.parquet").collect()
+              if r.derived_teacher_name is not None and r.derived_teacher_name.strip(" ")}
+    want = {k: v for k, v in _variants(spark, sorted(names_)).items() if v}
+    assert got == want
+    assert all(n.strip().lower() in vs for n, vs in got.items() if not any("一" <= ch <= "鿿" for ch in n))
+
+
+def test_candidate_grades_equal_plain_python(spark, sf001):
+    import re
+
+    rows = name_jobs.scholar_candidate_name_grades(spark, sf001).collect()
+    values = sorted({v for r in rows for v in (r.teacher_name, r.page_name) if v and v.strip()})
+    var = _variants(spark, values)
+
+    def key(s):
+        return s.lower() if re.search("[A-Za-z]", s) else re.sub(r"\s+", "", s.lower())
+
+    def han_only(s):
+        return bool(re.search("[一-鿿]", s)) and not re.search("[A-Za-z]", s)
+
+    for r in rows:
+        a, b = r.teacher_name, r.page_name
+        if a is None or b is None:
+            want = 0
+        elif key(a) == key(b):
+            want = 1
+        elif not (han_only(a) and han_only(b)) and var.get(a, set()) & var.get(b, set()):
+            want = 2
+        else:
+            want = 0
+        assert r.grade == want, (a, b)
