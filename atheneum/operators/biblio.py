@@ -199,12 +199,16 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
         wanted = F.array(*[F.lit(c.strip().lower()) for c in companies])
         keys = F.array_intersect(lower_keys("affiliations"), wanted)
 
-    blocks = papers.select(
-        F.col("id").alias("paper_id"), "title", "paper_source",
+    # Only papers that list a company reach the block and JSON parsing.
+    listed = papers.select(
+        F.col("id").alias("paper_id"), "title", "paper_source", "addresses", "addr_affi_mapping",
         keys.alias("companies"),
+    ).where(F.size("companies") > 0)
+    blocks = listed.select(
+        "paper_id", "title", "paper_source", "companies",
         address_map().alias("amap"),
         F.posexplode(address_block_array("addresses")).alias("bpos", "b"),
-    ).where(F.size("companies") > 0)
+    )
     entries = blocks.select(
         "paper_id", "title", "paper_source", "companies", "bpos",
         F.col("b.institution").alias("inst"),
