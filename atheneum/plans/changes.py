@@ -47,8 +47,16 @@ CONSUMERS = (
 APPLIED_FIELDS = ("teacher_id", "school_name", "derived_teacher_name", "email", "status")
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cdc.normalise(read_table(spark, tables_dir, "binlog_entries"))
+def _events(spark: SparkSession, tables_dir: str, database: str | None = None, table: str | None = None) -> DataFrame:
+    """Normalised events, optionally of one database (and table) only.  The
+    filter runs on the raw entries, before de-duplication and decoding;
+    replayed copies share these columns, so nothing else changes."""
+    entries = read_table(spark, tables_dir, "binlog_entries")
+    if database is not None:
+        entries = entries.where(F.col("db_name") == database)
+    if table is not None:
+        entries = entries.where(F.col("table_name") == table)
+    return cdc.normalise(entries)
 
 
 def cdc_normalised_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +99,7 @@ def cdc_changed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cdc_action_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prioritised follow-up actions for scholar change events."""
-    return cdc.route(_events(spark, tables_dir), SCHOLAR_RULES, KEY_FIELDS, DATABASE)
+    return cdc.route(_events(spark, tables_dir, DATABASE), SCHOLAR_RULES, KEY_FIELDS, DATABASE)
 
 
 def action_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +113,7 @@ def base_table_events(events: DataFrame) -> DataFrame:
 
 def cdc_apply_scholars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scholar base table rebuilt from the whole change stream."""
-    decisions = cdc.keyed_decisions(base_table_events(_events(spark, tables_dir)), "id")
+    decisions = cdc.keyed_decisions(base_table_events(_events(spark, tables_dir, DATABASE, BASE)), "id")
     return cdc.live_rows(decisions, "id", APPLIED_FIELDS)
 
 
