@@ -88,6 +88,18 @@ def test_two_syllable_latin_variants(spark):
     assert "xian" not in syl or "xi an" in set(name_variants("Xi An", syl, {}))
 
 
+def test_long_texts_are_not_expanded(spark):
+    import time
+
+    syl = names.pinyin_syllables(spark)
+    junk = " ".join(f"word{i}" for i in range(40))  # made-up text standing in for a broken author entry
+    t = time.time()
+    v = name_variants(junk, syl, {})
+    assert time.time() - t < 1 and v == [junk]
+    han = "王" * 12
+    assert len(name_variants(han, syl, {"王": ["wang", "wong", "ong"]})) < 50
+
+
 def test_han_variants_use_readings_and_compound_surnames(spark):
     v = set(name_variants("王磊", frozenset(), {"王": ["wang"], "磊": ["lei"]}))
     assert {"王磊", "wang lei", "lei wang", "wang, lei"} <= v
