@@ -160,3 +160,34 @@ def test_export_partitioned_writes_one_folder_per_value(spark, scratch_dir):
     assert sorted(d for d in os.listdir(path) if d.startswith("org=")) == ["org=acme", "org=beta"]
     back = spark.read.option("header", "true").csv(path)
     assert sorted((r.org, int(r.n)) for r in back.collect()) == [("acme", 1), ("acme", 3), ("beta", 2)]
+
+
+def test_validation_worked_example(spark):
+    from atheneum.operators import cleaning
+
+    rows = spark.createDataFrame([(0, "Ann", "S", "a@b.c"), (1, "Ann", "S", None), (2, "Ann", "S", ""),
+                                  (3, "Ann", "S", "a@bc")], "id bigint, name string, school string, email string")
+    out = rows.select("id", cleaning.failed_rules(["id", "name", "school"], "email").alias("f"))
+    got = {r.id: r.f for r in out.collect()}
+    assert got == {0: ["missing_id"], 1: [], 2: ["invalid_email"], 3: ["invalid_email"]}
+
+
+def test_routing_worked_example(spark):
+    from atheneum.plans import changes
+    from atheneum.streaming import cdc
+
+    def img(**kv):
+        return [(k, v) for k, v in kv.items()]
+
+    entries = spark.createDataFrame([
+        (1, "ROWDATA", "scholar_db", changes.BASE, "UPDATE",
+         [(img(id="7", email="a@x.org"), img(id="7", email="b@x.org"))], None),
+        (2, "ROWDATA", "scholar_db", changes.BASE, "UPDATE",
+         [(img(id="8", school_name="A"), img(id="8", school_name="B"))], None),
+        (3, "ROWDATA", "scholar_db", changes.PROFILES, "UPDATE",
+         [(img(teacher_id="t", city="X"), img(teacher_id="t", city="Y"))], None),
+        (4, "TRANSACTIONEND", "scholar_db", None, None, [], None),
+    ], cdc.ENTRY_SCHEMA)
+    routed = cdc.route(cdc.normalise(entries), changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
+    got = sorted((r.seq, r.action, r.priority, r.record_key) for r in routed.collect())
+    assert got == [(1, "reindex", "high", "7"), (2, "reindex", "normal", "8")]
