@@ -19,8 +19,13 @@ from atheneum.sources.keyed_store import KeyedTable, path_exists
 from atheneum.streaming import cdc, messages
 
 
-def read_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.readStream.schema(cdc.ENTRY_SCHEMA).parquet(source_dir)
+def read_entries(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """The change-log folder as a stream; ``max_files`` bounds the files taken
+    per micro-batch, so a large backlog is worked off in steady batches."""
+    reader = spark.readStream.schema(cdc.ENTRY_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_dir)
 
 
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -72,15 +77,17 @@ def run_publish(
 def run_apply(
     spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
     event_filter: Callable[[DataFrame], DataFrame], key_field: str,
-    available_now: bool = True, interval: str = "10 seconds",
+    available_now: bool = True, interval: str = "10 seconds", max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep a keyed table current: every micro-batch merges its decisions
-    (tombstones included) into a new version of the store."""
+    """Keep a keyed table current: every micro-batch with relevant events
+    merges its decisions (tombstones included) into a new version of the
+    store."""
     store = KeyedTable(spark, store_root, "key")
-    events = event_filter(cdc.normalise(read_entries(spark, source_dir), dedupe=False))
+    events = event_filter(cdc.normalise(read_entries(spark, source_dir, max_files), dedupe=False))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        cdc.apply_batch(store, batch, key_field)
+        if not batch.isEmpty():
+            cdc.apply_batch(store, batch, key_field)
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)

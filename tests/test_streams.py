@@ -65,7 +65,7 @@ def test_apply_stream_keeps_tombstones_and_equals_batch(spark, sf001, scratch_di
     # Files arrive newest first, so older events come after newer ones.
     for i in (2, 0, 1):
         _deliver(staged, f"part={i}", src)
-        runners.run_apply(spark, src, store_root, ckpt, changes.base_table_events, "id")
+        runners.run_apply(spark, src, store_root, ckpt, changes.base_table_events, "id", max_files=1)
     live = cdc.live_rows(KeyedTable(spark, store_root, "key").read(), "id", changes.APPLIED_FIELDS)
     batch = changes.cdc_apply_scholars(spark, sf001)
     assert _flat(live) == _flat(batch)
