@@ -181,24 +181,15 @@ def _ends_with_any(c: Column, suffixes: Sequence[str]) -> Column:
     return out
 
 
-def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
-    """Authors of each company's papers with their company and other addresses.
-
-    One scan of ``papers`` serves every company.  Each (paper, company,
-    address block, author) becomes a row flagged by whether the paper's own
-    address map sends that address to the company; one shuffle on
-    (company, paper, author) then gathers each author's addresses in block
-    order.  The work is linear in the author entries, so papers with
-    thousands of authors cost no more per entry than small ones, and a
-    company carrying a third of all papers is still spread over all tasks
-    because the paper id is part of the key.
-    """
+def flagged_entries(papers: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
+    """One row per (paper, company, address block, author) of the papers that
+    list a company, with ``is_co`` telling whether the paper's own address
+    map sends that address to the company."""
     if companies is None:
         keys = default_company_keys()
     else:
         wanted = F.array(*[F.lit(c.strip().lower()) for c in companies])
         keys = F.array_intersect(lower_keys("affiliations"), wanted)
-
     # Only papers that list a company reach the block and JSON parsing.
     listed = papers.select(
         F.col("id").alias("paper_id"), "title", "paper_source", "addresses", "addr_affi_mapping",
@@ -215,11 +206,25 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
         F.lower(F.try_element_at(F.col("amap"), F.col("b.institution"))).alias("mapped"),
         F.posexplode("b.authors").alias("apos", "author"),
     )
-    flagged = entries.select(
+    return entries.select(
         "paper_id", "title", "paper_source", F.explode("companies").alias("company"),
         "bpos", "apos", "author", "inst", "mapped",
     ).withColumn("is_co", F.coalesce(F.col("mapped") == F.col("company"), F.lit(False)))
-    grouped = flagged.groupBy("company", "paper_id", "author").agg(
+
+
+def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
+    """Authors of each company's papers with their company and other addresses.
+
+    One scan of ``papers`` serves every company.  Each (paper, company,
+    address block, author) becomes a row flagged by whether the paper's own
+    address map sends that address to the company; one shuffle on
+    (company, paper, author) then gathers each author's addresses in block
+    order.  The work is linear in the author entries, so papers with
+    thousands of authors cost no more per entry than small ones, and a
+    company carrying a third of all papers is still spread over all tasks
+    because the paper id is part of the key.
+    """
+    grouped = flagged_entries(papers, companies).groupBy("company", "paper_id", "author").agg(
         F.sort_array(F.collect_list(F.struct("bpos", "apos", "is_co", "inst"))).alias("e"),
         F.any_value("title").alias("title"),
         F.any_value("paper_source").alias("paper_source"),
@@ -234,6 +239,13 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
     )
 
 
+def attributed_pairs(papers: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
+    """(company, paper_id, author, paper_source) with at least one company
+    address: the keys of ``company_authors`` without assembling its text."""
+    return flagged_entries(papers, companies).where("is_co").select(
+        "company", "paper_id", "author", "paper_source").distinct()
+
+
 def frequent_organisations(rows: DataFrame, col: str = "company", more_than: int = 50) -> DataFrame:
     """Groups of ``col`` with strictly more than ``more_than`` rows (HAVING)."""
     return (

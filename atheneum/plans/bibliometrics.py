@@ -181,13 +181,13 @@ def frequent_company_organisations(
     spark: SparkSession, tables_dir: str, more_than: int = 50
 ) -> DataFrame:
     """Companies with more than ``more_than`` attributed author-paper rows."""
-    rows = company_author_attribution(spark, tables_dir)
+    rows = biblio.attributed_pairs(_papers(spark, tables_dir))
     return biblio.frequent_organisations(rows, "company", more_than)
 
 
 def company_journal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct attributed papers per company and journal, ranked within company."""
-    return biblio.company_journal_counts(company_author_attribution(spark, tables_dir)).select(
+    return biblio.company_journal_counts(biblio.attributed_pairs(_papers(spark, tables_dir))).select(
         "company", "journal", "paper_count", F.col("rank").cast("int").alias("rank")
     )
 
