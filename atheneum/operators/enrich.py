@@ -200,9 +200,9 @@ def translate_values(df: DataFrame, cols: Sequence[str], model: Model, prompt_te
     return out
 
 
-def page_text_for_model(html: Column, limit: int = 18000) -> tuple[Column, Column]:
-    """(worth_sending, text): pages with more than 100 characters besides
-    spaces and newlines, cut to ``limit`` characters."""
+def page_text_for_model(html: Column) -> tuple[Column, Column]:
+    """(worth_sending, text): the whole readable text of a page, worth sending
+    when it has more than 100 characters besides spaces and newlines."""
     text = strip_markup(html)
     dense = F.length(F.regexp_replace(text, r"[ \n]", ""))
-    return dense > 100, F.substring(text, 1, limit)
+    return dense > 100, text

@@ -222,7 +222,7 @@ def same_person_judgement(spark: SparkSession, tables_dir: str, model: Model, **
         "id", "teacher_id", "teacher_name", "origin_description", "html_info")
 
     def clean(col: F.Column) -> F.Column:
-        return F.substring(F.replace(F.coalesce(col, F.lit("")), F.lit("?"), F.lit("")), 1, 12000)
+        return F.replace(F.coalesce(col, F.lit("")), F.lit("?"), F.lit(""))
 
     prompt = _task("same_person", ("Name", F.col("teacher_name")),
                    ("Biography", clean(F.col("origin_description"))), ("Page", clean(strip_markup("html_info"))))
