@@ -191,3 +191,16 @@ def test_routing_worked_example(spark):
     routed = cdc.route(cdc.normalise(entries), changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
     got = sorted((r.seq, r.action, r.priority, r.record_key) for r in routed.collect())
     assert got == [(1, "reindex", "high", "7"), (2, "reindex", "normal", "8")]
+
+
+def test_xml_to_records_keeps_repeated_children(spark):
+    from atheneum.operators.extract import xml_to_records
+
+    # A made-up order document with attributes and repeated children.
+    doc = '<order id="7"><line sku="a">2</line><line sku="b">3</line><note>x</note></order>'
+    df = spark.createDataFrame([(doc,), ("<order id='8'><line sku='c'>1</line><line sku='d'>4</line></order>",)],
+                               "x string")
+    out = xml_to_records(df, "x").select("record").collect()
+    first = out[0].record
+    assert first._id == 7 and [ln._sku for ln in first.line] == ["a", "b"] and first.note == "x"
+    assert [ln._sku for ln in out[1].record.line] == ["c", "d"]
