@@ -198,9 +198,10 @@ def test_xml_to_records_keeps_repeated_children(spark):
 
     # A made-up order document with attributes and repeated children.
     doc = '<order id="7"><line sku="a">2</line><line sku="b">3</line><note>x</note></order>'
-    df = spark.createDataFrame([(doc,), ("<order id='8'><line sku='c'>1</line><line sku='d'>4</line></order>",)],
-                               "x string")
+    df = spark.createDataFrame([(doc,), ("<order id='8'><line sku='c'>1</line><line sku='d'>4</line></order>",),
+                                ("<order id='9'><line sku='e'>1</line><gift>y</gift></order>",)], "x string")
     out = xml_to_records(df, "x").select("record").collect()
     first = out[0].record
     assert first._id == 7 and [ln._sku for ln in first.line] == ["a", "b"] and first.note == "x"
     assert [ln._sku for ln in out[1].record.line] == ["c", "d"]
+    assert [ln._sku for ln in out[2].record.line] == ["e"] and out[2].record.gift == "y"
