@@ -157,3 +157,107 @@ def dedupe_keep_first(df: DataFrame, keys: Sequence[str], arrival: Sequence[Colu
         F.min_by(F.struct(*cols), F.struct(*[col_of(a) for a in arrival])).alias("__r")
     )
     return picked.select("__r.*")
+
+
+# -- all sections ------------------------------------------------------------------
+
+def _schema(fields) -> str:
+    return "struct<" + ",".join(f"{f}:string" for f in fields) + ">"
+
+
+def _date_part(v: Column) -> Column:
+    """An ISO time cut to its date (text up to 'T')."""
+    return F.substring_index(v, "T", 1)
+
+
+# Labelled rendering: section -> (is_object, [(label, field or callable)]).
+LABELLED_SECTIONS = {
+    "current_company": (True, [("Company", "name"), ("Title", "title"), ("Location", "location")]),
+    "certifications": (False, [("Certificate", "title"), ("Issuer", "subtitle"), ("Details", "meta"),
+                               ("Credential", "credential_id")]),
+    "publications": (False, [("Title", "title"), ("Published in", "subtitle"), ("Date", "date")]),
+    "patents": (False, [("Title", "title"), ("Issued", "date_issued"), ("Number", "patents_id")]),
+    "projects": (False, [("Project", "title"), ("Started", "start_date"), ("Description", "description")]),
+    "honors_and_awards": (False, [("Award", "title"), ("Issuer", "publication"),
+                                  ("Date", lambda e: _date_part(e["date"])), ("Description", "description")]),
+    "organizations": (False, [("Organisation", "title"),
+                              ("Membership", lambda e: F.when(utrim(e["membership_type"]) != "-", e["membership_type"])),
+                              ("Dates", lambda e: _dates(e["start_date"], e["end_date"], "to date")),
+                              ("Description", "description"), ("Member number", "membership_number")]),
+    "volunteer_experience": (False, [("Role", "title"), ("Organisation", "subtitle"), ("Cause", "cause"),
+                                     ("Duration", "duration"), ("Details", "info")]),
+}
+
+_SECTION_FIELDS = {
+    "current_company": ("name", "title", "location"),
+    "certifications": ("title", "subtitle", "meta", "credential_id"),
+    "publications": ("title", "subtitle", "date"),
+    "patents": ("title", "date_issued", "patents_id", "description"),
+    "projects": ("title", "start_date", "description"),
+    "honors_and_awards": ("title", "publication", "date", "description"),
+    "organizations": ("title", "membership_type", "start_date", "end_date", "description", "membership_number"),
+    "volunteer_experience": ("title", "subtitle", "cause", "duration", "info"),
+}
+
+
+def render_section(c: Column | str, section: str) -> Column:
+    """Labelled text of one section: per entry its non-blank fields as
+    'label: value' lines, entries separated by a blank line; '[]', '{}' or
+    NULL give '' and malformed JSON gives '[invalid]'."""
+    if section == "experience":
+        return render_experience(c)
+    if section == "education":
+        return render_education(c)
+    is_object, spec = LABELLED_SECTIONS[section]
+    struct = _schema(_SECTION_FIELDS[section])
+
+    def entry(e: Column) -> Column:
+        return _labelled([(label, (f(e) if callable(f) else e[f])) for label, f in spec])
+
+    if not is_object:
+        return _render(c, f"array<{struct}>", entry)
+    src = col_of(c)
+    t = utrim(src)
+    valid = F.try_parse_json(t).isNotNull()
+    empty = src.isNull() | t.isin("[]", "{}", "", "null")
+    parsed = F.from_json(t, struct)
+    return F.when(empty, F.lit("")).when(~valid, F.lit("[invalid]")) \
+        .when(t.startswith("{"), F.coalesce(entry(parsed), F.lit(""))).otherwise(F.lit(""))
+
+
+# Compact rendering: section -> [(field or callable, always printed)].
+COMPACT_SECTIONS = {
+    "current_company": [("name", True), ("title", True), ("location", False)],
+    "certifications": [("title", True), ("subtitle", False), ("meta", False)],
+    "publications": [("title", True), (lambda e: F.substring_index(e["subtitle"], ",", 1), False), ("date", False)],
+    "patents": [("title", True), ("patents_id", False), ("date_issued", False), ("description", False)],
+    "projects": [("title", True), (lambda e: F.replace(e["description"], F.lit(". "), F.lit(" | ")), False)],
+}
+
+
+def compact_section(c: Column | str, section: str) -> Column:
+    """One ' | '-separated line per entry of a section (``experience`` and
+    ``education`` have their own forms); bad JSON, NULL or '[]' give ''."""
+    if section == "experience":
+        return compact_experience(c)
+    if section == "education":
+        return compact_education(c)
+    spec = COMPACT_SECTIONS[section]
+    struct = _schema(_SECTION_FIELDS[section])
+
+    def line(e: Column) -> Column:
+        return _bar([((f(e) if callable(f) else e[f]), always) for f, always in spec])
+
+    src = col_of(c)
+    t = utrim(src)
+    valid = F.try_parse_json(t).isNotNull()
+    if section == "current_company":
+        return F.when(valid & t.startswith("{"), line(F.from_json(t, struct))).otherwise(F.lit(""))
+    rows = parse_section(c, f"array<{struct}>")
+    return F.when(valid & t.startswith("["), F.array_join(F.transform(rows, line), "\n")).otherwise(F.lit(""))
+
+
+ALL_SECTIONS = ("current_company", "experience", "education", "certifications", "publications", "patents",
+                "projects", "honors_and_awards", "organizations", "volunteer_experience")
+COMPACT_ORDER = ("current_company", "experience", "education", "certifications", "publications", "patents",
+                 "projects")

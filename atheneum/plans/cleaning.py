@@ -178,6 +178,21 @@ def consolidate_profile_exports(spark: SparkSession, pattern: str) -> DataFrame:
     return _render_consolidated(first)
 
 
+def profile_section_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile (first arrival per URL) with all ten sections as labelled
+    text, one ``<section>_text`` column each."""
+    first = first_profiles(spark, tables_dir, ("name",) + profiles.ALL_SECTIONS)
+    return first.select("profile_url", "source_file", "name", *[
+        profiles.render_section(s, s).alias(f"{s}_text") for s in profiles.ALL_SECTIONS])
+
+
+def profile_compact_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile row with its seven exported sections as compact lines."""
+    p = read_table(spark, tables_dir, "profiles")
+    return p.select("profile_url", "source_file", *[
+        profiles.compact_section(s, s).alias(f"{s}_lines") for s in profiles.COMPACT_ORDER])
+
+
 def profile_compact_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Experience and education as one bar-separated line per entry."""
     p = read_table(spark, tables_dir, "profiles")

@@ -95,3 +95,57 @@ def test_consolidation_equals_plain_python(spark, data_root, folder):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == want[k], k
+
+
+def _obj_render(section, labels) -> str:
+    if section is None:
+        return ""
+    t = strip_ws(section)
+    if t in ("[]", "{}", "", "null"):
+        return ""
+    try:
+        data = json.loads(t)
+    except ValueError:
+        return "[invalid]"
+    return labelled([(k, data.get(f)) for k, f in labels]) if t.startswith("{") and isinstance(data, dict) else ""
+
+
+SECTIONS = {
+    "certifications": lambda e: labelled([("Certificate", e.get("title")), ("Issuer", e.get("subtitle")),
+                                          ("Details", e.get("meta")), ("Credential", e.get("credential_id"))]),
+    "publications": lambda e: labelled([("Title", e.get("title")), ("Published in", e.get("subtitle")),
+                                        ("Date", e.get("date"))]),
+    "patents": lambda e: labelled([("Title", e.get("title")), ("Issued", e.get("date_issued")),
+                                   ("Number", e.get("patents_id"))]),
+    "projects": lambda e: labelled([("Project", e.get("title")), ("Started", e.get("start_date")),
+                                    ("Description", e.get("description"))]),
+    "honors_and_awards": lambda e: labelled([
+        ("Award", e.get("title")), ("Issuer", e.get("publication")),
+        ("Date", val(e.get("date")).split("T")[0] if val(e.get("date")) else None),
+        ("Description", e.get("description"))]),
+    "organizations": lambda e: labelled([
+        ("Organisation", e.get("title")),
+        ("Membership", e.get("membership_type") if strip_ws(val(e.get("membership_type")) or "") != "-" else None),
+        ("Dates", dates(e.get("start_date"), e.get("end_date"), "to date")),
+        ("Description", e.get("description")), ("Member number", e.get("membership_number"))]),
+    "volunteer_experience": lambda e: labelled([
+        ("Role", e.get("title")), ("Organisation", e.get("subtitle")), ("Cause", e.get("cause")),
+        ("Duration", e.get("duration")), ("Details", e.get("info"))]),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_all_sections_equal_plain_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    p = pd.read_parquet(f"{path}/profiles.parquet")
+    p["row"] = range(len(p))
+    first = p.sort_values(["source_file", "row"], kind="stable").drop_duplicates("profile_url").set_index("profile_url")
+    got = {r.profile_url: r for r in cleaning.profile_section_texts(spark, path).collect()}
+    assert set(got) == set(first.index)
+    for url, row in first.iterrows():
+        assert got[url].current_company_text == _obj_render(
+            row.current_company, [("Company", "name"), ("Title", "title"), ("Location", "location")]), url
+        for section, fn in SECTIONS.items():
+            assert getattr(got[url], f"{section}_text") == render(row[section], fn), (url, section)
