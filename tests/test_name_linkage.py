@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from atheneum.functions.name_variants import name_variants
@@ -90,3 +91,32 @@ def test_candidate_grades_equal_plain_python(spark, sf001):
         else:
             want = 0
         assert r.grade == want, (a, b)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_variant_search_finds_every_exact_name_occurrence(spark, data_root, folder):
+    import os
+
+    import pandas as pd
+
+    path = os.path.join(data_root, folder)
+    got = {tuple(r) for r in name_jobs.papers_by_author_variants(spark, path).collect()}
+    papers = pd.read_parquet(f"{path}/papers.parquet")
+    scholars = pd.read_parquet(f"{path}/scholars.parquet")
+
+    def parts(t):
+        return [x.strip() for x in (t or "").split(";") if x.strip()]
+
+    by_name = {}
+    for _, s in scholars.iterrows():
+        if s.derived_teacher_name and s.derived_teacher_name.strip():
+            affs = {x.strip().lower() for x in (s.school_name_en, s.school_name) if x is not None}
+            by_name.setdefault(s.derived_teacher_name.strip(), []).append((s.id, affs))
+    exact = set()
+    for _, p in papers.iterrows():
+        paper_affs = {a.lower() for a in parts(p.affiliations)}
+        for a in parts(p.author_list):
+            for sid, affs in by_name.get(a, []):
+                if affs & paper_affs:
+                    exact.add((sid, p.id))
+    assert exact <= got
