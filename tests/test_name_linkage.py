@@ -119,4 +119,4 @@ def test_variant_search_finds_every_exact_name_occurrence(spark, data_root, fold
             for sid, affs in by_name.get(a, []):
                 if affs & paper_affs:
                     exact.add((sid, p.id))
-    assert exact <= got
+    assert exact and exact <= got
