@@ -206,3 +206,17 @@ def first_accepted(df: DataFrame, key: str, order: Sequence, accepted) -> DataFr
     w = Window.partitionBy(key).orderBy(*order)
     return df.where(F.coalesce(accepted, F.lit(False))).withColumn("__n", F.row_number().over(w)) \
         .where(F.col("__n") == 1).drop("__n")
+
+
+def run_metrics(log: DataFrame, by: str, ok: Column, started: str, finished: str) -> DataFrame:
+    """Per group of a run log: runs, successes, failures, success share
+    (percent), mean duration in seconds and the latest finish time."""
+    seconds = (F.unix_micros(F.col(finished)) - F.unix_micros(F.col(started))) / F.lit(1e6)
+    ok_flag = F.coalesce(ok, F.lit(False))
+    return log.groupBy(by).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(ok_flag).alias("successes"),
+        F.count_if(~ok_flag).alias("failures"),
+        F.avg(seconds).alias("mean_seconds"),
+        F.max(finished).alias("latest"),
+    ).withColumn("success_pct", F.try_divide(F.col("successes") * F.lit(100.0), F.col("runs")))

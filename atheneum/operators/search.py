@@ -97,6 +97,20 @@ def facet_counts(df: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def faceted_search(
+    df: DataFrame, filters: Mapping[str, Sequence[str]], facets: Mapping[str, Column],
+    array_filters: Mapping[str, tuple[Column, Sequence[str]]] | None = None,
+) -> DataFrame:
+    """Facet counts over the rows that pass ``filters``: a column matches
+    when its value is one of the listed values (OR within a field, AND
+    across fields).  ``array_filters`` maps a name to (array column, values)
+    and matches when the arrays overlap."""
+    conds = [F.col(c).isin(list(vals)) for c, vals in filters.items()]
+    for arr, vals in (array_filters or {}).values():
+        conds.append(F.coalesce(F.arrays_overlap(arr, F.array(*[F.lit(v) for v in vals])), F.lit(False)))
+    return facet_counts(df.where(all_of(conds)), facets)
+
+
 def as_facet(c: Column) -> Column:
     """A scalar facet as a one-element array."""
     return F.array(c)

@@ -81,10 +81,8 @@ def scholar_facet_counts(
     spark: SparkSession, tables_dir: str, regions: tuple[str, ...] = ("USA", "Germany")
 ) -> DataFrame:
     """Facet counts of region, title and second-level subjects over a filtered search."""
-    s = _scholars(spark, tables_dir).where(
-        F.col("region").isin(list(regions)) & F.coalesce(F.col("is_valid"), F.lit(False))
-    )
-    return search.facet_counts(s, {
+    s = _scholars(spark, tables_dir).where(F.col("is_valid") == F.lit(True))
+    return search.faceted_search(s, {"region": regions}, {
         "region": search.as_facet(F.col("region")),
         "normalized_title": search.as_facet(F.lower(utrim("normalized_title"))),
         "second_level": search.as_multi_facet(split_list("second_level", ",")),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atheneum.functions.text import utrim
+from atheneum.operators.reports import run_metrics
 
 PROCESSED = "processed"
 
@@ -36,15 +37,10 @@ def message_outcomes(messages: DataFrame, ttl_minutes: int = 30, reject_divisor:
 
 def outcome_metrics(outcomes: DataFrame, by: str = "routing_key") -> DataFrame:
     """Per group: rows, successes, dead letters, success share, mean wait and
-    latest delivery."""
-    return outcomes.groupBy(by).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("outcome") == PROCESSED).alias("processed"),
-        F.count_if(F.col("outcome") != PROCESSED).alias("dead_lettered"),
-        F.avg(wait_seconds()).alias("mean_wait_seconds"),
-        F.max("delivered_at").alias("latest_delivery"),
-    ).select(
-        by, "messages", "processed", "dead_lettered",
-        F.try_divide(F.col("processed") * F.lit(100.0), F.col("messages")).alias("success_pct"),
-        "mean_wait_seconds", "latest_delivery",
+    latest delivery (run metrics of the queue as a run log)."""
+    m = run_metrics(outcomes, by, F.col("outcome") == PROCESSED, "enqueued_at", "delivered_at")
+    return m.select(
+        by, F.col("runs").alias("messages"), F.col("successes").alias("processed"),
+        F.col("failures").alias("dead_lettered"), "success_pct",
+        F.col("mean_seconds").alias("mean_wait_seconds"), F.col("latest").alias("latest_delivery"),
     )
