@@ -205,3 +205,27 @@ def test_xml_to_records_keeps_repeated_children(spark):
     assert first._id == 7 and [ln._sku for ln in first.line] == ["a", "b"] and first.note == "x"
     assert [ln._sku for ln in out[1].record.line] == ["c", "d"]
     assert [ln._sku for ln in out[2].record.line] == ["e"] and out[2].record.gift == "y"
+
+
+def test_run_metrics_and_faceted_search(spark):
+    import datetime as dt
+
+    from atheneum.operators import search
+
+    t0 = dt.datetime(2024, 1, 1)
+    log = spark.createDataFrame([
+        ("load", "ok", t0, t0 + dt.timedelta(seconds=10)),
+        ("load", "failed", t0, t0 + dt.timedelta(seconds=20)),
+        ("sync", "ok", t0, t0 + dt.timedelta(seconds=4)),
+    ], "job string, status string, started timestamp, finished timestamp")
+    got = {r.job: (r.runs, r.successes, r.failures, r.success_pct, r.mean_seconds)
+           for r in reports.run_metrics(log, "job", F.col("status") == "ok", "started", "finished").collect()}
+    assert got == {"load": (2, 1, 1, 50.0, 15.0), "sync": (1, 1, 0, 100.0, 4.0)}
+
+    rows = spark.createDataFrame([("USA", "a,b"), ("USA", "c"), ("Japan", "a"), (None, "a")], "region string, tags string")
+    from atheneum.functions.text import split_list
+
+    out = search.faceted_search(rows, {"region": ["USA", "Japan"]},
+                                {"region": search.as_facet(F.col("region"))},
+                                {"tags": (split_list("tags", ","), ["a"])})
+    assert {(r.facet, r.value, r.row_count) for r in out.collect()} == {("region", "USA", 1), ("region", "Japan", 1)}
