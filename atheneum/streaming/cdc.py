@@ -226,13 +226,30 @@ DECISION_SCHEMA = "key string, last_seq bigint, last_pos int, deleted boolean, a
 def apply_batch(store: KeyedTable, events: DataFrame, key_field: str) -> None:
     """Merge one batch of events into the decision store as a new version.
 
-    Replaying a batch gives the same decisions, so a micro-batch redone
-    after a failure leaves the table unchanged.
+    When the batch's keys pass a counted size check they are broadcast:
+    rows of untouched keys pass straight through an anti-join and only the
+    touched keys are re-aggregated, so the stored table is not shuffled.
+    Larger batches merge with one shuffle on the key.  Replaying a batch
+    gives the same decisions, so a micro-batch redone after a failure
+    leaves the table unchanged.
     """
+    from atheneum.operators.common import BROADCAST_ROW_LIMIT
+    from atheneum.session import checkpoint_dir
+
     spark = events.sparkSession
+    checkpoint_dir(spark)
     current = store.read() or spark.createDataFrame([], DECISION_SCHEMA)
-    merged = merge_decisions(current, keyed_decisions(events, key_field))
-    store.commit(merged.repartition("key"))
+    # Saved once: the batch is counted and then merged, and must not be
+    # recomputed from the micro-batch in between.
+    batch = keyed_decisions(events, key_field).checkpoint(eager=True)
+    if batch.count() <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(batch.select("key"))
+        untouched = current.join(keys, "key", "left_anti")
+        touched = merge_decisions(current.join(keys, "key", "left_semi"), batch)
+        merged = untouched.unionByName(touched)
+    else:
+        merged = merge_decisions(current, batch)
+    store.commit(merged)
 
 
 def poll_changes(
