@@ -162,12 +162,30 @@ def failed_rules(required: Sequence[str], email_col: str | None = "email", key:
     return F.array_compact(F.array(*rules))
 
 
-def derive_record_fields(df: DataFrame, name_col: str, as_of: Column, flag: str = "is_valid") -> DataFrame:
+def truthy(df: DataFrame, col: str) -> Column:
+    """A flag by truthiness: booleans as they are, numbers when not 0, text
+    when not empty; NULL is false."""
+    dtype = df.schema[col].dataType
+    c = F.col(col)
+    if isinstance(dtype, T.BooleanType):
+        value = c
+    elif isinstance(dtype, T.StringType):
+        value = c != F.lit("")
+    elif isinstance(dtype, T.NumericType):
+        value = c != F.lit(0)
+    else:
+        value = c.isNotNull()
+    return F.coalesce(value, F.lit(False))
+
+
+def derive_record_fields(df: DataFrame, name_col: str, as_of: Column, flags: Sequence[str] = ("is_valid",)) -> DataFrame:
+    """Add name length, version 1 and the processing time; coerce each flag
+    column to boolean by truthiness."""
     return df.withColumns({
         "name_length": F.length(name_col).cast("int"),
         "version": F.lit(1).cast("int"),
         "processed_at": as_of,
-        flag: F.coalesce(F.col(flag).cast("boolean"), F.lit(False)),
+        **{f: truthy(df, f) for f in flags},
     })
 
 

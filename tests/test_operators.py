@@ -229,3 +229,19 @@ def test_run_metrics_and_faceted_search(spark):
                                 {"region": search.as_facet(F.col("region"))},
                                 {"tags": (split_list("tags", ","), ["a"])})
     assert {(r.facet, r.value, r.row_count) for r in out.collect()} == {("region", "USA", 1), ("region", "Japan", 1)}
+
+
+def test_keyword_filters_and_truthy_flags(spark):
+    from atheneum.operators import cleaning
+
+    df = spark.createDataFrame([("Professor of X", "Acme Hospital", 1, "yes"), ("professor", None, 0, ""),
+                                ("Lecturer", "Uni", None, None)], "title string, school string, n int, s string")
+    inc = cleaning.include_by_keywords(df, {"title": ("any", ["Professor", "Lecturer"]), "missing": ("any", ["x"]),
+                                           "school": ("all", [])})
+    assert sorted(r.title for r in inc.collect()) == ["Lecturer", "Professor of X"]
+    both = cleaning.include_by_keywords(df, {"title": ("all", ["Prof", "X"])})
+    assert [r.title for r in both.collect()] == ["Professor of X"]
+    exc = cleaning.exclude_by_keywords(df, {"school": ("any", ["Hospital"]), "n": ("any", ["^0$"])})
+    assert [r.title for r in exc.collect()] == ["Lecturer"]
+    flags = df.select(cleaning.truthy(df, "n").alias("n"), cleaning.truthy(df, "s").alias("s")).collect()
+    assert [(r.n, r.s) for r in flags] == [(True, True), (False, False), (False, False)]
