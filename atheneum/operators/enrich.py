@@ -142,9 +142,13 @@ def exact_verdict(c: Column | str, yes: Sequence[str] = ("yes", "true", "是"),
 
 
 def first_json_object(c: Column | str) -> Column:
-    """The first {...} span of a reply (non-greedy to the first closing brace
-    that leaves valid JSON is not attempted: the outermost span is taken)."""
-    return F.regexp_extract(c if isinstance(c, Column) else F.col(c), r"(?s)(\{.*\})", 1)
+    """The first {...} object of a reply: the span up to the first closing
+    brace when that is valid JSON, else the span up to the last closing
+    brace (an object with nested objects)."""
+    col = c if isinstance(c, Column) else F.col(c)
+    short = F.regexp_extract(col, r"(?s)(\{.*?\})", 1)
+    long = F.regexp_extract(col, r"(?s)(\{.*\})", 1)
+    return F.when(F.try_parse_json(short).isNotNull(), short).otherwise(long)
 
 
 def tagged(c: Column | str, tag: str = "t") -> Column:

@@ -162,3 +162,10 @@ def test_exact_verdicts(spark):
     df = spark.createDataFrame([("Yes",), ("no.",), ("不是",), ("是",), ("yes, but",), (None,)], "r string")
     got = [r[0] for r in df.select(enrich.exact_verdict("r")).collect()]
     assert got == [True, False, False, True, None, None]
+
+
+def test_first_json_object(spark):
+    replies = ['Sure: {"is_profile": true, "name": "A"} and {"x": 1}', 'x {"a": {"b": 1}} y', "no json", None]
+    df = spark.createDataFrame([(r,) for r in replies], "r string")
+    got = [r[0] for r in df.select(enrich.first_json_object("r")).collect()]
+    assert got == ['{"is_profile": true, "name": "A"}', '{"a": {"b": 1}}', "", None]
