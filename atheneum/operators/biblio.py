@@ -224,7 +224,12 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
     company carrying a third of all papers is still spread over all tasks
     because the paper id is part of the key.
     """
-    grouped = flagged_entries(papers, companies).groupBy("company", "paper_id", "author").agg(
+    return authors_from_entries(flagged_entries(papers, companies))
+
+
+def authors_from_entries(flagged: DataFrame) -> DataFrame:
+    """Attribution rows from flagged author entries (see ``company_authors``)."""
+    grouped = flagged.groupBy("company", "paper_id", "author").agg(
         F.sort_array(F.collect_list(F.struct("bpos", "apos", "is_co", "inst"))).alias("e"),
         F.any_value("title").alias("title"),
         F.any_value("paper_source").alias("paper_source"),

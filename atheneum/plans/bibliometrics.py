@@ -177,6 +177,33 @@ def write_by_company(attribution: DataFrame, path: str, mode: str = "errorifexis
     attribution.repartition("company").write.mode(mode).partitionBy("company").parquet(path)
 
 
+def write_company_reports_all(
+    spark: SparkSession, tables_dir: str, out_path: str, more_than: int = 50,
+    companies: Sequence[str] | None = None,
+) -> dict:
+    """All company reports from one pass over the papers.
+
+    The flagged author entries are computed once and saved with a reliable
+    checkpoint; the attribution (one folder per company), the journal counts
+    (one report per company) and the frequent-company list are all derived
+    from that saved table.  Returns the row counts written.
+    """
+    from atheneum.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    flagged = biblio.flagged_entries(_papers(spark, tables_dir), companies).checkpoint(eager=True)
+    attribution = biblio.authors_from_entries(flagged)
+    pairs = flagged.where("is_co").select("company", "paper_id", "author", "paper_source").distinct()
+    write_by_company(attribution, f"{out_path}/attribution")
+    counts = biblio.company_journal_counts(pairs).select(
+        "company", "journal", "paper_count", F.col("rank").cast("int").alias("rank"))
+    write_company_reports(counts, f"{out_path}/journals")
+    frequent = biblio.frequent_organisations(pairs, "company", more_than)
+    frequent.write.parquet(f"{out_path}/frequent")
+    read = spark.read.parquet
+    return {name: read(f"{out_path}/{name}").count() for name in ("attribution", "journals", "frequent")}
+
+
 def frequent_company_organisations(
     spark: SparkSession, tables_dir: str, more_than: int = 50
 ) -> DataFrame:

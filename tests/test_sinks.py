@@ -111,3 +111,13 @@ def test_document_tables_replace_same_ids(spark, sf001, scratch_dir):
     first = documents.sync_scholar_documents(s, scholars_store).collect()
     again = documents.sync_scholar_documents(s, scholars_store).collect()
     assert rows_of(first) == rows_of(again) and len(first) == s.count()
+
+
+def test_all_company_reports_from_one_pass(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "company_reports")
+    counts = bibliometrics.write_company_reports_all(spark, sf001, out)
+    assert counts == {
+        "attribution": bibliometrics.company_author_attribution(spark, sf001).count(),
+        "journals": bibliometrics.company_journal_counts(spark, sf001).count(),
+        "frequent": bibliometrics.frequent_company_organisations(spark, sf001).count(),
+    }
