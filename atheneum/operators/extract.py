@@ -72,10 +72,8 @@ def layout_records(docs: DataFrame, header_words: Sequence[str] = HEADER_WORDS,
     lines = layout_lines(docs, data)
     words = F.size(F.split("text", r"\s+"))
     is_title = (F.coalesce(F.col("bold"), F.lit(False)) | (F.coalesce(F.col("height"), F.lit(0.0)) > 15)) & (words < 5)
-    low = F.lower("text")
-    has_header_word = F.lit(False)
-    for w in header_words:
-        has_header_word = has_header_word | F.array_contains(F.split(low, r"[\s,;:|]+"), F.lit(w))
+    tokens = F.split(F.lower("text"), r"[\s,;:|]+")
+    has_header_word = F.coalesce(F.arrays_overlap(tokens, F.array(*[F.lit(w) for w in header_words])), F.lit(False))
     kind = F.when(is_title, F.lit("title")).when((words >= 3) & has_header_word, F.lit("header")) \
         .when(words >= 3, F.lit("record"))
     typed = lines.withColumn("kind", kind).where(F.col("kind").isNotNull()).withColumn(
