@@ -111,7 +111,7 @@ def label_coverage(df: DataFrame, col: str, key: str, labels: Sequence[str]) ->
     Rows whose ``col`` is outside the labels and not blank are ignored.
     """
     spark = df.sparkSession
-    label_df = spark.createDataFrame([(x,) for x in labels], "label string")
+    label_df = spark.range(1).select(F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
     kept = filter_category_or_blank(df, col, labels)
     counts = kept.where(F.col(col).isin(list(labels))).groupBy(F.col(col).alias("label")).agg(
         F.countDistinct(key).alias("n")
