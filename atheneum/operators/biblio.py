@@ -132,15 +132,19 @@ def _strip_spaces_semicolons(c: Column) -> Column:
 
 
 def address_block_array(addresses: Column | str) -> Column:
-    """array<struct<authors: array<string>, institution: string>> in block order."""
+    """array<struct<authors: array<string>, institution: string>> in block order.
+
+    One regex pass finds the blocks; within a block the first ']' ends the
+    author list (the lazy group of the pattern), so the two parts come from
+    plain string functions instead of a second pass.
+    """
     a = F.coalesce(F.col(addresses) if isinstance(addresses, str) else addresses, F.lit(""))
-    heads = F.regexp_extract_all(a, F.lit(ADDRESS_BLOCK_PATTERN), 1)
-    tails = F.regexp_extract_all(a, F.lit(ADDRESS_BLOCK_PATTERN), 2)
+    blocks = F.regexp_extract_all(a, F.lit(ADDRESS_BLOCK_PATTERN), 0)
     return F.transform(
-        F.arrays_zip(heads.alias("h"), tails.alias("t")),
-        lambda z: F.struct(
-            split_list(z["h"]).alias("authors"),
-            _strip_spaces_semicolons(z["t"]).alias("institution"),
+        blocks,
+        lambda b: F.struct(
+            split_list(F.substring(b, F.lit(2), F.instr(b, "]") - 2)).alias("authors"),
+            _strip_spaces_semicolons(F.substring(b, F.instr(b, "]") + 1, 1 << 30)).alias("institution"),
         ),
     )
 
@@ -164,9 +168,9 @@ def address_blocks(papers: DataFrame) -> DataFrame:
 
 def address_map(c: str = "addr_affi_mapping") -> Column:
     """A paper's address-to-organisation JSON object as a map; bad or NULL
-    JSON gives NULL."""
-    parsed = F.from_json(F.col(c), "map<string,string>")
-    return F.when(F.try_parse_json(F.col(c)).isNotNull(), parsed)
+    JSON gives NULL (``from_json`` into a map already does, so the text is
+    parsed once)."""
+    return F.from_json(F.col(c), "map<string,string>")
 
 
 def default_company_keys(suffixes: Sequence[str] = COMPANY_SUFFIXES) -> Column:
