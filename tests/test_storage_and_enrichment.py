@@ -169,3 +169,15 @@ def test_first_json_object(spark):
     df = spark.createDataFrame([(r,) for r in replies], "r string")
     got = [r[0] for r in df.select(enrich.first_json_object("r")).collect()]
     assert got == ['{"is_profile": true, "name": "A"}', '{"a": {"b": 1}}', "", None]
+
+
+def test_paper_sync_from_a_database_by_key_ranges(spark, sf001, scratch_dir):
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:10]};create=true"
+    papers = spark.read.parquet(f"{sf001}/papers.parquet")
+    jdbc_append(papers, url, "RAW_PAPERS", batch=500)
+    store = KeyedTable(spark, os.path.join(scratch_dir, "docs"), "id")
+    docs = documents.sync_paper_documents_jdbc(spark, url, "RAW_PAPERS", store, stride=300)
+    assert docs.count() == papers.count() and docs.select("id").distinct().count() == papers.count()
+    want = {r.id: r.author_list for r in documents.paper_document_sync(spark, sf001).collect()}
+    got = {r.id: r.author_list for r in docs.collect()}
+    assert got == want
