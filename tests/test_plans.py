@@ -78,3 +78,28 @@ def test_accepted_and_rejected_rows_partition_the_input(spark, rows):
     df = spark.createDataFrame([(str(i), n, s) for i, (n, s) in enumerate(rows)], "id string, n string, s string")
     ok, bad = mutate.load_with_rejects(df, "id bigint, n double, s string", "id")
     assert ok.count() + bad.count() == df.count()
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="ab; \t　,", max_size=12)), min_size=1, max_size=8))
+def test_split_list_matches_python(spark, values):
+    from atheneum.functions.text import WS_CHARS, split_list
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(split_list("v")).collect()]
+    want = [[p.strip(WS_CHARS) for p in (v or "").split(";") if p.strip(WS_CHARS)] for v in values]
+    assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.sampled_from(["Wang Lei", "Lei Wang", "Wang, L.", "Chen Yu", "Yu Chen", "王磊", "Zhao Min"]),
+                min_size=1, max_size=4),
+       st.lists(st.sampled_from(["L. Wang", "Wang Lei", "Y. Chen", "Min Zhao", "王磊", "Li Na"]), min_size=1, max_size=4))
+def test_name_matching_is_symmetric(spark, left, right):
+    from atheneum.operators import names as name_ops
+
+    a = spark.createDataFrame([(x, "org") for x in left], "n string, org string")
+    b = spark.createDataFrame([(x, "org") for x in right], "m string, org string")
+    ab = {(x, y) for x, y, _ in name_ops.name_match_join(a, b, "n", "m", "org").collect()}
+    ba = {(y, x) for x, y, _ in name_ops.name_match_join(b, a, "m", "n", "org").collect()}
+    assert ab == ba
