@@ -103,3 +103,20 @@ def test_name_matching_is_symmetric(spark, left, right):
     ab = {(x, y) for x, y, _ in name_ops.name_match_join(a, b, "n", "m", "org").collect()}
     ba = {(y, x) for x, y, _ in name_ops.name_match_join(b, a, "m", "n", "org").collect()}
     assert ab == ba
+
+
+@pytest.mark.parametrize("job", [bibliometrics.affiliation_ranking, bibliometrics.company_author_attribution,
+                                 scholars.scholars_by_ranking, changes.cdc_apply_scholars, cleaning.roster_merge],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_shuffle_partitions(spark, sf001, job):
+    from tests.oracle import spark_rows
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = spark_rows(job(spark, sf001))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = spark_rows(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert few == many
