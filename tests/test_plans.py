@@ -91,6 +91,7 @@ def test_split_list_matches_python(spark, values):
     assert got == want
 
 
+# The person names below are made up for the test.
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.sampled_from(["Wang Lei", "Lei Wang", "Wang, L.", "Chen Yu", "Yu Chen", "王磊", "Zhao Min"]),
                 min_size=1, max_size=4),
