@@ -256,3 +256,31 @@ def employment_history(c: Column | str) -> Column:
         F.when(F.instr(p, ",") > 0, utrim(F.regexp_extract(p, r"^(.*),[^,]*$", 1))).otherwise(p).alias("employer"),
         F.when(F.instr(p, ",") > 0, utrim(F.regexp_extract(p, r",([^,]*)$", 1))).alias("position"),
     ))
+
+
+def validate_records(df: DataFrame, required: Sequence[str], email_col: str | None = "email",
+                     key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """(valid rows, invalid rows with their ``failed_rules``); the two
+    partition the input."""
+    checked = df.withColumn("failed_rules", failed_rules(required, email_col, key))
+    return (checked.where(F.size("failed_rules") == 0).drop("failed_rules"),
+            checked.where(F.size("failed_rules") > 0))
+
+
+def reconcile_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """One row: distinct ``left`` keys, how many ``right`` has and how many it
+    lacks (total = found + missing), from one left join."""
+    ids = left.select(key).where(F.col(key).isNotNull()).distinct()
+    known = right.select(key).where(F.col(key).isNotNull()).distinct().withColumn("__found", F.lit(True))
+    flagged = ids.join(known, key, "left")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("total_ids"),
+        F.count_if(F.col("__found").isNotNull()).alias("found_ids"),
+        F.count_if(F.col("__found").isNull()).alias("missing_ids"),
+    )
+
+
+def missing_ids_by_file(files: DataFrame, known: DataFrame, key: str, file_col: str = "source_file") -> DataFrame:
+    """(file, key) for every distinct key of a file that ``known`` lacks."""
+    return files.select(file_col, key).where(F.col(key).isNotNull()).distinct() \
+        .join(known.select(key).distinct(), key, "left_anti").select(file_col, key)

@@ -220,7 +220,7 @@ def _export_and_known_ids(spark: SparkSession, tables_dir: str):
 def missing_profile_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file, the normalised profile ids the store lacks."""
     export, known = _export_and_known_ids(spark, tables_dir)
-    return export.distinct().join(known, "profile_id", "left_anti").select("source_file", "profile_id")
+    return cleaning.missing_ids_by_file(export, known, "profile_id")
 
 
 _EXPORT_IDS_SQL = f"""
@@ -239,13 +239,7 @@ SELECT source_file, profile_id FROM export WHERE profile_id NOT IN (SELECT profi
 def profile_id_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of distinct export ids found and missing in the profile store."""
     export, known = _export_and_known_ids(spark, tables_dir)
-    ids = export.select("profile_id").distinct()
-    flagged = ids.join(known.withColumn("found", F.lit(True)), "profile_id", "left")
-    return flagged.agg(
-        F.count(F.lit(1)).alias("total_ids"),
-        F.count_if(F.col("found").isNotNull()).alias("found_ids"),
-        F.count_if(F.col("found").isNull()).alias("missing_ids"),
-    )
+    return cleaning.reconcile_keys(export, known, "profile_id")
 
 
 PROFILE_ID_RECONCILIATION_SQL = f"""
@@ -262,11 +256,8 @@ FROM ids
 
 def _validated(spark: SparkSession, tables_dir: str, as_of: dt.datetime):
     s = cleaning.clean_records(read_table(spark, tables_dir, "scholars"))
-    checked = s.withColumn(
-        "failed_rules", cleaning.failed_rules(["id", "derived_teacher_name", "school_name"], "email")
-    )
-    valid = checked.where(F.size("failed_rules") == 0)
-    invalid = checked.where(F.size("failed_rules") > 0).select("id", "failed_rules")
+    valid, invalid = cleaning.validate_records(s, ["id", "derived_teacher_name", "school_name"], "email")
+    invalid = invalid.select("id", "failed_rules")
     out = cleaning.derive_record_fields(valid, "derived_teacher_name", F.lit(as_of).cast("timestamp"))
     out = out.select("id", "derived_teacher_name", "email", "name_length", "version", "processed_at", "is_valid")
     return out, invalid
