@@ -284,3 +284,17 @@ def missing_ids_by_file(files: DataFrame, known: DataFrame, key: str, file_col:
     """(file, key) for every distinct key of a file that ``known`` lacks."""
     return files.select(file_col, key).where(F.col(key).isNotNull()).distinct() \
         .join(known.select(key).distinct(), key, "left_anti").select(file_col, key)
+
+
+def merge_rosters(rows: DataFrame, include: Mapping[str, tuple[str, Sequence[str]]],
+                  exclude: Mapping[str, tuple[str, Sequence[str]]],
+                  name_col: str = "teacher_name", index_col: str = "index",
+                  arrival: Sequence[str] = ("source_file", "row_num")) -> DataFrame:
+    """Merged roster: first and last names added, include and exclude filters
+    applied before de-duplication, then the best row per name (smallest
+    numeric index, unparsable last, then arrival order)."""
+    first, last = split_person_names(name_col)
+    rows = rows.withColumns({"first_name": first, "last_name": last})
+    rows = exclude_by_keywords(include_by_keywords(rows, include), exclude)
+    idx = numeric_text(index_col)
+    return dedupe_keep_best(rows, [name_col], [idx.isNull(), idx, *[F.col(a) for a in arrival]])

@@ -33,14 +33,7 @@ def roster_merge(
     """
     include = include if include is not None else {"normalized_title": ("any", ["professor"])}
     exclude = exclude if exclude is not None else {"school_name": ("any", ["Hospital"])}
-    rows = read_table(spark, tables_dir, "roster_rows")
-    first, last = cleaning.split_person_names("teacher_name")
-    rows = rows.withColumns({"first_name": first, "last_name": last})
-    rows = cleaning.exclude_by_keywords(cleaning.include_by_keywords(rows, include), exclude)
-    idx = cleaning.numeric_text("index")
-    best = cleaning.dedupe_keep_best(
-        rows, ["teacher_name"], [idx.isNull(), idx, F.col("source_file"), F.col("row_num")]
-    )
+    best = cleaning.merge_rosters(read_table(spark, tables_dir, "roster_rows"), include, exclude)
     return best.select(
         "source_file", "row_num", "teacher_name", "first_name", "last_name",
         "school_name", "normalized_title", "index",
