@@ -178,10 +178,22 @@ def route(
     )
 
 
-def publish_json(actions: DataFrame, prefix: str = "plugin.") -> DataFrame:
-    """One UTF-8 JSON message per action row, keyed by 'plugin.<action>'."""
-    body = F.to_json(F.struct("seq", "row_pos", "target", "action", "priority", "record_key"))
-    return actions.select(F.concat(F.lit(prefix), F.col("action")).alias("routing_key"), body.alias("body"))
+def publish_json(
+    rows: DataFrame, routing_key: Column | str | None = None, prefix: str = "plugin.",
+    fields: Sequence[str] = ("seq", "row_pos", "target", "action", "priority", "record_key"),
+) -> DataFrame:
+    """One UTF-8 JSON message per row: (routing_key, body).
+
+    By default the rows are routed actions keyed by '<prefix><action>';
+    pass ``routing_key`` (a fixed text or a column) and ``fields`` to publish
+    any other rows.  Numbers stay JSON numbers.
+    """
+    body = F.to_json(F.struct(*fields))
+    if routing_key is None:
+        key = F.concat(F.lit(prefix), F.col("action"))
+    else:
+        key = F.lit(routing_key) if isinstance(routing_key, str) else routing_key
+    return rows.select(key.alias("routing_key"), body.alias("body"))
 
 
 # -- applying changes --------------------------------------------------------

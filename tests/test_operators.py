@@ -245,3 +245,13 @@ def test_keyword_filters_and_truthy_flags(spark):
     assert [r.title for r in exc.collect()] == ["Lecturer"]
     flags = df.select(cleaning.truthy(df, "n").alias("n"), cleaning.truthy(df, "s").alias("s")).collect()
     assert [(r.n, r.s) for r in flags] == [(True, True), (False, False), (False, False)]
+
+
+def test_publish_any_rows_under_a_routing_key(spark):
+    import json
+
+    from atheneum.streaming import cdc
+
+    df = spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, score double")
+    out = cdc.publish_json(df, "scores.updated", fields=("id", "name", "score")).collect()
+    assert out[0].routing_key == "scores.updated" and json.loads(out[0].body) == {"id": 1, "name": "a", "score": 2.5}
