@@ -50,3 +50,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
         assert_same(getattr(mod, name)(spark, sf001), sf001, getattr(mod, name.upper() + "_SQL"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_complete_journal_selection(spark, sf001):
+    df = bibliometrics.journal_paper_selection(spark, sf001, complete=True)
+    sql = bibliometrics.JOURNAL_PAPER_SELECTION_SQL + f"""
+      AND coalesce(regexp_replace(author_list, '{bibliometrics._T}', '', 'g'), '') <> ''
+      AND coalesce(regexp_replace(affiliations, '{bibliometrics._T}', '', 'g'), '') <> ''
+    """
+    assert_same(df, sf001, sql)
+    assert df.count() < bibliometrics.journal_paper_selection(spark, sf001).count()
