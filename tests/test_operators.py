@@ -255,3 +255,16 @@ def test_publish_any_rows_under_a_routing_key(spark):
     df = spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, score double")
     out = cdc.publish_json(df, "scores.updated", fields=("id", "name", "score")).collect()
     assert out[0].routing_key == "scores.updated" and json.loads(out[0].body) == {"id": 1, "name": "a", "score": 2.5}
+
+
+def test_broadcast_only_behind_the_size_check(spark):
+    from atheneum.operators.common import small_side
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(5000).withColumnRenamed("id", "k")
+    facts = spark.range(20000).select((F.col("id") % 5000).alias("k"))
+    hinted = facts.join(small_side(small, max_rows=100), "k")
+    plain = facts.join(small_side(big, max_rows=100), "k")
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+    assert hinted.count() == 40 and plain.count() == 20000
