@@ -62,8 +62,22 @@ class KeyedTable:
         return sorted(out, key=lambda v: v.number)
 
     def latest(self) -> Version | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        """The newest complete version: one listing of the root, then
+        ``_SUCCESS`` checks from the newest name down, stopping at the first
+        complete one (a long-running stream leaves many versions)."""
+        fs, hpath, _ = _fs(self.spark, self.root)
+        if not fs.exists(hpath):
+            return None
+        numbers = sorted(
+            (int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
+             if st.getPath().getName().startswith("v=") and st.getPath().getName()[2:].isdigit()),
+            reverse=True,
+        )
+        for n in numbers:
+            p = f"{self.root}/v={n:06d}"
+            if path_exists(self.spark, f"{p}/state/_SUCCESS"):
+                return Version(n, p)
+        return None
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         v = self.latest()
@@ -140,12 +154,12 @@ class SegmentedTable:
         fs, hpath, _ = _fs(self.spark, f"{self.root}/state")
         if not fs.exists(hpath):
             return 0, None, []
-        best = 0
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit() and \
-                    path_exists(self.spark, f"{self.root}/state/{name}/_SUCCESS"):
-                best = max(best, int(name[2:]))
+        numbers = sorted(
+            (int(st.getPath().getName()[2:]) for st in fs.listStatus(hpath)
+             if st.getPath().getName().startswith("v=") and st.getPath().getName()[2:].isdigit()),
+            reverse=True,
+        )
+        best = next((n for n in numbers if path_exists(self.spark, f"{self.root}/state/v={n:06d}/_SUCCESS")), 0)
         if not best:
             return 0, None, []
         row = self.spark.read.parquet(f"{self.root}/state/v={best:06d}").first()
