@@ -126,3 +126,24 @@ def test_profile_exports_consolidated_from_files(spark, scratch_dir):
            for r in consolidate_profile_exports(spark, os.path.join(d, "*.csv")).collect()}
     assert got == {"u1": ("Ann", None, "School: Wexmoor University\nYears: 2001 - to date"),
                    "u2": ("Bo", None, ""), "u3": ("Cy", None, "")}
+
+
+def test_embedded_ids_from_binary_files(spark, scratch_dir):
+    from atheneum.operators.extract import embedded_ids, read_binary_files
+
+    d = os.path.join(scratch_dir, "resumes")
+    os.makedirs(d)
+    # Made-up resume bytes: one file has two links (the first wins), one none, one an upper-case id.
+    files = {
+        "a.pdf": b"%PDF-1.4\n\xe2\xe3 Name\nhttps://p.example.org/u/0f8fad5b-d9cb-469f-a165-70867728950e x "
+                 b"https://p.example.org/u/7c9e6679-7425-40de-944b-e07fc1f90ae7\n%%EOF",
+        "b.pdf": b"%PDF-1.4\nno link here\n%%EOF",
+        "c.pdf": b"\x00\x01https://p.example.org/u/16FD2706-8BAF-433B-82EB-8C7FADA847DA\xff",
+    }
+    for name, data in files.items():
+        with open(os.path.join(d, name), "wb") as fh:
+            fh.write(data)
+    got = {os.path.basename(r.path): r.profile_id
+           for r in embedded_ids(read_binary_files(spark, os.path.join(d, "*.pdf")), "https://p.example.org/u/")
+           .collect()}
+    assert got == {"a.pdf": "0f8fad5b-d9cb-469f-a165-70867728950e", "c.pdf": "16fd2706-8baf-433b-82eb-8c7fada847da"}
