@@ -268,3 +268,20 @@ def test_broadcast_only_behind_the_size_check(spark):
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
     assert hinted.count() == 40 and plain.count() == 20000
+
+
+def test_reshape_and_union_sources(spark):
+    import pytest
+
+    from atheneum.operators import cleaning
+
+    df = spark.createDataFrame([(1, "a", "x")], "id int, name string, tmp string")
+    out = cleaning.reshape_columns(df, drop=["tmp", "absent"], rename={"name": "full_name", "nope": "z"})
+    assert out.columns == ["id", "full_name"]
+    with pytest.raises(ValueError):
+        cleaning.reshape_columns(df, rename={"name": "id"})
+    a = spark.createDataFrame([(1, "a")], "id int, name string")
+    b = spark.createDataFrame([("b", 2, "x")], "name string, id int, extra string")
+    u = cleaning.union_sources({"first": a, "second": b})
+    assert sorted((r.source, r.id, r.name, r.extra) for r in u.collect()) == [("first", 1, "a", None),
+                                                                             ("second", 2, "b", "x")]
