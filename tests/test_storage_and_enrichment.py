@@ -181,3 +181,32 @@ def test_paper_sync_from_a_database_by_key_ranges(spark, sf001, scratch_dir):
     want = {r.id: r.author_list for r in documents.paper_document_sync(spark, sf001).collect()}
     got = {r.id: r.author_list for r in docs.collect()}
     assert got == want
+
+
+def _flaky_model(prompts):
+    """A made-up model: fails on prompts mentioning 'fail', answers others."""
+    if any("fail" in p for p in prompts):
+        raise RuntimeError("model unavailable")
+    out = []
+    for p in prompts:
+        if "translate" in p:
+            out.append("<t>" + p.rsplit("Text: ", 1)[-1].upper() + "</t>")
+        elif "labels" in p:
+            out.append('{"relevant": true, "labels": ["Energy", "Unlisted"]}')
+        else:
+            out.append("yes")
+    return out
+
+
+def test_enrichment_failures_fall_back_per_row(spark):
+    df = spark.createDataFrame([(1, "hello", "x"), (2, "fail here", ""), (3, None, "y")], "id int, a string, b string")
+    tr = {r.id: (r.a_translated, r.b_translated) for r in enrich.translate_values(
+        df, ["a", "b"], _flaky_model, "Task: translate\nText: %s", retries=1, backoff=0.0).collect()}
+    assert tr == {1: ("HELLO", "X"), 2: ("fail here", ""), 3: (None, "Y")}
+    tags = {r.id: (r.relevant, r.labels) for r in enrich.tag_with_labels(
+        df, F.concat(F.lit("labels "), F.coalesce("a", F.lit(""))), ["Energy", "Medicine"], _flaky_model,
+        retries=1, backoff=0.0).collect()}
+    assert tags == {1: (True, ["Energy"]), 2: (False, []), 3: (True, ["Energy"])}
+    kept = {r.id for r in enrich.classify_filter(df, F.coalesce("a", F.lit("")), _flaky_model,
+                                                 retries=1, backoff=0.0).collect()}
+    assert kept == {1, 3}
