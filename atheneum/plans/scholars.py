@@ -208,16 +208,22 @@ LEFT JOIN cells c ON c.teacher_id = y.teacher_id AND c.keyword_pos = n.keyword_p
 """
 
 
+def scholar_dossier_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scholar rows that cannot form a dossier (no id), with the reason."""
+    return _scholars(spark, tables_dir).where(F.col("id").isNull()).select(
+        "teacher_id", "derived_teacher_name", F.lit("missing_id").alias("reason"))
+
+
 def scholar_dossiers(spark: SparkSession, tables_dir: str, paper_limit: int = 1000) -> DataFrame:
     """One nested record per scholar: papers, collaborators and keyword trends.
 
+    Rows without an id cannot form a dossier; they are left out here and
+    reported by ``scholar_dossier_failures``.
+
     Each child table is aggregated to one sorted array per key before the
     joins, so every join is one-to-one on its key.
     """
-    s = _scholars(spark, tables_dir)
-    missing = s.where(F.col("id").isNull()).limit(1).count()
-    if missing:
-        raise ValueError("scholar rows without id cannot form dossiers")
+    s = _scholars(spark, tables_dir).where(F.col("id").isNotNull())
     papers = reports.papers_by_scholar_name(
         s, read_table(spark, tables_dir, "papers"), "derived_teacher_name", paper_limit
     ).withColumnRenamed("author", "derived_teacher_name")

@@ -121,3 +121,8 @@ def test_all_company_reports_from_one_pass(spark, sf001, scratch_dir):
         "journals": bibliometrics.company_journal_counts(spark, sf001).count(),
         "frequent": bibliometrics.frequent_company_organisations(spark, sf001).count(),
     }
+
+
+def test_dossier_rows_without_id_are_reported(spark, sf001):
+    assert scholars.scholar_dossier_failures(spark, sf001).count() == \
+        spark.read.parquet(f"{sf001}/scholars.parquet").where("id IS NULL").count()
