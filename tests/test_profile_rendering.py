@@ -149,3 +149,55 @@ def test_all_sections_equal_plain_python(spark, data_root, folder):
             row.current_company, [("Company", "name"), ("Title", "title"), ("Location", "location")]), url
         for section, fn in SECTIONS.items():
             assert getattr(got[url], f"{section}_text") == render(row[section], fn), (url, section)
+
+
+def bar(parts) -> str:
+    out = []
+    for v, always in parts:
+        if always:
+            out.append(v if isinstance(v, str) else ("" if v is None else json.dumps(v)))
+        elif val(v) is not None:
+            out.append(v if isinstance(v, str) else json.dumps(v))
+    return " | ".join(out)
+
+
+def compact(section, line, is_object=False) -> str:
+    if section is None:
+        return ""
+    t = strip_ws(section)
+    try:
+        data = json.loads(t)
+    except ValueError:
+        return ""
+    if is_object:
+        return line(data) if t.startswith("{") and isinstance(data, dict) else ""
+    if not t.startswith("[") or not isinstance(data, list):
+        return ""
+    return "\n".join(line(e if isinstance(e, dict) else {}) for e in data)
+
+
+COMPACT = {
+    "current_company": (lambda e: bar([(e.get("name"), True), (e.get("title"), True), (e.get("location"), False)]), True),
+    "certifications": (lambda e: bar([(e.get("title"), True), (e.get("subtitle"), False), (e.get("meta"), False)]), False),
+    "publications": (lambda e: bar([(e.get("title"), True),
+                                    ((e.get("subtitle") or "").split(",")[0] if e.get("subtitle") is not None else None,
+                                     False), (e.get("date"), False)]), False),
+    "patents": (lambda e: bar([(e.get("title"), True), (e.get("patents_id"), False), (e.get("date_issued"), False),
+                               (e.get("description"), False)]), False),
+    "projects": (lambda e: bar([(e.get("title"), True),
+                                (e.get("description").replace(". ", " | ") if isinstance(e.get("description"), str)
+                                 else None, False)]), False),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compact_sections_equal_plain_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    p = pd.read_parquet(f"{path}/profiles.parquet")
+    got = sorted(tuple(r) for r in cleaning.profile_compact_sections(spark, path).select(
+        "profile_url", "source_file", *[f"{s}_lines" for s in COMPACT]).collect())
+    want = sorted((r.profile_url, r.source_file, *[compact(r[s], fn, obj) for s, (fn, obj) in COMPACT.items()])
+                  for _, r in p.iterrows())
+    assert got == want
