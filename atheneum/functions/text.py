@@ -42,11 +42,6 @@ def is_blank(c: Column | str) -> Column:
     return F.coalesce(utrim(c) == F.lit(""), F.lit(True))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    t = utrim(c)
-    return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
-
-
 def split_list(c: Column | str, sep_regex: str = ";") -> Column:
     """Split, trim each piece, drop blanks; keeps order and repeats.
 

@@ -126,3 +126,21 @@ def test_all_company_reports_from_one_pass(spark, sf001, scratch_dir):
 def test_dossier_rows_without_id_are_reported(spark, sf001):
     assert scholars.scholar_dossier_failures(spark, sf001).count() == \
         spark.read.parquet(f"{sf001}/scholars.parquet").where("id IS NULL").count()
+
+
+def test_side_outputs_of_patch_and_validation(spark, sf001):
+    import duckdb
+
+    unmatched = {r.teacher_id for r in documents.scholar_email_patch_unmatched(spark, sf001).collect()}
+    con = duckdb.connect()
+    want = {r[0] for r in con.execute(f"""
+        WITH last AS (SELECT teacher_id, arg_max_null(email, (source_file, row_num)) AS e
+                      FROM '{sf001}/roster_rows.parquet' WHERE teacher_id IS NOT NULL GROUP BY teacher_id)
+        SELECT teacher_id FROM last WHERE coalesce(trim(e), '') <> ''
+          AND teacher_id NOT IN (SELECT teacher_id FROM '{sf001}/scholars.parquet' WHERE teacher_id IS NOT NULL)
+    """).fetchall()}
+    assert unmatched == want
+    rejects = cleaning.record_cleaning_rejects(spark, sf001)
+    total = spark.read.parquet(f"{sf001}/scholars.parquet").count()
+    assert rejects.count() + cleaning.record_cleaning_run(spark, sf001).count() == total
+    assert rejects.where("size(failed_rules) = 0").count() == 0
