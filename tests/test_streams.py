@@ -98,3 +98,19 @@ def test_routing_stream_writes_by_priority(spark, sf001, scratch_dir):
     streamed = spark.read.parquet(sink)
     batch = changes.cdc_action_routing(spark, sf001)
     assert _flat(streamed.select(*batch.columns)) == _flat(batch)
+
+
+def test_routing_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch_dir):
+    entries = spark.read.parquet(f"{sf001}/binlog_entries.parquet")
+    src, staged = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "staged")
+    _split_into_files(spark, entries, staged, "seq", 2)
+    os.makedirs(src)
+    sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
+    for i in range(2):
+        _deliver(staged, f"part={i}", src)
+        runners.run_routing(spark, src, sink, ckpt, changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
+    runners.run_routing(spark, src, sink, ckpt, changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
+    streamed = spark.read.parquet(sink)
+    batch = changes.cdc_action_routing(spark, sf001)
+    assert streamed.count() == batch.count()
+    assert _flat(streamed.select(*batch.columns)) == _flat(batch)
