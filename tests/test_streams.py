@@ -114,3 +114,18 @@ def test_routing_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch_
     batch = changes.cdc_action_routing(spark, sf001)
     assert streamed.count() == batch.count()
     assert _flat(streamed.select(*batch.columns)) == _flat(batch)
+
+
+def test_dead_letter_stream_across_two_deliveries(spark, sf001, scratch_dir):
+    msgs = spark.read.parquet(f"{sf001}/queue_messages.parquet").withColumn("__n", F.monotonically_increasing_id())
+    src, staged = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "staged")
+    _split_into_files(spark, msgs, staged, "__n", 2)
+    os.makedirs(src)
+    sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
+    schema = msgs.drop("__n").schema
+    for i in range(2):
+        _deliver(staged, f"part={i}", src)
+        runners.run_dead_letter(spark, src, sink, ckpt, schema)
+    out = spark.read.parquet(os.path.join(sink, "processed")).drop("batch").unionByName(
+        spark.read.parquet(os.path.join(sink, "dead_letter")).drop("batch"))
+    assert _flat(out) == _flat(messages.message_outcomes(msgs.drop("__n")))
