@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from atheneum.functions.markup import strip_markup
-from atheneum.llm import language, mixing, neardup, packing, quality, tokens, words
+from atheneum.llm import (
+    language,
+    licences,
+    matrices,
+    mixing,
+    neardup,
+    neighbours,
+    packing,
+    quality,
+    quotes,
+    suffix_tree,
+    tokens,
+    words,
+)
 from atheneum.llm.graph import saved
 from atheneum.sources.tables import read_table
 
@@ -67,3 +80,36 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     found = language.identify_languages(pages, model, "text", "declared", "suffix", "host", "domain", keep_text=False)
     return found.withColumnRenamed("language_kept", "kept")
+
+
+def suffix_tree_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a suffix tree that a seventh of them did not train."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    tree = suffix_tree.fit(docs.where("not held_out").select("text"))
+    scored = suffix_tree.score(docs, tree).withColumn("train_tokens", F.lit(tree.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, by phrase and by notice."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licences.scan_licences(docs, keep_text=False)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def reply_ordered_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All conversations without quoted passages, each message after the one it answers."""
+    return quotes.reply_threads(read_table(spark, tables_dir, "conversations"))
+
+
+def packed_token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents as binary matrix rows of 2048 ids, with segment ends and positions."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // matrices.BLOCK_BYTES))
+    return matrices.token_matrix(tokens.token_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS, blocks)

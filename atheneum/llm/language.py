@@ -92,7 +92,7 @@ def text_evidence(docs: DataFrame, model: TextModel, text: str = "text", keep_te
         n = np.bincount(row, minlength=block.rows)
         score = np.stack(
             [np.bincount(row, shared.value[bucket, k], block.rows) for k in range(n_languages)] or [np.zeros(block.rows)], axis=1
-        )
+        ).astype(float)
         score *= np.minimum(1.0, TEXT_WEIGHT / np.maximum(n, 1))[:, None]
         score = np.exp(score - score.max(axis=1, keepdims=True))
         score /= score.sum(axis=1, keepdims=True)

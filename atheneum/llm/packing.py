@@ -18,7 +18,7 @@ class _Shelf:
     def __init__(self, lengths: np.ndarray) -> None:
         order = np.argsort(lengths, kind="stable")
         values, heads = np.unique(lengths[order], return_index=True)
-        parts = np.split(order, heads[1:])
+        parts = np.split(order, heads[1:]) if len(order) else []
         self.of = {int(v): part.tolist()[::-1] for v, part in zip(values, parts, strict=True)}
         self.mask = sum(1 << v for v in self.of)
 
