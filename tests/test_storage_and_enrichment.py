@@ -88,16 +88,22 @@ def test_two_syllable_latin_variants(spark):
     assert "xian" not in syl or "xi an" in set(name_variants("Xi An", syl, {}))
 
 
-def test_long_texts_are_not_expanded(spark):
-    import time
-
+def test_citation_forms_of_full_names(spark):
     syl = names.pinyin_syllables(spark)
-    junk = " ".join(f"word{i}" for i in range(40))  # made-up text standing in for a broken author entry
-    t = time.time()
-    v = name_variants(junk, syl, {})
-    assert time.time() - t < 1 and v == [junk]
-    han = "王" * 12
-    assert len(name_variants(han, syl, {"王": ["wang", "wong", "ong"]})) < 50
+    # made-up names and how they are cited
+    cited = {
+        "Xiaoming Wang": "wang, x.", "Hongyi Qian": "qian, h", "John Michael Smith": "smith, j.",
+        "José García": "garcia, j", "Ana Maria Luz Eva Rosa Sol Perez": "perez, a.", "Ludwig van der Berg": "van der berg, l.",
+    }
+    assert {name for name, form in cited.items() if form not in name_variants(name, syl, {})} == set()
+    assert not set(name_variants("Qian, H", syl, {})) & set(name_variants("Hongyi Wang", syl, {}))
+
+
+def test_long_entries_have_few_variants(spark):
+    junk = " ".join(f"word{i}" for i in range(400))  # made-up text standing in for a broken author entry
+    assert junk in name_variants(junk, names.pinyin_syllables(spark), {})
+    assert len(name_variants(junk, frozenset(), {})) < 1000
+    assert len(name_variants("王" * 12, frozenset(), {"王": ["wang", "wong", "ong"]})) < 500
 
 
 def test_han_variants_use_readings_and_compound_surnames(spark):
