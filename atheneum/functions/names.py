@@ -11,16 +11,21 @@ from atheneum.functions.text import WS_CLASS, col_of, utrim
 
 
 def _accent_table() -> tuple[str, str]:
-    """Characters whose canonical decomposition is one base letter plus
-    combining marks, mapped to that base letter (derived from Unicode NFD)."""
-    src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
+    """Characters of all scripts whose canonical decomposition is one base letter
+    plus accents, mapped to that letter (derived from Unicode NFD).  The accents
+    themselves come last, with no partner, so a translation drops them; marks
+    that aren't accents, such as vowel signs, stay."""
+    src, dst, accents = [], [], []
+    for cp in range(0x00C0, 0x20000):
         ch = chr(cp)
+        if unicodedata.combining(ch):
+            accents.append(ch)
+            continue
         base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
         if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src + accents), "".join(dst)
 
 
 ACCENTED, UNACCENTED = _accent_table()
@@ -52,8 +57,7 @@ def remove_brackets(c: Column | str) -> Column:
 
 def fold_accents(c: Column | str) -> Column:
     """Remove combining accents after canonical decomposition."""
-    t = F.translate(col_of(c), ACCENTED, UNACCENTED)
-    return F.regexp_replace(t, r"\p{M}", "")
+    return F.translate(col_of(c), ACCENTED, UNACCENTED)
 
 
 def normalise_name(c: Column | str) -> Column:

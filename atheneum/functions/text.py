@@ -62,6 +62,18 @@ def contains_element_ci(c: Column | str, value: Column | str, sep_regex: str = "
     return F.exists(split_list(c, sep_regex), lambda x: F.lower(x) == v)
 
 
+def is_json(c: Column | str) -> Column:
+    """True for exactly one complete JSON value; never NULL.
+
+    Spark's parsers stop after the first value, so the text is also read as the only
+    element of an array and as the only member of an object: nothing can follow it.
+    """
+    src = col_of(c)
+    one = F.json_array_length(F.concat(F.lit("["), src, F.lit("]"))) == 1
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), src, F.lit("}")))
+    return F.coalesce(one & (keys == F.array(F.lit("v"))), F.lit(False))
+
+
 def json_string_array(c: Column | str) -> Column:
     """Strict JSON array of strings: double quotes only; else an empty array.
 
@@ -72,7 +84,7 @@ def json_string_array(c: Column | str) -> Column:
     parsed = F.from_json(
         src, "array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
     )
-    valid = F.try_parse_json(src).isNotNull() & F.startswith(utrim(src), F.lit("["))
+    valid = is_json(src) & F.startswith(utrim(src), F.lit("["))
     return F.when(valid & parsed.isNotNull(), parsed).otherwise(F.array().cast("array<string>"))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atheneum.functions.text import contains_element_ci, lower_keys, split_list, utrim
+from atheneum.functions.text import contains_element_ci, is_json, lower_keys, split_list, utrim
 from atheneum.operators.common import contains_any, small_side
 from atheneum.operators.ranking import number_rows, top_rows
 
@@ -168,9 +168,8 @@ def address_blocks(papers: DataFrame) -> DataFrame:
 
 def address_map(c: str = "addr_affi_mapping") -> Column:
     """A paper's address-to-organisation JSON object as a map; bad or NULL
-    JSON gives NULL (``from_json`` into a map already does, so the text is
-    parsed once)."""
-    return F.from_json(F.col(c), "map<string,string>")
+    JSON gives NULL."""
+    return F.when(is_json(c), F.from_json(F.col(c), "map<string,string>"))
 
 
 def default_company_keys(suffixes: Sequence[str] = COMPANY_SUFFIXES) -> Column:

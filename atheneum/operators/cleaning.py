@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atheneum.functions.text import WS_CLASS, col_of, is_blank, split_list, utrim
+from atheneum.functions.text import WS_CLASS, col_of, is_blank, is_json, split_list, utrim
 from atheneum.operators.common import all_of, any_of
 
 
@@ -100,7 +100,8 @@ def numeric_text(c: Column | str) -> Column:
 
 # -- list literals and flags -------------------------------------------------
 
-_QUOTED_LIST = r"""^\[\s*(?:"[^"]*"|'[^']*')(?:\s*,\s*(?:"[^"]*"|'[^']*'))*\s*\]$"""
+# Possessive repeats, for the regex engine would recurse once for each item of a long list.
+_QUOTED_LIST = r"""^\[\s*(?:"[^"]*+"|'[^']*+')(?:\s*+,\s*+(?:"[^"]*+"|'[^']*+'))*+\s*\]$"""
 
 
 def flatten_list_literals(c: Column | str) -> Column:
@@ -127,9 +128,9 @@ def parse_mixed_lists(c: Column | str) -> Column:
     src = col_of(c)
     t = utrim(src)
     arr = F.from_json(t, "array<string>", {"allowSingleQuotes": "false"})
-    is_json = t.startswith("[") & F.try_parse_json(t).isNotNull() & arr.isNotNull()
+    listed = t.startswith("[") & is_json(t) & arr.isNotNull()
     return F.when(src.isNull(), F.array().cast("array<string>")) \
-        .when(is_json, arr).otherwise(split_list(src, "[,;]"))
+        .when(listed, arr).otherwise(split_list(src, "[,;]"))
 
 
 def enrich_first_match(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -191,13 +192,25 @@ def derive_record_fields(df: DataFrame, name_col: str, as_of: Column, flags: Seq
 
 # -- ids ---------------------------------------------------------------------
 
+# Sign, digits before and after the point, exponent (of up to four digits).
+_NUMBER = r"^([+-]?)(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]{1,4}))?$"
+
+
 def normalise_id_text(c: Column | str) -> Column:
     """Numeric id text as its exact integer text ('12.0', '0012', '1.2e1' give
-    '12'); fractional, non-numeric, blank or NULL give NULL.  Goes through
-    decimal, never through floating point."""
-    d = utrim(c).try_cast("decimal(38,8)")
-    integral = d == F.floor(d)
-    return F.when(integral, F.regexp_replace(d.cast("decimal(38,0)").cast("string"), r"^\+", ""))
+    '12', '-7' stays); fractional, non-numeric, blank or NULL give NULL.
+
+    The decimal point is moved within the text, so no digit of an id of any
+    length is rounded."""
+    t = utrim(c)
+    part = lambda k: F.regexp_extract(t, _NUMBER, k)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    size = F.greatest(point, F.lit(0))
+    whole = F.ltrim(F.rpad(F.substr(digits, F.lit(1), size), size, F.lit("0")), F.lit("0"))
+    rest = F.when(point > 0, F.substr(digits, point + 1)).otherwise(digits)
+    text = F.when(whole == "", F.lit("0")).otherwise(F.concat(F.when(part(1) == "-", F.lit("-")).otherwise(F.lit("")), whole))
+    return F.when(t.rlike(_NUMBER) & ~rest.rlike("[1-9]"), text)
 
 
 # -- small reusable steps -----------------------------------------------------
@@ -241,7 +254,7 @@ def parse_json_columns(df: DataFrame, schemas: Mapping[str, str], camel: bool =
     for col, schema in schemas.items():
         dtype = _parse_datatype_string(schema)
         t = utrim(col)
-        parsed = F.when(F.try_parse_json(t).isNotNull(),
+        parsed = F.when(is_json(t),
                         F.from_json(t, dtype, {"allowSingleQuotes": "false"}))
         out[col] = parsed.cast(_camel_type(dtype)) if camel else parsed
     return df.withColumns(out)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atheneum.functions.markup import strip_markup
-from atheneum.functions.text import utrim
+from atheneum.functions.text import is_json, utrim
 
 Model = Callable[[list[str]], list[str]]
 
@@ -54,7 +54,7 @@ def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_tas
                         pending = []
                     except Exception as exc:  # the row keeps its error; others go on
                         for i in pending:
-                            errors[i] = f"{type(exc).__name__}: {exc}"[:500]
+                            errors[i] = f"{type(exc).__name__}: {exc}"
                             attempts[i] = attempt + 1
                         if len(pending) > 1:
                             # Retry one by one so a single bad prompt cannot sink the batch.
@@ -65,7 +65,7 @@ def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_tas
                                     errors[i] = None
                                     single_ok.append(i)
                                 except Exception as one:
-                                    errors[i] = f"{type(one).__name__}: {one}"[:500]
+                                    errors[i] = f"{type(one).__name__}: {one}"
                             pending = [i for i in pending if i not in single_ok]
                         if pending and attempt < retries:
                             time.sleep(backoff * (2 ** attempt))
@@ -148,7 +148,7 @@ def first_json_object(c: Column | str) -> Column:
     col = c if isinstance(c, Column) else F.col(c)
     short = F.regexp_extract(col, r"(?s)(\{.*?\})", 1)
     long = F.regexp_extract(col, r"(?s)(\{.*\})", 1)
-    return F.when(F.try_parse_json(short).isNotNull(), short).otherwise(long)
+    return F.when(is_json(short), short).otherwise(long)
 
 
 def tagged(c: Column | str, tag: str = "t") -> Column:

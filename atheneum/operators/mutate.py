@@ -54,9 +54,7 @@ def patch_from_table(
     last = (
         patches.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.max_by(F.col(col), F.struct(*order)).alias("__new"))
-        .where(F.coalesce(utrim("__new"), F.lit("")) != "")
-        .select(key, utrim("__new").alias("__new"))
+        .agg(F.nullif(utrim(F.max_by(F.col(col), F.struct(*order))), F.lit("")).alias("__new"))
     )
     joined = target.join(last, key, "left")
     new_val = F.coalesce(F.col("__new"), F.col(col))

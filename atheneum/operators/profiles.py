@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atheneum.functions.markup import strip_markup
-from atheneum.functions.text import col_of, utrim
+from atheneum.functions.text import col_of, is_json, utrim
 
 POSITION = "struct<title:string,subtitle:string,location:string,start_date:string,end_date:string,description_html:string>"
 EXPERIENCE = (
@@ -23,7 +23,7 @@ def _shape(c: Column | str) -> tuple[Column, Column, Column]:
     """(is_array_json, is_empty, is_malformed) for a JSON section."""
     src = col_of(c)
     t = utrim(src)
-    valid = F.try_parse_json(t).isNotNull()
+    valid = is_json(t)
     empty = src.isNull() | t.isin("[]", "{}", "") | (valid & t.isin("null"))
     is_array = valid & t.startswith("[")
     return is_array, empty, ~valid & ~empty
@@ -218,7 +218,7 @@ def render_section(c: Column | str, section: str) -> Column:
         return _render(c, f"array<{struct}>", entry)
     src = col_of(c)
     t = utrim(src)
-    valid = F.try_parse_json(t).isNotNull()
+    valid = is_json(t)
     empty = src.isNull() | t.isin("[]", "{}", "", "null")
     parsed = F.from_json(t, struct)
     return F.when(empty, F.lit("")).when(~valid, F.lit("[invalid]")) \
@@ -250,7 +250,7 @@ def compact_section(c: Column | str, section: str) -> Column:
 
     src = col_of(c)
     t = utrim(src)
-    valid = F.try_parse_json(t).isNotNull()
+    valid = is_json(t)
     if section == "current_company":
         return F.when(valid & t.startswith("{"), line(F.from_json(t, struct))).otherwise(F.lit(""))
     rows = parse_section(c, f"array<{struct}>")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from atheneum.functions.text import split_list
 from atheneum.operators.cleaning import filter_category_or_blank
+from atheneum.session import checkpoint_dir
 
 
 def top_collaborators(edges: DataFrame, k: int = 20) -> DataFrame:
@@ -121,39 +122,30 @@ def label_coverage(df: DataFrame, col: str, key: str, labels: Sequence[str]) ->
     )
 
 
-TAXONOMY_SQL_TEMPLATE = """
-WITH RECURSIVE ordered AS (
-  SELECT id, name, parent,
-         row_number() OVER (PARTITION BY parent ORDER BY sort ASC NULLS LAST, name, id) AS ord
-  FROM {nodes}
-),
-walk (id, name, depth, path, order_path) AS (
-  SELECT id, name, 0, id, CAST(ord AS STRING) FROM ordered WHERE parent IS NULL
-  UNION ALL
-  SELECT o.id, o.name, w.depth + 1, concat(w.path, '/', o.id), concat(w.order_path, '.', CAST(o.ord AS STRING))
-  FROM ordered o JOIN walk w ON o.parent = w.id
-  WHERE w.depth < {max_depth}
-)
-SELECT w.id, w.name, CAST(w.depth AS INT) AS depth, w.path, w.order_path,
-       NOT EXISTS (SELECT 1 FROM {nodes} c WHERE c.parent = w.id) AS is_leaf
-FROM walk w
-"""
-
-
-def taxonomy_walk(domains: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Walk the taxonomy from its roots with a recursive CTE.
-
-    Roots have a NULL parent; nodes unreachable from a root (orphans,
-    cycles, a blank parent) never enter the walk.  Sibling order is
-    ``sort`` ascending with NULL last, then name.
-    """
-    spark = domains.sparkSession
-    view = f"taxonomy_nodes_{abs(hash(domains.semanticHash()))}"
-    domains.select("id", "name", "parent", "sort").createOrReplaceTempView(view)
-    return spark.sql(TAXONOMY_SQL_TEMPLATE.format(nodes=view, max_depth=max_depth))
-
+def taxonomy_walk(domains: DataFrame) -> DataFrame:
+    """Walk the taxonomy from its roots, level by level until no child is left.
 
-def taxonomy_json(walk: DataFrame, max_depth: int = 64) -> DataFrame:
+    Roots have a NULL parent; nodes unreachable from a root (orphans, cycles, a
+    blank parent) never enter the walk, and a node never follows itself on a
+    path.  Sibling order is ``sort`` ascending with NULL last, then name.
+    """
+    checkpoint_dir(domains.sparkSession)
+    siblings = Window.partitionBy("parent").orderBy(F.col("sort").asc_nulls_last(), "name", "id")
+    nodes = domains.select("id", "name", "parent", F.row_number().over(siblings).cast("string").alias("ord")).checkpoint()
+    level = nodes.where("parent IS NULL").select("id", "name", F.lit(0).alias("depth"), F.col("id").alias("path"), F.col("ord").alias("order_path"))
+    walk = level
+    while not level.isEmpty():
+        above = level.select(F.col("id").alias("parent"), "depth", "path", "order_path")
+        level = nodes.join(above, "parent").where(~F.array_contains(F.split("path", "/"), F.col("id"))).select(
+            "id", "name", (F.col("depth") + 1).alias("depth"),
+            F.concat_ws("/", "path", "id").alias("path"), F.concat_ws(".", "order_path", "ord").alias("order_path"),
+        ).checkpoint()
+        walk = walk.union(level)
+    parents = nodes.select(F.col("parent").alias("id")).where("id IS NOT NULL").distinct().withColumn("__parent", F.lit(True))
+    return walk.join(parents, "id", "left").withColumn("is_leaf", F.col("__parent").isNull()).drop("__parent")
+
+
+def taxonomy_json(walk: DataFrame) -> DataFrame:
     """Nested JSON per root, built bottom-up one depth level at a time.
 
     Leaves carry no ``children`` key.  Each level is one aggregation over
@@ -168,7 +160,7 @@ def taxonomy_json(walk: DataFrame, max_depth: int = 64) -> DataFrame:
         F.regexp_extract("path", r"^(?:.*/)?([^/]+)/[^/]+$", 1).alias("parent_id"),
     )
     below = None
-    for d in range(min(depth_max, max_depth), -1, -1):
+    for d in range(depth_max, -1, -1):
         level = parent_of.where(F.col("depth") == d)
         if below is not None:
             level = level.join(below, level["id"] == below["pid"], "left").drop("pid")

@@ -13,7 +13,7 @@ from atheneum.operators.common import all_of, small_side
 from atheneum.operators.ranking import top_rows
 
 # A token is one Han character or a maximal run of other letters and digits.
-TOKEN_PATTERN = r"\p{IsHan}|(?:[^\p{IsHan}\P{L}]|\p{N})+"
+TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
 
 def lookup_by_ids(df: DataFrame, key: str, ids: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:

@@ -272,7 +272,7 @@ walk (id, name, depth, path, order_path) AS (
   SELECT id, name, 0, id, CAST(ord AS VARCHAR) FROM ordered WHERE parent IS NULL
   UNION ALL
   SELECT o.id, o.name, w.depth + 1, w.path || '/' || o.id, w.order_path || '.' || CAST(o.ord AS VARCHAR)
-  FROM ordered o JOIN walk w ON o.parent = w.id WHERE w.depth < 64
+  FROM ordered o JOIN walk w ON o.parent = w.id WHERE NOT list_contains(string_split(w.path, '/'), o.id)
 )
 SELECT id, name, CAST(depth AS INTEGER) AS depth, path, order_path,
        NOT EXISTS (SELECT 1 FROM domains c WHERE c.parent = walk.id) AS is_leaf

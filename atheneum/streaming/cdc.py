@@ -43,27 +43,18 @@ def image_map(image: Column) -> Column:
     return F.map_from_entries(F.reverse(last))
 
 
-def normalise(entries: DataFrame, replay_window: int = 10_000_000, dedupe: bool = True) -> DataFrame:
+def normalise(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """One event per changed row: (seq, row_pos, db_name, table_name,
     event_type, before, after, executed_at).
 
     Transaction markers and unknown event types are dropped and a replayed
-    entry (same ``seq``) counts once.  On a stream the log position is the
-    clock for de-duplication: a replay is recognised while it is within
-    ``replay_window`` positions of the newest entry seen, which bounds the
-    state kept.  ``executed_at`` is never used for ordering, so late
-    timestamps lose nothing.  With ``dedupe=False`` replays pass through
-    (for idempotent consumers such as ``apply_batch``).
+    entry (same ``seq``) counts once, also on a stream, whose state keeps every
+    log position seen: segments may arrive in any order and however late, and
+    none is dropped.  With ``dedupe=False`` replays pass through and no state is
+    kept (for idempotent consumers such as ``apply_batch``).
     """
     rows = entries.where((F.col("entry_type") == "ROWDATA") & F.col("event_type").isin(*ROW_TYPES))
-    if dedupe and entries.isStreaming:
-        rows = (
-            rows.withColumn("__log_clock", F.timestamp_micros("seq"))
-            .withWatermark("__log_clock", f"{int(replay_window)} microseconds")
-            .dropDuplicatesWithinWatermark(["seq"])
-            .drop("__log_clock")
-        )
-    elif dedupe:
+    if dedupe:
         rows = rows.dropDuplicates(["seq"])
     exploded = rows.select(
         "seq", "db_name", "table_name", "event_type", "executed_at",

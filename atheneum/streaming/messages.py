@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atheneum.functions.text import utrim
+from atheneum.functions.text import is_json, utrim
 from atheneum.operators.reports import run_metrics
 
 PROCESSED = "processed"
@@ -22,7 +22,7 @@ def message_outcomes(messages: DataFrame, ttl_minutes: int = 30, reject_divisor:
     fractions and overflowing numbers count as malformed.
     """
     body = F.col("body")
-    is_object = F.try_parse_json(body).isNotNull() & utrim(body).startswith("{")
+    is_object = is_json(body) & utrim(body).startswith("{")
     mid = F.when(is_object, F.from_json(body, "message_id bigint")["message_id"])
     outcome = (
         F.when(wait_seconds() > ttl_minutes * 60, F.lit("expired"))

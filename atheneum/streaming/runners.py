@@ -40,10 +40,10 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def run_normalise(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-    available_now: bool = True, interval: str = "10 seconds", replay_window: int = 10_000_000,
+    available_now: bool = True, interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Binlog entries to normalised events, appended to ``sink_dir``."""
-    events = cdc.normalise(read_entries(spark, source_dir), replay_window)
+    events = cdc.normalise(read_entries(spark, source_dir))
     writer = events.writeStream.format("parquet").option("path", sink_dir) \
         .option("checkpointLocation", checkpoint).outputMode("append")
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
