@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes that one task packs together; each such block wastes at most one row more than a whole.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 PAD = 0
 ROW_SCHEMA = (
     "row_id long, n_tokens int, ids binary, segment_ends array<int>, positions binary, "
