@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How the byte-level vocabulary splits text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# Runs of white space beyond what that pattern can look ahead over; they are encoded apart.
+LONG_BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 END_OF_TEXT = "<|endoftext|>"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 DOCUMENT_END = 0
@@ -30,10 +33,22 @@ def encoder(folder: str) -> tiktoken.Encoding:
     )
 
 
+def _parts(text: str) -> Iterator[str]:
+    """The text, cut where long runs of white space begin and end as tokens."""
+    done = 0
+    for run in LONG_BLANKS.finditer(text):
+        # the last blank belongs to the word after it
+        last = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        yield text[done : run.start()]
+        yield text[run.start() : last]
+        done = last
+    yield text[done:]
+
+
 def token_ids(text: str | None, folder: str) -> np.ndarray:
     """Ids of a whole text, then one end id; NULL is empty.  The marker for the end of a text is one id."""
-    found = encoder(folder).encode_to_numpy(text or "", allowed_special="all")
-    return np.append(found, DOCUMENT_END).astype("<u4")
+    found = [encoder(folder).encode_to_numpy(part, allowed_special="all") for part in _parts(text or "")]
+    return np.concatenate([*found, [DOCUMENT_END]]).astype("<u4")
 
 
 def cuts(length: int, limit: int) -> list[int]:
