@@ -40,21 +40,23 @@ def _top(pairs: DataFrame, owner: str, n: int) -> DataFrame:
     return pairs.withColumn("__place", F.row_number().over(order)).where(F.col("__place") <= n).drop("__place")
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Rows of half floats, as stored for comparing, in single precision."""
-    data = np.frombuffer(b"".join(column.to_pylist()), np.float16)
-    return data.reshape(len(column), -1).astype(np.float32)
+def _decoded(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Stored vectors, each divided by its largest component, and that component."""
+    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return data[:, 4:].copy().view(np.float16).astype(np.float32), data[:, :4].copy().view(np.float32)[:, 0]
 
 
 def _coded(nodes: DataFrame) -> DataFrame:
-    """(node, code): vectors as half floats, precise enough to find neighbours, which are ranked exactly later."""
+    """(node, code): vectors as a scale and half floats, precise enough to find neighbours, which are ranked exactly later."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 vector = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-                # a common scale per vector length keeps large components finite
-                code = [x.tobytes() for x in vector.astype(np.float16)]
+                largest = np.abs(vector).max(axis=1)
+                scale = np.clip(largest, 1e-30, 1e30).astype(np.float32)
+                unit = (vector / largest[:, None]).astype(np.float16)
+                code = [a.tobytes() + b.tobytes() for a, b in zip(scale, unit, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(code, pa.binary())], ["node", "code"])
 
     return nodes.select("node", "vector").mapInArrow(run, "node long, code binary")
@@ -63,6 +65,8 @@ def _coded(nodes: DataFrame) -> DataFrame:
 def _compare_lists(lists: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
     """Nearness of nodes that share a list: for each node the best ``keep`` of each list above its floor.
 
+    Nearness is the inner product over the owner's own scale, which leaves its order as it is.
+
     ``lists`` has (list, node); every list is short.  ``nodes`` has ``code`` and
     ``floor``, the nearness that a new neighbour must exceed.  Returns (owner, node, near).
     """
@@ -72,7 +76,7 @@ def _compare_lists(lists: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("list").combine_chunks()
         group, node, floor = (table[c].to_numpy() for c in ("list", "node", "floor"))
-        vector = _matrix(table["code"])
+        unit, scale = _decoded(table["code"])
         cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(group)]
         owners, others, nears = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
@@ -81,7 +85,7 @@ def _compare_lists(lists: DataFrame, nodes: DataFrame, keep: int) -> DataFrame:
                 continue
             for at in range(low, high, 1024):
                 rows_here = np.arange(at, min(at + 1024, high))
-                near = vector[rows_here] @ vector[low:high].T
+                near = unit[rows_here] @ unit[low:high].T * scale[low:high]
                 near[np.arange(len(rows_here)), rows_here - low] = -np.inf
                 best = np.argpartition(-near, n - 1, axis=1)[:, :n]
                 value = np.take_along_axis(near, best, 1)
@@ -107,12 +111,13 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS
     """
     n_nodes = nodes.count()
     n_pivots = min(MOST_PIVOTS, max(2 * HOMES, n_nodes // PIVOT_NODES))
-    pivots = _matrix(nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("code").toArrow()["code"])
+    chosen = nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("code").toArrow()["code"]
+    pivots = np.multiply(*(x.T for x in _decoded(chosen))) if len(chosen) else np.zeros((0, 0), np.float32)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                best = np.argsort(-(_matrix(batch.column(1)) @ pivots.T), axis=1)[:, :HOMES]
+                best = np.argsort(-(_decoded(batch.column(1))[0] @ pivots), axis=1)[:, :HOMES]
                 for k in range(best.shape[1]):
                     yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best[:, k].copy())], ["node", "pivot"])
 
@@ -176,7 +181,8 @@ def nearest(
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3))).astype(np.float64)
+                (unit, scale), (asking, _) = _decoded(batch.column(2)), _decoded(batch.column(3))
+                near = (np.einsum("ij,ij->i", unit, asking) * scale).astype(np.float64)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(near)], ["query", "node", "near"])
 
     def measured(pairs: DataFrame) -> DataFrame:

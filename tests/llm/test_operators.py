@@ -126,11 +126,18 @@ def test_token_ids_equal_the_reference_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    for text in [*made_up_texts(), "It's  <|endoftext|> 12\n\n é漢"]:
+    blanks = " " * 11_000
+    long_runs = [f"a{blanks}b", f"{blanks}<|endoftext|>{blanks}", f"a{blanks}\n1\n{blanks}", "\u3000" * 11_000 + "?!"]
+    for text in [*made_up_texts(), "It's  <|endoftext|> 12\n\n é漢", *long_runs]:
         expected = plain.encode(text or "", add_special_tokens=False).ids
         assert tokens.token_ids(text, folder).tolist() == [*expected, 0]
 
 
+@needs_vocabulary
+def test_blanks_without_end_are_tokens():
+    assert len(tokens.token_ids("\n" * 2_000_000 + "a", os.environ["TOKENIZER_DIR"])) > 2
+
+
 @needs_vocabulary
 def test_matrix_rows_give_back_all_tokens(docs):
     folder, found = os.environ["TOKENIZER_DIR"], {}
@@ -210,6 +217,31 @@ def test_neighbours_equal_brute_force(spark):
     assert hits >= 0.9 * 15 * 5
 
 
+def test_neighbours_of_vectors_of_all_sizes(spark):
+    # the longest vector is nearest to every other, whatever the unit
+    for unit in (1e-9, 1.0, 1e9):
+        rows = [(k, [unit * (k + 1), unit]) for k in range(50)]
+        found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 3, 2)
+        assert [r.vec_id for r in found.orderBy("rank").collect()] == [49, 48]
+
+
+def test_operators_take_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, source string, lang string, text string")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    turns = spark.createDataFrame([], "conv_id long, turn int, text string")
+    results = [
+        quotes.reply_threads(turns),
+        suffix_tree.score(docs, suffix_tree.fit(docs.select("text"))),
+        language.identify_languages(docs, language.fit_text_model(docs), declared="lang", host="source"),
+        neighbours.nearest(vectors, F.col("vec_id") % 20 == 0),
+        licences.scan_licences(docs),
+        quality.quality_flags(docs),
+        mixing.balanced_copies(words.word_counts(docs, column="size")),
+        packing.pack_sequences(docs.selectExpr("doc_id", "0 as piece", "1L as length"), 64),
+    ]
+    assert [found.collect() for found in results] == [[]] * len(results)
+
+
 def test_quotes_link_to_first_speakers(spark):
     # a made-up mail thread
     rows = [
