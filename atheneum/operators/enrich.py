@@ -10,6 +10,7 @@ a retried stage would otherwise repeat.  A failure affects only its row.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -19,19 +20,34 @@ from pyspark.sql import functions as F
 
 from atheneum.functions.markup import strip_markup
 from atheneum.functions.text import is_json, utrim
+from atheneum.sources.keyed_store import path_exists
 
 Model = Callable[[list[str]], list[str]]
 
-RESPONSE_SCHEMA = "prompt string, response string, error string, attempts int"
+RESPONSE_SCHEMA = "key string, response string, error string, attempts int"
 
 
-def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_task_rate: float | None):
+def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_task_rate: float | None,
+            preamble: str = ""):
     def call(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
+
+        def ask(prompts: list[str]) -> list[str]:
+            nonlocal last
+            if per_task_rate:
+                wait = len(prompts) / per_task_rate - (time.monotonic() - last)
+                if wait > 0:
+                    time.sleep(wait)
+                last = time.monotonic()
+            out = model([preamble + p for p in prompts])
+            if len(out) != len(prompts):
+                raise ValueError("model returned a different number of answers")
+            return out
+
         for frame in frames:
-            prompts = frame["prompt"].tolist()
-            for start in range(0, len(prompts), batch_size):
-                chunk = prompts[start:start + batch_size]
+            for start in range(0, len(frame), batch_size):
+                part = frame.iloc[start:start + batch_size]
+                chunk = part["prompt"].tolist()
                 responses: list[str | None] = [None] * len(chunk)
                 errors: list[str | None] = [None] * len(chunk)
                 attempts = [0] * len(chunk)
@@ -39,16 +55,8 @@ def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_tas
                 for attempt in range(retries + 1):
                     if not pending:
                         break
-                    if per_task_rate:
-                        wait = len(pending) / per_task_rate - (time.monotonic() - last)
-                        if wait > 0:
-                            time.sleep(wait)
-                        last = time.monotonic()
                     try:
-                        out = model([chunk[i] for i in pending])
-                        if len(out) != len(pending):
-                            raise ValueError("model returned a different number of answers")
-                        for i, r in zip(pending, out):
+                        for i, r in zip(pending, ask([chunk[i] for i in pending])):
                             responses[i], errors[i] = r, None
                             attempts[i] = attempt + 1
                         pending = []
@@ -61,7 +69,7 @@ def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_tas
                             single_ok = []
                             for i in pending:
                                 try:
-                                    responses[i] = model([chunk[i]])[0]
+                                    responses[i] = ask([chunk[i]])[0]
                                     errors[i] = None
                                     single_ok.append(i)
                                 except Exception as one:
@@ -69,7 +77,7 @@ def _caller(model: Model, batch_size: int, retries: int, backoff: float, per_tas
                             pending = [i for i in pending if i not in single_ok]
                         if pending and attempt < retries:
                             time.sleep(backoff * (2 ** attempt))
-                yield pd.DataFrame({"prompt": chunk, "response": responses, "error": errors,
+                yield pd.DataFrame({"key": part["key"].tolist(), "response": responses, "error": errors,
                                     "attempts": attempts})
 
     return call
@@ -86,40 +94,41 @@ def batch_infer(
     backoff: float = 0.5,
     rate_per_sec: float | None = None,
     response_col: str = "response",
+    preamble: str = "",
 ) -> DataFrame:
     """Add ``response`` (and ``model_error``) for the prompt of every row.
 
-    Identical prompts are sent once.  ``tasks`` bounds the number of
-    concurrent callers; ``rate_per_sec`` is the limit for all of them
-    together, so each task gets an equal share.  With ``cache_path`` the
-    answers are appended there and a rerun only sends new prompts.
+    Identical prompts are sent once.  ``preamble`` is put before every prompt
+    at the call itself, so text that all prompts share is not stored with each
+    row.  ``tasks`` bounds the number of concurrent callers; ``rate_per_sec``
+    is the limit for all of them together, retries included, so each task gets
+    an equal share.  With ``cache_path`` the answers are appended there and a
+    rerun only sends new prompts.  Prompts are compared and joined by their
+    hash; their text only travels to the call.
     """
     spark = df.sparkSession
     p = F.col(prompt) if isinstance(prompt, str) else prompt
-    rows = df.withColumn("__prompt", p)
-    prompts = rows.select(F.col("__prompt").alias("prompt")).where(F.col("prompt").isNotNull()).distinct()
-    cached = None
-    if cache_path is not None:
-        try:
-            cached = spark.read.parquet(cache_path).where(F.col("error").isNull())
-        except Exception:
-            cached = None
-    todo = prompts if cached is None else prompts.join(cached.select("prompt"), "prompt", "left_anti")
+    shared = hashlib.sha256(preamble.encode()).hexdigest() if preamble else ""
+    rows = df.withColumn("__key", F.sha2(F.concat(F.lit(shared), p), 256))
+    prompts = rows.select(F.col("__key").alias("key"), p.alias("prompt")).where("key is not null")
+    todo = prompts.dropDuplicates(["key"])
+    if cache_path is not None and path_exists(spark, cache_path):
+        cached = spark.read.schema(RESPONSE_SCHEMA).parquet(cache_path)
+        todo = todo.join(cached.where("error is null").select("key"), "key", "left_anti")
     per_task = rate_per_sec / tasks if rate_per_sec else None
     answered = todo.repartition(tasks).mapInPandas(
-        _caller(model, batch_size, retries, backoff, per_task), RESPONSE_SCHEMA
+        _caller(model, batch_size, retries, backoff, per_task, preamble), RESPONSE_SCHEMA
     )
     if cache_path is not None:
         answered.write.mode("append").parquet(cache_path)
-        every = spark.read.parquet(cache_path)
-        answers = every.groupBy("prompt").agg(
+        every = spark.read.schema(RESPONSE_SCHEMA).parquet(cache_path)
+        answers = every.groupBy("key").agg(
             F.max_by(F.struct("response", "error"), F.col("error").isNull()).alias("a")
-        ).select("prompt", "a.response", "a.error")
+        ).select("key", "a.response", "a.error")
     else:
         answers = _saved(answered)
-    out = rows.join(answers.withColumnRenamed("prompt", "__prompt"), "__prompt", "left")
-    return out.withColumnRenamed("response", response_col).withColumnRenamed("error", "model_error") \
-        .drop("__prompt")
+    answers = answers.toDF("__key", response_col, "model_error")
+    return rows.join(answers, "__key", "left").drop("__key")
 
 
 def _saved(answered: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ def _saved(answered: DataFrame) -> DataFrame:
     from atheneum.session import checkpoint_dir
 
     checkpoint_dir(answered.sparkSession)
-    return answered.select("prompt", "response", "error").checkpoint(eager=True)
+    return answered.select("key", "response", "error").checkpoint(eager=True)
 
 
 # -- answer parsing -------------------------------------------------------------

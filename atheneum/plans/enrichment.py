@@ -16,17 +16,26 @@ from atheneum.functions.text import split_list, utrim
 from atheneum.operators import biblio, cleaning, enrich, names, reports
 from atheneum.operators.enrich import Model
 from atheneum.plans.cleaning import first_profiles
+from atheneum.sources.keyed_store import path_exists
 from atheneum.sources.tables import read_table
 
 TAXONOMY_LIMIT = 10_000
 
 
+def _lines(*parts) -> F.Column:
+    """One 'label: value' line per part."""
+    return F.concat_ws("\n", *(
+        F.concat(F.lit(f"{label}: "), F.coalesce(value.cast("string"), F.lit(""))) for label, value in parts))
+
+
 def _task(name: str, *parts) -> F.Column:
     """A prompt: 'Task: <name>' then one 'label: value' line per part."""
-    lines = [F.lit(f"Task: {name}")]
-    for label, value in parts:
-        lines.append(F.concat(F.lit(f"{label}: "), F.coalesce(value.cast("string"), F.lit(""))))
-    return F.concat_ws("\n", *lines)
+    return F.concat(F.lit(f"Task: {name}\n"), _lines(*parts))
+
+
+def _choices(name: str, label: str, values: list[str]) -> str:
+    """The start that all prompts of a task share: its name and the values to choose from."""
+    return f"Task: {name}\n{label}: {'; '.join(values)}\n"
 
 
 def _level_names(spark: SparkSession, tables_dir: str, level: int) -> list[str]:
@@ -63,18 +72,14 @@ def enterprise_paper_domains(
     """
     papers = company_papers(read_table(spark, tables_dir, "papers")).select(
         "id", "title", "keywords", "research_area", "affiliations")
-    if ledger_path is not None:
-        try:
-            papers = cleaning.skip_processed(papers, spark.read.parquet(ledger_path), ["id"])
-        except Exception:
-            pass
+    if ledger_path is not None and path_exists(spark, ledger_path):
+        ledger = spark.read.schema(papers.select("id").schema).parquet(ledger_path)
+        papers = cleaning.skip_processed(papers, ledger, ["id"])
     domains = _level_names(spark, tables_dir, 1)
-    prompt = _task(
-        "paper_domains",
-        ("Domains", F.lit("; ".join(domains))),
-        ("Title", F.col("title")), ("Keywords", F.col("keywords")), ("Research area", F.col("research_area")),
-    )
-    tagged = enrich.tag_with_labels(papers, prompt, domains, model, cache_path=cache_path, **kw)
+    prompt = _lines(
+        ("Title", F.col("title")), ("Keywords", F.col("keywords")), ("Research area", F.col("research_area")))
+    tagged = enrich.tag_with_labels(papers, prompt, domains, model, cache_path=cache_path,
+                                    preamble=_choices("paper_domains", "Domains", domains), **kw)
     out = tagged.select("id", "relevant", F.col("labels").alias("domains"))
     if ledger_path is not None:
         out.select("id").write.mode("append").parquet(ledger_path)
@@ -112,10 +117,10 @@ def journal_domain_tagging(spark: SparkSession, tables_dir: str, model: Model, *
     j = read_table(spark, tables_dir, "journals").groupBy("journal_name").agg(
         F.max("category").alias("category"), F.max("subclass").alias("subclass"))
     domains = _level_names(spark, tables_dir, 1)
-    prompt = _task("journal_domains", ("Domains", F.lit("; ".join(domains))),
-                   ("Journal", F.col("journal_name")), ("Category", F.col("category")),
-                   ("Subclass", F.col("subclass")))
-    out = enrich.tag_with_labels(j, prompt, domains, model, **kw)
+    prompt = _lines(("Journal", F.col("journal_name")), ("Category", F.col("category")),
+                    ("Subclass", F.col("subclass")))
+    out = enrich.tag_with_labels(j, prompt, domains, model,
+                                 preamble=_choices("journal_domains", "Domains", domains), **kw)
     return out.select("journal_name", "relevant", F.col("labels").alias("domains"))
 
 
@@ -125,8 +130,8 @@ def business_domain_subjects(spark: SparkSession, tables_dir: str, model: Model,
     d = read_table(spark, tables_dir, "domains").where(F.col("level") == 1).select(
         F.col("id").alias("domain_id"), F.col("name").alias("domain"))
     subjects = _level_names(spark, tables_dir, 2)
-    prompt = _task("domain_subjects", ("Subjects", F.lit("; ".join(subjects))), ("Domain", F.col("domain")))
-    out = enrich.batch_infer(d, prompt, model, **kw)
+    out = enrich.batch_infer(d, _lines(("Domain", F.col("domain"))), model,
+                             preamble=_choices("domain_subjects", "Subjects", subjects), **kw)
     chosen = F.from_json(out["response"], "array<string>")
     allowed = F.array(*[F.lit(s) for s in subjects]) if subjects else F.array().cast("array<string>")
     return out.select("domain_id", "domain", F.coalesce(

@@ -4,8 +4,10 @@ enrichment (the model here is a made-up stand-in written for the tests)."""
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from atheneum.functions.name_variants import name_variants
@@ -216,3 +218,23 @@ def test_enrichment_failures_fall_back_per_row(spark):
     kept = {r.id for r in enrich.classify_filter(df, F.coalesce("a", F.lit("")), _flaky_model,
                                                  retries=1, backoff=0.0).collect()}
     assert kept == {1, 3}
+
+
+def test_retries_keep_to_the_rate():
+    calls = []
+
+    def failing(prompts):
+        calls.append((time.monotonic(), len(prompts)))
+        raise RuntimeError("no answer")
+
+    call = enrich._caller(failing, batch_size=4, retries=1, backoff=0.0, per_task_rate=100.0)
+    list(call(iter([pd.DataFrame({"key": list("abcd"), "prompt": list("abcd")})])))
+    assert len(calls) == 10
+    for (before, _), (at, n) in zip(calls, calls[1:]):
+        assert at - before >= n / 100.0 - 1e-3
+
+
+def test_a_shared_preamble_reaches_the_model_with_every_prompt(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, p string")
+    out = enrich.batch_infer(rows, "p", lambda prompts: [x.upper() for x in prompts], preamble="say ", tasks=1)
+    assert {r.id: r.response for r in out.collect()} == {1: "SAY A", 2: "SAY B", 3: None}
