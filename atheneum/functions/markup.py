@@ -29,8 +29,9 @@ def strip_markup(c: Column | str) -> Column:
     return utrim(t)
 
 
-_TOKEN = r"<[^<>]*>|[^<]+|<"
-_TAG = r"^<\s*(/?)\s*([A-Za-z][A-Za-z0-9:_-]*)[^>]*>$"
+# A quoted attribute value may hold '<' and '>'.  The repeat is possessive, so long tags don't recurse.
+_TOKEN = r"""<(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>|[^<]+|<"""
+_TAG = r"(?s)^<\s*(/?)\s*([A-Za-z][A-Za-z0-9:_-]*).*>$"
 
 
 def html_skeleton(c: Column | str, error_markers: tuple[str, ...] = ("error",), prune: bool = False) -> Column:

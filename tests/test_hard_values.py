@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from atheneum.functions.markup import strip_markup
+from atheneum.functions.markup import html_skeleton, strip_markup
 from atheneum.functions.names import normalise_name
 from atheneum.functions.text import is_json
 from atheneum.operators import cleaning, mutate, profiles, reports, search
@@ -77,3 +77,10 @@ def test_late_log_segments_are_kept_by_the_stream(spark, sf0001, scratch_dir):
         entry.withColumn("seq", F.lit(position).cast("long")).coalesce(1).write.mode("append").parquet(source)
         runners.run_normalise(spark, source, sink, marks)
     assert sorted(r.seq for r in spark.read.parquet(sink).collect()) == [1000, 50_000_000, 60_000_000]
+
+
+def test_quoted_attributes_may_hold_angle_brackets(spark):
+    pages = ['<p title="a>b">hi</p>', "<P data-x='<i>' >x</P>", "<a href=it's>y</a> don't", '<b t="open>z</b>', "<p " + "k='v' " * 50_000 + ">w</p>"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "k int, html string")
+    found = [r[0] for r in rows.orderBy("k").select(html_skeleton("html")).collect()]
+    assert found == ["<p>hi</p>", "<p>x</p>", "<a>y</a> don't", "<b>z</b>", "<p>w</p>"]
