@@ -22,28 +22,12 @@ _PID = "__part"
 _MID = "__mid"
 
 
-SINGLE_TASK_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def number_rows(
-    df: DataFrame, order: Sequence[Column], name: str = "rank", dtype: str = "int",
-    single_task_bytes: int = SINGLE_TASK_BYTES,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order.
 
     Ties must already be broken in ``order`` (for example by a unique key);
-    otherwise the numbering among equal rows is unspecified.  When the
-    optimizer estimates the input below ``single_task_bytes`` one task
-    numbers it with a window (cheaper for small reports); otherwise the
-    distributed path below runs.  Both give the same numbers.
+    otherwise the numbering among equal rows is unspecified.
     """
-    if estimated_bytes(df) <= single_task_bytes:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
     spark = df.sparkSession
     checkpoint_dir(spark)
     ordered = df.orderBy(*order)

@@ -159,8 +159,8 @@ WHERE paper_source IN (SELECT journal_name FROM journals WHERE publication_categ
 
 
 def write_by_journal(selection: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a journal selection with one folder per journal."""
-    selection.repartition("paper_source").write.mode(mode).partitionBy("paper_source").parquet(path)
+    """Write a journal selection with one folder per journal; a large journal is split over tasks."""
+    selection.hint("rebalance", F.col("paper_source")).write.mode(mode).partitionBy("paper_source").parquet(path)
 
 
 # -- companies --------------------------------------------------------------
@@ -173,8 +173,8 @@ def company_author_attribution(
 
 
 def write_by_company(attribution: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One output folder per company (``company=<name>``)."""
-    attribution.repartition("company").write.mode(mode).partitionBy("company").parquet(path)
+    """One output folder per company (``company=<name>``); a large company is split over tasks."""
+    attribution.hint("rebalance", F.col("company")).write.mode(mode).partitionBy("company").parquet(path)
 
 
 def write_company_reports_all(

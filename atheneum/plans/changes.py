@@ -47,7 +47,8 @@ CONSUMERS = (
 APPLIED_FIELDS = ("teacher_id", "school_name", "derived_teacher_name", "email", "status")
 
 
-def _events(spark: SparkSession, tables_dir: str, database: str | None = None, table: str | None = None) -> DataFrame:
+def _events(spark: SparkSession, tables_dir: str, database: str | None = None, table: str | None = None,
+            dedupe: bool = True) -> DataFrame:
     """Normalised events, optionally of one database (and table) only.  The
     filter runs on the raw entries, before de-duplication and decoding;
     replayed copies share these columns, so nothing else changes."""
@@ -56,7 +57,7 @@ def _events(spark: SparkSession, tables_dir: str, database: str | None = None, t
         entries = entries.where(F.col("db_name") == database)
     if table is not None:
         entries = entries.where(F.col("table_name") == table)
-    return cdc.normalise(entries)
+    return cdc.normalise(entries, dedupe)
 
 
 def cdc_normalised_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +113,11 @@ def base_table_events(events: DataFrame) -> DataFrame:
 
 
 def cdc_apply_scholars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scholar base table rebuilt from the whole change stream."""
-    decisions = cdc.keyed_decisions(base_table_events(_events(spark, tables_dir, DATABASE, BASE)), "id")
+    """The scholar base table rebuilt from the whole change stream.
+
+    The latest change of a key wins, so replayed copies need no removal."""
+    events = _events(spark, tables_dir, DATABASE, BASE, dedupe=False)
+    decisions = cdc.keyed_decisions(base_table_events(events), "id")
     return cdc.live_rows(decisions, "id", APPLIED_FIELDS)
 
 

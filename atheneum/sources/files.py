@@ -218,8 +218,9 @@ def decode_pages(df: DataFrame, bytes_col: str, status_col: str, fallback: str =
 def export_partitioned(df: DataFrame, path: str, fmt: str = "csv", by: Sequence[str] = (),
                        mode: str = "errorifexists") -> None:
     """Write CSV (with a header), JSON or Parquet, optionally one folder per
-    value of ``by`` (each report sheet or organisation becomes a dataset)."""
-    data = df.repartition(*by) if by else df
+    value of ``by`` (each report sheet or organisation becomes a dataset).
+    A value with many rows is split over several tasks and files."""
+    data = df.hint("rebalance", *map(F.col, by)) if by else df
     writer = data.write.mode(mode)
     if by:
         writer = writer.partitionBy(*by)

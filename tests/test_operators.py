@@ -66,9 +66,7 @@ def test_number_rows_equals_a_global_row_number(spark):
         (F.col("id") % 37).alias("g"), F.col("id").alias("k")).repartition(5)
     order = (F.col("g").desc(), F.col("k").asc())
     want = {(r.k, r.n) for r in df.withColumn("n", F.row_number().over(Window.orderBy(*order))).collect()}
-    for limit in (0, 1 << 40):
-        got = {(r.k, r.n) for r in number_rows(df, order, "n", single_task_bytes=limit).collect()}
-        assert got == want
+    assert {(r.k, r.n) for r in number_rows(df, order, "n").collect()} == want
 
 
 def test_keyword_year_matrix_worked_example(spark):

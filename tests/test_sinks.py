@@ -144,3 +144,18 @@ def test_side_outputs_of_patch_and_validation(spark, sf001):
     total = spark.read.parquet(f"{sf001}/scholars.parquet").count()
     assert rejects.count() + cleaning.record_cleaning_run(spark, sf001).count() == total
     assert rejects.where("size(failed_rules) = 0").count() == 0
+
+
+def test_a_dominant_journal_is_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "id", "if(id % 50 = 0, concat('j', id % 7), 'hot') as paper_source", "sha2(string(id), 256) as title")
+    path = os.path.join(scratch_dir, "hot_journal")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        bibliometrics.write_by_journal(rows, path)
+    finally:
+        spark.conf.set(key, before)
+    assert len([f for f in os.listdir(os.path.join(path, "paper_source=hot")) if f.endswith(".parquet")]) > 1
+    assert spark.read.parquet(path).count() == 200_000
