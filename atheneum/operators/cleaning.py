@@ -6,6 +6,7 @@ All built from column expressions; none needs Python on the executors.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -227,8 +228,10 @@ def filter_category_or_blank(df: DataFrame, col: str, allowed: Sequence[str]) ->
 
 def skip_processed(df: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key (one or several columns, compared column by column) is
-    not in the ledger yet."""
-    return df.join(ledger.select(*keys).distinct(), list(keys), "left_anti")
+    not in the ledger yet.  NULL equals NULL."""
+    done = ledger.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(done, same, "left_anti")
 
 
 def _camel(name: str) -> str:

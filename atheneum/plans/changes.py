@@ -47,7 +47,7 @@ CONSUMERS = (
 APPLIED_FIELDS = ("teacher_id", "school_name", "derived_teacher_name", "email", "status")
 
 
-def _events(spark: SparkSession, tables_dir: str, database: str | None = None, table: str | None = None,
+def change_events(spark: SparkSession, tables_dir: str, database: str | None = None, table: str | None = None,
             dedupe: bool = True) -> DataFrame:
     """Normalised events, optionally of one database (and table) only.  The
     filter runs on the raw entries, before de-duplication and decoding;
@@ -62,7 +62,7 @@ def _events(spark: SparkSession, tables_dir: str, database: str | None = None, t
 
 def cdc_normalised_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per changed row of the change log."""
-    return _events(spark, tables_dir)
+    return change_events(spark, tables_dir)
 
 
 CDC_NORMALISED_EVENTS_SQL = """
@@ -90,17 +90,17 @@ FROM r
 
 def cdc_consumer_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events handed to each enabled consumer whose filters match."""
-    return cdc.fan_out(_events(spark, tables_dir), CONSUMERS)
+    return cdc.fan_out(change_events(spark, tables_dir), CONSUMERS)
 
 
 def cdc_changed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watched fields that differ between the before and after images."""
-    return cdc.changed_fields(_events(spark, tables_dir), WATCHED)
+    return cdc.changed_fields(change_events(spark, tables_dir), WATCHED)
 
 
 def cdc_action_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prioritised follow-up actions for scholar change events."""
-    return cdc.route(_events(spark, tables_dir, DATABASE), SCHOLAR_RULES, KEY_FIELDS, DATABASE)
+    return cdc.route(change_events(spark, tables_dir, DATABASE), SCHOLAR_RULES, KEY_FIELDS, DATABASE)
 
 
 def action_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def cdc_apply_scholars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scholar base table rebuilt from the whole change stream.
 
     The latest change of a key wins, so replayed copies need no removal."""
-    events = _events(spark, tables_dir, DATABASE, BASE, dedupe=False)
+    events = change_events(spark, tables_dir, DATABASE, BASE, dedupe=False)
     decisions = cdc.keyed_decisions(base_table_events(events), "id")
     return cdc.live_rows(decisions, "id", APPLIED_FIELDS)
 

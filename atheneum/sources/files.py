@@ -184,35 +184,31 @@ def ingest_workbooks(
 
 # -- crawled pages ----------------------------------------------------------------
 
-def decode_pages(df: DataFrame, bytes_col: str, status_col: str, fallback: str = "gb2312") -> DataFrame:
-    """Decode page bytes strictly as UTF-8, else as ``fallback``; add
-    ``page_text`` and ``page_status`` ('ok', 'http_error', 'undecodable').
+def decode_pages(df: DataFrame, bytes_col: str, status_col: str, fallback: str = "GB2312") -> DataFrame:
+    """Decode page bytes strictly as UTF-8, else as ``fallback``.
 
-    Valid UTF-8 is decoded in the JVM; only the remaining rows are sent to
-    Python, so the fallback decoder never sees the common case.
+    Adds ``outcome`` ('ok', 'error' for a failed fetch, 'undecodable'), ``encoding`` (the
+    one that fits) and ``text``.  Valid UTF-8 is decoded in the JVM; only other pages
+    are sent to Python.
     """
-    ok_status = F.col(status_col).between(200, 299)
-    utf8 = F.try_validate_utf8(F.col(bytes_col).cast("string"))
-    jvm_ok = df.where(~ok_status | utf8.isNotNull() | F.col(bytes_col).isNull())
-    rest = df.where(ok_status & utf8.isNull() & F.col(bytes_col).isNotNull())
+    def one(page: bytes | None) -> str | None:
+        try:
+            return None if page is None else bytes(page).decode(fallback)
+        except UnicodeDecodeError:
+            return None
 
     @F.pandas_udf("string")
-    def decode_other(b: pd.Series) -> pd.Series:
-        def one(x):
-            try:
-                return bytes(x).decode(fallback)
-            except (UnicodeDecodeError, LookupError):
-                return None
-        return b.map(one)
-
-    first = jvm_ok.withColumns({
-        "page_text": F.when(ok_status, utf8),
-        "page_status": F.when(~ok_status, F.lit("http_error"))
-        .when(F.col(bytes_col).isNull(), F.lit("undecodable")).otherwise(F.lit("ok")),
-    })
-    second = rest.withColumn("page_text", decode_other(F.col(bytes_col))).withColumn(
-        "page_status", F.when(F.col("page_text").isNull(), F.lit("undecodable")).otherwise(F.lit("ok")))
-    return first.unionByName(second)
+    def decode_other(pages: pd.Series) -> pd.Series:
+        return pages.map(one)
+
+    fetched = F.coalesce(F.col(status_col).between(200, 299), F.lit(False)) & F.col(bytes_col).isNotNull()
+    read = df.withColumn("__utf8", F.when(fetched, F.try_validate_utf8(F.col(bytes_col).cast("string"))))
+    read = read.withColumn("__other", decode_other(F.when(fetched & F.col("__utf8").isNull(), F.col(bytes_col))))
+    return read.withColumns({
+        "outcome": F.when(~fetched, "error").when(F.coalesce("__utf8", "__other").isNull(), "undecodable").otherwise("ok"),
+        "encoding": F.when(F.col("__utf8").isNotNull(), "UTF-8").when(F.col("__other").isNotNull(), fallback),
+        "text": F.coalesce("__utf8", "__other"),
+    }).drop("__utf8", "__other")
 
 
 def export_partitioned(df: DataFrame, path: str, fmt: str = "csv", by: Sequence[str] = (),

@@ -189,15 +189,20 @@ def publish_json(
 
 # -- applying changes --------------------------------------------------------
 
-def keyed_decisions(events: DataFrame, key_field: str) -> DataFrame:
-    """Per key, the deciding event: the largest (seq, row_pos) among deletes
-    and upserts that carry data.  Keeps deletes as tombstones."""
+def keyed_changes(events: DataFrame, key_field: str) -> DataFrame:
+    """(key, seq, row_pos, event_type, after) of deletes and of upserts that carry data."""
     image = F.when(F.col("event_type") == "DELETE", F.col("before")).otherwise(F.col("after"))
     keyed = events.select(
         F.try_element_at(image, F.lit(key_field)).alias("key"),
         "seq", "row_pos", "event_type", "after",
     ).where(F.col("key").isNotNull())
-    useful = keyed.where((F.col("event_type") == "DELETE") | (F.size("after") > 0))
+    return keyed.where((F.col("event_type") == "DELETE") | (F.size("after") > 0))
+
+
+def keyed_decisions(events: DataFrame, key_field: str) -> DataFrame:
+    """Per key, the deciding event: the largest (seq, row_pos) among deletes
+    and upserts that carry data.  Keeps deletes as tombstones."""
+    useful = keyed_changes(events, key_field)
     return useful.groupBy("key").agg(
         F.max_by(F.struct("seq", "row_pos", "event_type", "after"), F.struct("seq", "row_pos")).alias("d")
     ).select(

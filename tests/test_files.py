@@ -84,11 +84,11 @@ def test_workbooks_fall_back_per_file_and_skip_missing_columns(spark, scratch_di
 
 def test_decode_pages(spark):
     rows = [(1, "héllo".encode("utf-8"), 200), (2, "王磊".encode("gb2312"), 200), (3, b"\xff\xfe\xfd", 200),
-            (4, b"x", 404), (5, None, 200)]
+            (4, b"x", 404), (5, None, 200), (6, b"\xff", None), (7, b"", 200)]
     df = spark.createDataFrame(rows, "id int, body binary, status int")
-    got = {r.id: (r.page_text, r.page_status) for r in decode_pages(df, "body", "status").collect()}
-    assert got == {1: ("héllo", "ok"), 2: ("王磊", "ok"), 3: (None, "undecodable"),
-                   4: (None, "http_error"), 5: (None, "undecodable")}
+    got = {r.id: (r.text, r.outcome, r.encoding) for r in decode_pages(df, "body", "status").collect()}
+    assert got == {1: ("héllo", "ok", "UTF-8"), 2: ("王磊", "ok", "GB2312"), 3: (None, "undecodable", None),
+                   4: (None, "error", None), 5: (None, "error", None), 6: (None, "error", None), 7: ("", "ok", "UTF-8")}
 
 
 def test_load_with_rejects_partitions_rows(spark):

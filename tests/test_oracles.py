@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from atheneum.plans import bibliometrics, changes, cleaning, documents, scholars
+from atheneum.plans import bibliometrics, changes, cleaning, documents, research, scholars
 from tests.oracle import assert_same
 
-MODULES = (bibliometrics, changes, cleaning, documents, scholars)
+MODULES = (bibliometrics, changes, cleaning, documents, research, scholars)
 
 
 def _pairs():
