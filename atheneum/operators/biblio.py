@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atheneum.functions.text import contains_element_ci, is_json, lower_keys, split_list, utrim
-from atheneum.operators.common import contains_any, small_side
+from atheneum.operators.common import contains_any
 from atheneum.operators.ranking import number_rows, top_rows
 
 # Substrings that mark an academic or public-body organisation; a key
@@ -110,11 +110,10 @@ def papers_in_journals(
 ) -> DataFrame:
     """Papers whose source equals a listed journal exactly (left semi join).
 
-    ``journal_names`` has one column ``journal_name``; it is broadcast only
-    after its size is checked.
+    ``journal_names`` has one column ``journal_name``.
     """
     names = journal_names.select(F.col("journal_name").alias("paper_source")).distinct()
-    selected = papers.join(small_side(names), "paper_source", "left_semi")
+    selected = papers.join(names, "paper_source", "left_semi")
     if complete:
         selected = selected.where(
             (F.coalesce(utrim("author_list"), F.lit("")) != "")

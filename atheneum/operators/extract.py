@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from atheneum.functions.text import utrim
 
@@ -144,45 +143,7 @@ def _class_rows(html: Column) -> Column:
 
 # -- XML to records --------------------------------------------------------------
 
-def xml_to_records(df: DataFrame, col: str, schema: str | None = None, sample_rows: int = 20) -> DataFrame:
-    """XML text to nested records in ``record``: attributes become ``_name``
-    fields and repeated children become arrays.  Without ``schema`` it is
-    inferred from up to ``sample_rows`` non-NULL documents, merging their
-    shapes (a field present in any sample is kept)."""
-    if schema is None:
-        schema = infer_xml_schema(df, col, sample_rows).simpleString()
+def xml_to_records(df: DataFrame, col: str, schema: str) -> DataFrame:
+    """XML text to nested records in ``record``: attributes are ``_name``
+    fields of ``schema``, and repeated children arrays."""
     return df.withColumn("record", F.from_xml(col, schema))
-
-
-def _merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
-    if a == b:
-        return a
-    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
-        fields = {f.name: f.dataType for f in a.fields}
-        for f in b.fields:
-            fields[f.name] = _merge_types(fields[f.name], f.dataType) if f.name in fields else f.dataType
-        return T.StructType([T.StructField(n, t) for n, t in fields.items()])
-    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
-        return T.ArrayType(_merge_types(a.elementType, b.elementType))
-    if isinstance(a, T.ArrayType):
-        return T.ArrayType(_merge_types(a.elementType, b))
-    if isinstance(b, T.ArrayType):
-        return T.ArrayType(_merge_types(a, b.elementType))
-    if isinstance(a, T.StructType) or isinstance(b, T.StructType):
-        return a if isinstance(a, T.StructType) else b
-    return T.StringType()
-
-
-def infer_xml_schema(df: DataFrame, col: str, sample_rows: int = 20) -> T.StructType:
-    from pyspark.sql.types import _parse_datatype_string
-
-    docs = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).limit(sample_rows).collect()]
-    if not docs:
-        return T.StructType([T.StructField("_VALUE", T.StringType())])
-    spark = df.sparkSession
-    ddls = spark.range(1).select(*[F.schema_of_xml(F.lit(d)).alias(f"s{i}") for i, d in enumerate(docs)]).first()
-    merged = None
-    for ddl in ddls:
-        t = _parse_datatype_string(ddl)
-        merged = t if merged is None else _merge_types(merged, t)
-    return merged

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atheneum.functions.text import split_list
-from atheneum.operators.common import all_of, small_side
+from atheneum.operators.common import all_of
 from atheneum.operators.ranking import top_rows
 
 # A token is one Han character or a maximal run of other letters and digits.
@@ -19,7 +19,7 @@ TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 def lookup_by_ids(df: DataFrame, key: str, ids: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Rows whose ``key`` is among ``ids`` (a one-column frame), as a semi join."""
     wanted = ids.select(F.col(ids.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-    out = df.join(small_side(wanted), key, "left_semi")
+    out = df.join(wanted, key, "left_semi")
     return out.select(*fields) if fields else out
 
 

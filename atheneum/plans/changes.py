@@ -1,8 +1,8 @@
 """Named change-data-capture and queue jobs over the scholar platform.
 
-The batch forms below read the whole ``binlog_entries`` / ``queue_messages``
-tables; ``atheneum.streaming.runners`` runs the same transforms as
-checkpointed streams.
+The jobs of the change log and the queue read their tables as streams to the end,
+write to a fresh folder under the session's checkpoint folder, and return what is
+there.  ``change_events`` and ``routed_actions`` give the same rows as batch plans.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atheneum.operators.diff import snapshot_diff
+from atheneum.session import fresh_folder
 from atheneum.sources.tables import read_table
-from atheneum.streaming import cdc, messages
+from atheneum.streaming import cdc, messages, runners
+from atheneum.streaming.change_store import ChangeStore
 
 DATABASE = "scholar_db"
 BASE = "derived_intl_teacher_data"
@@ -60,9 +62,16 @@ def change_events(spark: SparkSession, tables_dir: str, database: str | None = N
     return cdc.normalise(entries, dedupe)
 
 
+def _source(tables_dir: str, table: str = "binlog_entries") -> str:
+    """The files of a table, as a pattern: a stream takes a table of one file only that way."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def cdc_normalised_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per changed row of the change log."""
-    return change_events(spark, tables_dir)
+    folder = fresh_folder(spark, "change-events")
+    runners.run_normalise(spark, _source(tables_dir), f"{folder}/events", f"{folder}/offsets")
+    return spark.read.schema(change_events(spark, tables_dir).schema).parquet(f"{folder}/events")
 
 
 CDC_NORMALISED_EVENTS_SQL = """
@@ -98,14 +107,23 @@ def cdc_changed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.changed_fields(change_events(spark, tables_dir), WATCHED)
 
 
+def routed_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cdc.route(change_events(spark, tables_dir, DATABASE), SCHOLAR_RULES, KEY_FIELDS, DATABASE)
+
+
 def cdc_action_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prioritised follow-up actions for scholar change events."""
-    return cdc.route(change_events(spark, tables_dir, DATABASE), SCHOLAR_RULES, KEY_FIELDS, DATABASE)
+    folder = fresh_folder(spark, "change-actions")
+    runners.run_routing(spark, _source(tables_dir), f"{folder}/actions", f"{folder}/offsets", SCHOLAR_RULES, KEY_FIELDS, DATABASE)
+    like = routed_actions(spark, tables_dir)
+    return spark.read.schema(like.schema).parquet(f"{folder}/actions").select(like.columns)
 
 
 def action_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed actions as JSON messages under 'plugin.<action>'."""
-    return cdc.publish_json(cdc_action_routing(spark, tables_dir))
+    folder = fresh_folder(spark, "action-messages")
+    runners.run_publish(spark, _source(tables_dir), f"{folder}/messages", f"{folder}/offsets", SCHOLAR_RULES, KEY_FIELDS, DATABASE)
+    return spark.read.schema("routing_key string, body string").json(f"{folder}/messages")
 
 
 def base_table_events(events: DataFrame) -> DataFrame:
@@ -113,12 +131,19 @@ def base_table_events(events: DataFrame) -> DataFrame:
 
 
 def cdc_apply_scholars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scholar base table rebuilt from the whole change stream.
+    """The scholar base table rebuilt from the whole change stream."""
+    folder = fresh_folder(spark, "scholar-changes")
+    runners.run_apply(spark, _source(tables_dir), f"{folder}/store", f"{folder}/offsets", base_table_events, "id")
+    decisions = ChangeStore(spark, f"{folder}/store").read()
+    if decisions is None:
+        decisions = cdc.keyed_decisions(change_events(spark, tables_dir).limit(0), "id")
+    return cdc.live_rows(decisions, "id", APPLIED_FIELDS)
 
-    The latest change of a key wins, so replayed copies need no removal."""
+
+def applied_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same table in one batch; the latest change of a key wins, so replayed copies need no removal."""
     events = change_events(spark, tables_dir, DATABASE, BASE, dedupe=False)
-    decisions = cdc.keyed_decisions(base_table_events(events), "id")
-    return cdc.live_rows(decisions, "id", APPLIED_FIELDS)
+    return cdc.live_rows(cdc.keyed_decisions(events, "id"), "id", APPLIED_FIELDS)
 
 
 def scholar_change_poll(
@@ -134,7 +159,11 @@ def scholar_change_poll(
 
 def message_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every queue row with its outcome: processed or a dead-letter reason."""
-    return messages.message_outcomes(read_table(spark, tables_dir, "queue_messages"))
+    folder, queue = fresh_folder(spark, "message-outcomes"), read_table(spark, tables_dir, "queue_messages")
+    runners.run_dead_letter(spark, _source(tables_dir, "queue_messages"), folder, f"{folder}/offsets", queue.schema)
+    like = messages.message_outcomes(queue)
+    parts = [spark.read.schema(like.schema).parquet(f"{folder}/{part}/*") for part in ("processed", "dead_letter")]
+    return parts[0].union(parts[1])
 
 
 MESSAGE_DEAD_LETTER_SQL = """
@@ -154,7 +183,7 @@ FROM m
 
 def message_outcome_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per routing key: messages handled, successes, dead letters and waits."""
-    return messages.outcome_metrics(message_dead_letter(spark, tables_dir))
+    return messages.outcome_metrics(messages.message_outcomes(read_table(spark, tables_dir, "queue_messages")))
 
 
 MESSAGE_OUTCOME_METRICS_SQL = f"""

@@ -2,8 +2,8 @@
 
 ``normalise``, ``fan_out``, ``changed_fields`` and ``route`` are stateless
 column work, so the same function serves a batch table and a stream.
-``apply_changes`` keeps a keyed table current; its streaming form runs in
-``foreachBatch`` against a versioned store that also keeps tombstones.
+``keyed_decisions`` finds the latest change of every key; ``change_store`` keeps
+them, tombstones included, from batch to batch.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atheneum.sources.keyed_store import KeyedTable
-
 ROW_TYPES = ("INSERT", "UPDATE", "DELETE")
 
 IMAGE = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))
@@ -51,7 +49,7 @@ def normalise(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     entry (same ``seq``) counts once, also on a stream, whose state keeps every
     log position seen: segments may arrive in any order and however late, and
     none is dropped.  With ``dedupe=False`` replays pass through and no state is
-    kept (for idempotent consumers such as ``apply_batch``).
+    kept (for consumers that take the latest change of a key).
     """
     rows = entries.where((F.col("entry_type") == "ROWDATA") & F.col("event_type").isin(*ROW_TYPES))
     if dedupe:
@@ -211,12 +209,11 @@ def keyed_decisions(events: DataFrame, key_field: str) -> DataFrame:
     )
 
 
-def merge_decisions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep, per key, whichever decision has the larger (seq, row_pos); an
-    older event can never revive a tombstone."""
-    both = current.unionByName(batch)
-    return both.groupBy("key").agg(
-        F.max_by(F.struct(*both.columns), F.struct("last_seq", "last_pos")).alias("d")
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """Keep, per key, the decision with the largest (seq, row_pos); an older
+    event can never revive a tombstone."""
+    return decisions.groupBy("key").agg(
+        F.max_by(F.struct(*decisions.columns), F.struct("last_seq", "last_pos")).alias("d")
     ).select("d.*")
 
 
@@ -228,38 +225,6 @@ def live_rows(decisions: DataFrame, key_name: str, fields: Sequence[str]) -> Dat
     )
 
 
-DECISION_SCHEMA = "key string, last_seq bigint, last_pos int, deleted boolean, after map<string,string>"
-
-
-def apply_batch(store: KeyedTable, events: DataFrame, key_field: str) -> None:
-    """Merge one batch of events into the decision store as a new version.
-
-    When the batch's keys pass a counted size check they are broadcast:
-    rows of untouched keys pass straight through an anti-join and only the
-    touched keys are re-aggregated, so the stored table is not shuffled.
-    Larger batches merge with one shuffle on the key.  Replaying a batch
-    gives the same decisions, so a micro-batch redone after a failure
-    leaves the table unchanged.
-    """
-    from atheneum.operators.common import BROADCAST_ROW_LIMIT
-    from atheneum.session import checkpoint_dir
-
-    spark = events.sparkSession
-    checkpoint_dir(spark)
-    current = store.read() or spark.createDataFrame([], DECISION_SCHEMA)
-    # Saved once: the batch is counted and then merged, and must not be
-    # recomputed from the micro-batch in between.
-    batch = keyed_decisions(events, key_field).checkpoint(eager=True)
-    if batch.count() <= BROADCAST_ROW_LIMIT:
-        keys = F.broadcast(batch.select("key"))
-        untouched = current.join(keys, "key", "left_anti")
-        touched = merge_decisions(current.join(keys, "key", "left_semi"), batch)
-        merged = untouched.unionByName(touched)
-    else:
-        merged = merge_decisions(current, batch)
-    store.commit(merged)
-
-
 def poll_changes(
     table: DataFrame, key: str, updated_col: str, since, until, conditions: Mapping[str, object],
     fields: Sequence[str], table_name: str,

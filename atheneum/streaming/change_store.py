@@ -1,0 +1,59 @@
+"""The latest change of every key, kept as appended segments on Parquet.
+
+    <root>/segment-<n>/   the latest changes of one batch
+    <root>/merged-<n>/    those of all segments up to n, one row for each key
+
+A batch writes only its own keys.  Readers merge the newest ``merged`` folder with the
+segments after it; ``compact`` writes a new one, so that reads stay short.  A folder
+counts once its ``_SUCCESS`` file is there.  Older folders are left in place for jobs
+that still read them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from atheneum.sources.keyed_store import _fs, path_exists
+from atheneum.streaming.cdc import latest_decisions
+
+
+class ChangeStore:
+    """Decisions by key under ``root``, for one writer and any number of readers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _numbers(self, kind: str) -> list[int]:
+        fs, root, _ = _fs(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        return sorted(int(n[len(kind) + 1:]) for n in names if n.startswith(f"{kind}-"))
+
+    def _complete(self, kind: str, number: int) -> bool:
+        return path_exists(self.spark, f"{self.root}/{kind}-{number}/_SUCCESS")
+
+    def _parts(self) -> tuple[int, list[int]]:
+        """Number of the newest merged folder (0 if none) and the complete segments after it."""
+        merged = next((n for n in reversed(self._numbers("merged")) if self._complete("merged", n)), 0)
+        return merged, [n for n in self._numbers("segment") if n > merged and self._complete("segment", n)]
+
+    def append(self, decisions: DataFrame) -> None:
+        """Add the decisions of one batch; a batch that is written twice changes nothing."""
+        number = max([0, *self._numbers("segment"), *self._numbers("merged")]) + 1
+        decisions.write.parquet(f"{self.root}/segment-{number}")
+
+    def read(self) -> DataFrame | None:
+        """The latest decision of every key, deletes included; None before the first batch."""
+        merged, segments = self._parts()
+        paths = [f"{self.root}/segment-{n}" for n in segments]
+        if merged:
+            paths.append(f"{self.root}/merged-{merged}")
+        return latest_decisions(self.spark.read.parquet(*paths)) if paths else None
+
+    def compact(self) -> None:
+        """Merge all complete segments into one folder; may run while batches are appended."""
+        _, segments = self._parts()
+        if segments:
+            self.read().write.parquet(f"{self.root}/merged-{segments[-1]}")

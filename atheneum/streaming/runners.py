@@ -15,8 +15,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from atheneum.sources.keyed_store import KeyedTable, path_exists
+from atheneum.sources.keyed_store import path_exists
 from atheneum.streaming import cdc, messages
+from atheneum.streaming.change_store import ChangeStore
 
 
 def read_entries(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -80,14 +81,13 @@ def run_apply(
     available_now: bool = True, interval: str = "10 seconds", max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep a keyed table current: every micro-batch with relevant events
-    merges its decisions (tombstones included) into a new version of the
-    store."""
-    store = KeyedTable(spark, store_root, "key")
+    appends its decisions (tombstones included) to the ``ChangeStore``."""
+    store = ChangeStore(spark, store_root)
     events = event_filter(cdc.normalise(read_entries(spark, source_dir, max_files), dedupe=False))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            cdc.apply_batch(store, batch, key_field)
+            store.append(cdc.keyed_decisions(batch, key_field))
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), available_now)

@@ -198,7 +198,8 @@ def test_xml_to_records_keeps_repeated_children(spark):
     doc = '<order id="7"><line sku="a">2</line><line sku="b">3</line><note>x</note></order>'
     df = spark.createDataFrame([(doc,), ("<order id='8'><line sku='c'>1</line><line sku='d'>4</line></order>",),
                                 ("<order id='9'><line sku='e'>1</line><gift>y</gift></order>",)], "x string")
-    out = xml_to_records(df, "x").select("record").collect()
+    schema = "_id long, line array<struct<_VALUE:string,_sku:string>>, note string, gift string"
+    out = xml_to_records(df, "x", schema).select("record").collect()
     first = out[0].record
     assert first._id == 7 and [ln._sku for ln in first.line] == ["a", "b"] and first.note == "x"
     assert [ln._sku for ln in out[1].record.line] == ["c", "d"]
@@ -255,19 +256,6 @@ def test_publish_any_rows_under_a_routing_key(spark):
     assert out[0].routing_key == "scores.updated" and json.loads(out[0].body) == {"id": 1, "name": "a", "score": 2.5}
 
 
-def test_broadcast_only_behind_the_size_check(spark):
-    from atheneum.operators.common import small_side
-
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(5000).withColumnRenamed("id", "k")
-    facts = spark.range(20000).select((F.col("id") % 5000).alias("k"))
-    hinted = facts.join(small_side(small, max_rows=100), "k")
-    plain = facts.join(small_side(big, max_rows=100), "k")
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-    assert hinted.count() == 40 and plain.count() == 20000
-
-
 def test_reshape_and_union_sources(spark):
     import pytest
 

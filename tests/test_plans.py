@@ -10,19 +10,26 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from atheneum.operators import mutate
+from atheneum.operators.documents import paper_documents as build_documents
 from atheneum.operators.ranking import number_rows
 from atheneum.plans import bibliometrics, changes, cleaning, documents, names, scholars
+from atheneum.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
+
+def paper_documents(spark, tables_dir):
+    return build_documents(read_table(spark, tables_dir, "papers"), split=True)
+
+
 RELATIONAL_JOBS = [
     bibliometrics.nonacademic_affiliation_ranking, bibliometrics.company_author_attribution,
     bibliometrics.target_affiliation_authors, bibliometrics.journal_paper_selection,
-    documents.paper_document_sync, documents.scholar_document_upsert, documents.scholar_email_patch,
+    paper_documents, documents.scholar_email_patch,
     cleaning.roster_merge, cleaning.profile_consolidation, cleaning.candidate_html_skeleton,
     cleaning.name_normalisation, scholars.scholar_dossiers, scholars.interest_stream_graph,
-    changes.cdc_apply_scholars, changes.cdc_action_routing, changes.message_dead_letter,
+    changes.applied_changes, changes.routed_actions, changes.message_outcome_metrics,
 ]
 
 

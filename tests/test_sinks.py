@@ -91,7 +91,7 @@ def test_publish_stream_bodies_parse(spark, sf001, scratch_dir):
     runners.run_publish(spark, src, sink, os.path.join(scratch_dir, "ckpt"),
                         changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
     msgs = spark.read.json(sink)
-    batch = cdc.publish_json(changes.cdc_action_routing(spark, sf001))
+    batch = cdc.publish_json(changes.routed_actions(spark, sf001))
     got = sorted((r.routing_key, json.dumps(json.loads(r.body), sort_keys=True)) for r in msgs.collect())
     want = sorted((r.routing_key, json.dumps(json.loads(r.body), sort_keys=True)) for r in batch.collect())
     assert got == want

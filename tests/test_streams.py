@@ -8,8 +8,8 @@ import os
 from pyspark.sql import functions as F
 
 from atheneum.plans import changes
-from atheneum.sources.keyed_store import KeyedTable
 from atheneum.streaming import cdc, messages, runners
+from atheneum.streaming.change_store import ChangeStore
 from tests.oracle import rows_of
 
 
@@ -66,11 +66,29 @@ def test_apply_stream_keeps_tombstones_and_equals_batch(spark, sf001, scratch_di
     for i in (2, 0, 1):
         _deliver(staged, f"part={i}", src)
         runners.run_apply(spark, src, store_root, ckpt, changes.base_table_events, "id", max_files=1)
-    live = cdc.live_rows(KeyedTable(spark, store_root, "key").read(), "id", changes.APPLIED_FIELDS)
-    batch = changes.cdc_apply_scholars(spark, sf001)
+        if i == 0:
+            ChangeStore(spark, store_root).compact()
+    live = cdc.live_rows(ChangeStore(spark, store_root).read(), "id", changes.APPLIED_FIELDS)
+    batch = changes.applied_changes(spark, sf001)
     assert _flat(live) == _flat(batch)
 
 
+def test_a_batch_of_changes_writes_only_its_own_keys(spark, scratch_dir):
+    def decisions(*rows):
+        return spark.createDataFrame(rows, "key string, last_seq long, last_pos int, deleted boolean, after map<string,string>")
+
+    store = ChangeStore(spark, os.path.join(scratch_dir, "store"))
+    assert store.read() is None
+    store.append(decisions(*[(str(k), 1, 1, False, {"v": "a"}) for k in range(50)]))
+    store.append(decisions(("7", 5, 1, True, {})))
+    assert spark.read.parquet(os.path.join(store.root, "segment-2")).count() == 1
+    store.compact()
+    # an older change that comes late must not bring the deleted row back
+    store.append(decisions(("7", 3, 1, False, {"v": "b"}), ("8", 6, 1, False, {"v": "c"})))
+    found = {r.key: r for r in store.read().collect()}
+    assert (len(found), found["7"].deleted, found["8"].after, found["9"].after) == (50, True, {"v": "c"}, {"v": "a"})
+
+
 def test_dead_letter_stream_partitions_every_message(spark, sf001, scratch_dir):
     msgs = spark.read.parquet(f"{sf001}/queue_messages.parquet")
     src = os.path.join(scratch_dir, "src")
@@ -96,7 +114,7 @@ def test_routing_stream_writes_by_priority(spark, sf001, scratch_dir):
     runners.run_routing(spark, src, sink, ckpt, changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
     assert {d.split("=")[1] for d in os.listdir(sink) if d.startswith("priority=")} <= {"high", "normal", "low"}
     streamed = spark.read.parquet(sink)
-    batch = changes.cdc_action_routing(spark, sf001)
+    batch = changes.routed_actions(spark, sf001)
     assert _flat(streamed.select(*batch.columns)) == _flat(batch)
 
 
@@ -111,7 +129,7 @@ def test_routing_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch_
         runners.run_routing(spark, src, sink, ckpt, changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
     runners.run_routing(spark, src, sink, ckpt, changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
     streamed = spark.read.parquet(sink)
-    batch = changes.cdc_action_routing(spark, sf001)
+    batch = changes.routed_actions(spark, sf001)
     assert streamed.count() == batch.count()
     assert _flat(streamed.select(*batch.columns)) == _flat(batch)
 
