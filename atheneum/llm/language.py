@@ -4,7 +4,8 @@ Letter trigrams give each language's likelihood of a text.  Three more pieces of
 evidence are fused with it by Bayes' rule: the language that the markup declares,
 the country or language code in the address, and how often the host (or, where it
 is little known, its domain, or all hosts) carries each language.  How far codes and
-hosts can be trusted is counted on the texts themselves.
+hosts can be trusted is counted on the texts themselves.  A text that is too unlikely in
+all languages belongs to one more class, the unknown languages.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ TEXT_WEIGHT = 40.0
 # Rows that a wider group (all hosts for a domain, the domain for a host) counts for.
 PRIOR_ROWS = 5.0
 MIN_POSTERIOR = 0.6
+# A text is as likely in an unknown language as a text so many standard deviations below the mean is in a known one.
+FOREIGN = 8.0
 
 _LETTER = np.full(256, ord(" "), np.uint32)
 for _b in range(256):
@@ -36,10 +39,13 @@ for _b in range(256):
 
 @dataclass(frozen=True)
 class TextModel:
-    """``weights[bucket, k]``: log probability of a trigram bucket in ``languages[k]``."""
+    """``weights[bucket, k]``: log probability of a trigram bucket in ``languages[k]``;
+    ``mean[k]`` and ``spread[k]``: its mean and standard deviation over that language's own trigrams."""
 
     languages: tuple[str, ...]
     weights: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
 
 
 def _trigrams(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +68,7 @@ def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lan
     rows = labelled.where(F.col(language).isNotNull() & (F.length(F.trim(text)) > 0)).select(text, language)
     names = tuple(sorted(r[0] for r in rows.select(language).distinct().collect()))
     if not names:
-        return TextModel((), np.zeros((BUCKETS, 0), np.float32))
+        return TextModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros(0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(names) * BUCKETS, np.int64)
@@ -76,16 +82,23 @@ def fit_text_model(labelled: DataFrame, text: str = "text", language: str = "lan
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["slot", "n"])
 
     found = rows.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.full(len(names) * BUCKETS, 0.5)
-    seen[found["slot"].to_numpy()] += found["n"].to_numpy()
-    seen = seen.reshape(len(names), BUCKETS)
-    return TextModel(names, np.log(seen / seen.sum(axis=1, keepdims=True)).T.astype(np.float32).copy())
+    counts = np.zeros(len(names) * BUCKETS)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    counts = counts.reshape(len(names), BUCKETS)
+    seen = counts + 0.5
+    total = seen.sum(axis=1, keepdims=True)
+    # every trigram is judged by the others, as those of a new text are
+    others = np.log(np.maximum(counts - 0.5, 0.5) / total)
+    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    mean = (share * others).sum(axis=1)
+    spread = np.sqrt((share * (others - mean[:, None]) ** 2).sum(axis=1))
+    return TextModel(names, np.log(seen / total).T.astype(np.float32).copy(), mean, spread)
 
 
 def text_evidence(docs: DataFrame, model: TextModel, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """Add ``n_trigrams`` and ``by_text``, each language's probability by the text alone."""
+    """Add ``n_trigrams`` and ``by_text``, the probability of each language, then of an unknown one, by the text alone."""
     n_languages = len(model.languages)
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
+    shared, mean, spread = docs.sparkSession.sparkContext.broadcast(model.weights), model.mean, model.spread
 
     def measure(block: W.Block) -> dict[str, object]:
         bucket, row = _trigrams(block)
@@ -94,6 +107,10 @@ def text_evidence(docs: DataFrame, model: TextModel, text: str = "text", keep_te
             [np.bincount(row, shared.value[bucket, k], block.rows) for k in range(n_languages)] or [np.zeros(block.rows)], axis=1
         ).astype(float)
         score *= np.minimum(1.0, TEXT_WEIGHT / np.maximum(n, 1))[:, None]
+        if n_languages:
+            best, weight = score.argmax(axis=1), np.minimum(n, TEXT_WEIGHT)
+            foreign = weight * mean[best] - FOREIGN * np.sqrt(weight) * spread[best]
+            score = np.column_stack([score, foreign])
         score = np.exp(score - score.max(axis=1, keepdims=True))
         score /= score.sum(axis=1, keepdims=True)
         cut = pa.array(np.arange(block.rows + 1, dtype=np.int32) * score.shape[1])
@@ -122,8 +139,9 @@ def identify_languages(
     ``declared`` and ``suffix`` name columns with language or country codes,
     ``host`` and ``domain`` the groups whose rows share a prior; a NULL there says
     nothing.  A row's own text doesn't count towards its host's prior.  A text
-    without letters has no language (NULL, posterior 0) and is rejected, as is one
-    whose best language stays below ``MIN_POSTERIOR``.
+    without letters has no language (NULL, posterior 0) and is rejected, as is one in
+    an unknown language (NULL, with the posterior of that) and one whose best language
+    stays below ``MIN_POSTERIOR``.
     """
     names = model.languages
     added = ["language", "posterior", "language_kept"]
@@ -139,7 +157,7 @@ def identify_languages(
         none = docs.drop(*added).select(*columns)
         return none.withColumns({"language": blank, "posterior": F.lit(0.0), "language_kept": F.lit(False)})
     scored = text_evidence(docs.drop(*added).withColumns(clues), model, text, keep_text)
-    each = range(len(names))
+    each = range(len(names) + 1)
     known = F.when(F.col("n_trigrams") > 0, 1.0).otherwise(0.0)
     own = [known * F.element_at("by_text", k + 1) for k in each]
 
@@ -150,7 +168,7 @@ def identify_languages(
         return sums.groupBy(*keys).agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in each))
 
     overall = [x or 0.0 for x in totals().first()]
-    base = [(x + 1) / (sum(overall) + len(names)) for x in overall]
+    base = [(x + 1) / (sum(overall) + len(each)) for x in overall]
     out = scored
     factors = [[F.element_at("by_text", k + 1)] for k in each]
     for clue in ("__declared", "__suffix"):
@@ -175,11 +193,11 @@ def identify_languages(
     weight = F.array(*(reduce(lambda a, b: a * b, f) for f in factors))
     best = F.array_max("__weight")
     posterior = best / F.aggregate("__weight", F.lit(0.0), lambda a, b: a + b)
-    language = F.element_at(F.array(*map(F.lit, names)), F.array_position("__weight", best).cast("int"))
+    language = F.element_at(F.array(*map(F.lit, names), blank), F.array_position("__weight", best).cast("int"))
     spoken = F.col("n_trigrams") > 0
     return out.withColumn("__weight", weight).select(
         *columns,
         F.when(spoken, language).alias("language"),
         F.when(spoken, posterior).otherwise(0.0).alias("posterior"),
-        (spoken & (posterior >= MIN_POSTERIOR)).alias("language_kept"),
+        (spoken & language.isNotNull() & (posterior >= MIN_POSTERIOR)).alias("language_kept"),
     )

@@ -109,6 +109,25 @@ def test_language_uses_markup_and_host_where_text_says_little(spark):
     assert [r.language_kept for r in found if r.language is None] == [False, False]
 
 
+def test_text_in_no_labelled_language_is_rejected(spark):
+    # invented prose in two languages, and made-up strings and sentences in none of them
+    rng = random.Random(4)
+    spoken = {
+        "en": "the old house and garden were sold when winter came because nobody wanted to live there with that noise".split(),
+        "de": "das alte haus und der garten wurden verkauft als winter kam weil niemand dort mit diesem krach leben wollte".split(),
+    }
+    clean = [(name, " ".join(rng.choices(known, k=30))) for name, known in spoken.items() for _ in range(60)]
+    letters = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрст", "的一是不了人我在有他"]
+    foreign = [" ".join("".join(rng.choices(a, k=6)) for _ in range(30)) for a in letters]
+    foreign.append("hallitus on päättänyt korottaa asuntojen veroja ja monet ihmiset eivät ole tyytyväisiä")
+    model = language.fit_text_model(spark.createDataFrame(clean[::2], "lang string, text string"))
+    for tag in (None, "en"):
+        rows = [*clean[1::2], *((tag, text) for text in foreign)]
+        table = spark.createDataFrame(rows, "lang string, text string")
+        found = {r.text: (r.language, r.language_kept) for r in language.identify_languages(table, model, declared="lang").collect()}
+        assert found == {text: (name, True) for name, text in clean[1::2]} | {text: (None, False) for text in foreign}
+
+
 @pytest.mark.parametrize("pack", [packing.best_two_fit, matrices.best_fit_decreasing])
 def test_packers_hold_every_piece_once(pack):
     rng = np.random.default_rng(5)
