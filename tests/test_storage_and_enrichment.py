@@ -115,6 +115,12 @@ def test_han_variants_use_readings_and_compound_surnames(spark):
     assert {"ouyang ming", "ming ouyang", "ouyang, ming"} <= c
 
 
+def test_given_names_take_every_reading():
+    readings = {"王": ["wang"], "乐": ["le", "yue"], "长": ["zhang", "chang"]}
+    v = set(name_variants("王乐长", frozenset(), readings))
+    assert {f"wang {a}{b}" for a in ("le", "yue") for b in ("zhang", "chang")} <= v
+
+
 def test_name_grades_worked_example(spark):
     rows = [("Wang Lei", "WANG LEI"), ("Wang Lei", "L. Wang"), ("Wang Lei", "Zhao Min"),
             ("王 磊", "王磊"), ("王 磊", "磊王")]
