@@ -1,9 +1,10 @@
 """Turn conversations that quote earlier messages into chats without quotes.
 
 Lines that start with ``>`` are quoted, once for each ``>``.  A run of lines of one quote
-level is a passage.  The hash of a normalised passage finds the message of the same
-conversation that first said it.  Messages linked this way form threads.  All steps are
-DataFrame functions.
+level is a passage.  The hashes of its pieces (lines, neighbouring lines, paragraphs and
+the whole) find the messages of the same conversation that first said them, so a quoted
+part is found as well as a whole message.  Messages linked this way form threads.  All
+steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,21 +25,31 @@ def _split(line: Column) -> Column:
     return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("line"))
 
 
-def _key(text: Column) -> Column:
-    """Hash of a passage in lower case with single spaces; NULL without a letter or digit."""
+def _plain(text: Column) -> Column:
+    """A piece in lower case with single spaces; NULL without a letter or digit."""
     plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.sha2(plain, 256))
+    return F.when(plain.rlike(r"[\p{L}\p{N}]"), plain)
+
+
+def _pieces(passages: DataFrame) -> DataFrame:
+    """Replace ``passage`` by one row for each distinct piece of it: ``key``, its hash, and ``size``, its length."""
+    lines = passages.withColumn("__lines", F.array_compact(F.transform(F.split("passage", "\n"), _plain)))
+    pairs = F.zip_with("__lines", F.slice("__lines", 2, F.greatest(F.size("__lines"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    paragraphs = F.transform(F.split("passage", r"\n\s*\n"), _plain)
+    every = F.array_distinct(F.array_compact(F.concat("__lines", pairs, paragraphs, F.array(_plain(F.col("passage"))))))
+    found = lines.withColumn("__piece", F.explode(every))
+    return found.withColumns({"key": F.unhex(F.md5("__piece")), "size": F.length("__piece")}).drop("passage", "__lines", "__piece")
 
 
 def split_quotes(messages: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``own``, a message's words without quotes, and ``passages`` (level, key) of all its runs of lines."""
+    """Add ``own``, a message's words without quotes, and ``passages`` (level, passage), all its runs of lines."""
     lines = messages.withColumn("__lines", F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), _split))
     level = lambda i: F.coalesce(F.get("__lines", i)["level"], F.lit(-1))
     starts = F.filter(F.sequence(F.lit(0), F.size("__lines") - 1), lambda i: level(i) != level(i - 1))
     marked = lines.withColumn("__starts", F.when(F.size("__lines") > 0, starts))
     end = lambda k: F.coalesce(F.get("__starts", k + 1), F.size("__lines"))
     joined = lambda rows: F.array_join(F.transform(rows, lambda x: x["line"]), "\n")
-    run = lambda at, k: F.struct(level(at).alias("level"), _key(joined(F.slice("__lines", at + 1, end(k) - at))).alias("key"))
+    run = lambda at, k: F.struct(level(at).alias("level"), joined(F.slice("__lines", at + 1, end(k) - at)).alias("passage"))
     said = F.filter("__lines", lambda x, i: (x["level"] == 0) & ~(x["line"].rlike(QUOTE_INTRO) & (level(i + 1) > 0)))
     return marked.withColumns({"own": F.btrim(joined(said), F.lit(" \t\r\n")), "passages": F.transform("__starts", run)}).drop("__lines", "__starts")
 
@@ -47,24 +58,25 @@ def reply_threads(messages: DataFrame, conversation: str = "conv_id", turn: str
     """Conversations without quotes, in reply order.
 
     Every row stays, with ``text`` free of quotes and two new columns: ``reply_to``, the
-    latest turn among the first speakers of its least nested quotes (NULL if it quotes
+    latest turn among the speakers of its least nested quotes (NULL if it quotes
     no earlier message of its conversation), and ``thread``, the turn that started
     its line of replies.  Rows are sorted by conversation, thread and turn, so a
-    message follows the one it answers.  A passage counts as said by a message if it is
-    all of its own words or one of their unbroken runs.  Rows with a NULL conversation
-    or turn link to nothing; a NULL text becomes an empty one.
+    message follows the one it answers.  The speaker of a passage is the message that
+    first said its longest piece found; among equals, the one that first said more of it,
+    then the earlier one.  Rows with a NULL conversation or turn link to nothing; a NULL
+    text becomes an empty one.
     """
-    split = saved(split_quotes(messages.drop("reply_to", "thread"), text))
+    split = saved(split_quotes(messages.drop("reply_to", "thread"), text).drop(text))
     at = [F.col(conversation).alias("conv"), F.col(turn).alias("at")]
     heard = split.where(F.col(conversation).isNotNull() & F.col(turn).isNotNull())
-    runs = heard.select(*at, F.explode("passages").alias("passage")).select("conv", "at", "passage.*").where("key is not null")
-    # one row for each passage of a conversation: whoever said it first
-    said = (
-        runs.where("level = 0").select("conv", "at", "key").union(heard.select(*at, _key(F.col("own"))))
-        .where("key is not null").groupBy("conv", "key").agg(F.min("at").alias("source"))
-    )
-    quoted = runs.where("level > 0").join(said, ["conv", "key"]).where("source < at")
-    answers = quoted.groupBy("conv", "at").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("reply_to"))
+    runs = heard.select(*at, F.size("passages").alias("runs"), F.posexplode("passages").alias("place", "run")).select("*", "run.*").drop("run")
+    # one row for each piece of a conversation: whoever said it first; a message of one run has no other pieces than its own words
+    spoken = heard.select(*at, F.col("own").alias("passage")).union(runs.where("level = 0 and runs > 1").select("conv", "at", "passage"))
+    said = _pieces(spoken).groupBy("conv", "key").agg(F.min("at").alias("source"))
+    quoted = _pieces(runs.where("level > 0").drop("runs")).join(said, ["conv", "key"]).where("source < at")
+    agreeing = quoted.groupBy("conv", "at", "place", "level", "source").agg(F.max("size").alias("longest"), F.sum("size").alias("all"))
+    speakers = agreeing.groupBy("conv", "at", "place", "level").agg(F.max_by("source", F.struct("longest", "all", -F.col("source"))).alias("source"))
+    answers = speakers.groupBy("conv", "at").agg(F.max(F.struct(-F.col("level"), "source"))["source"].alias("reply_to"))
     answers = saved(answers.withColumn("thread", F.col("reply_to")))
     # follow the answers upwards, twice as far in every round
     while True:

@@ -274,3 +274,16 @@ def test_quotes_link_to_first_speakers(spark):
         (1, 0, "Shall we meet on Monday?", None, 0), (1, 2, "Yes, at ten.", 0, 0), (1, 3, "Good.", 2, 0),
         (1, 1, "An unrelated note", None, 1), (2, 0, "Who said so?", None, 0),
     ]
+
+
+def test_parts_of_messages_link_to_their_speakers(spark):
+    # a made-up thread whose replies quote a line, a paragraph that was wrapped anew, and parts around their answers
+    rows = [
+        (1, 0, "Hello all,\nthe hall is free on Monday.\n\nWho brings\nthe old piano?\n\nThanks"),
+        (1, 1, "Hello all,\nthe roof leaks.\nSend a plumber.\nThanks"),
+        (1, 2, "> the hall is free on Monday.\nGood."), (1, 3, "> Who brings the\n> old piano?\nI do."),
+        (1, 4, "> Hello all,\n> the roof leaks.\nSince when?\n> Send a plumber.\nTomorrow."), (1, 5, "> Nobody said this.\nNo."),
+    ]
+    found = quotes.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert {r.turn: (r.reply_to, r.thread) for r in found} == {0: (None, 0), 1: (None, 1), 2: (0, 0), 3: (0, 0), 4: (1, 1), 5: (None, 5)}
+    assert {r.turn: r.text for r in found}[4] == "Since when?\nTomorrow."
