@@ -19,8 +19,11 @@ from atheneum.llm import (
     neardup,
     neighbours,
     packing,
+    periods,
     quality,
     quotes,
+    ranked,
+    repeats,
     suffix_tree,
     tokens,
     words,
@@ -113,3 +116,37 @@ def packed_token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // matrices.BLOCK_BYTES))
     return matrices.token_matrix(tokens.token_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS, blocks)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that stand more than once in the corpus."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def period_digest(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the most repetitive one, and digests of all runs and the collapsed text."""
+    found = periods.collapse_runs(docs.select("doc_id", "text"), keep_text=False)
+    # exact comparison of length / period; runs are in order, so the first of equal ones stays
+    top = F.reduce(
+        "runs",
+        F.lit(None).cast(periods.RUN),
+        lambda best, run: F.when(best.isNull() | (run.length * best.period > best.length * run.period), run).otherwise(best),
+    )
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast(LongType()).alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    items = read_table(spark, tables_dir, "benchmark")
+    return ranked.search(read_table(spark, tables_dir, "documents"), items, k=50)
