@@ -32,6 +32,7 @@ SYMBOL = 8
 COMMON_SHARE = 1 / 4096
 BUCKET_BYTES = 8 << 20
 SHARD_SYMBOLS = 1 << 18
+BLOCK_BYTES = 1 << 16
 _LOW = np.uint64(0xFFFFFFFF)
 _TOP = np.uint64(1 << 63)
 
@@ -57,11 +58,13 @@ def smallest(values: np.ndarray, size: int) -> np.ndarray:
 
 def anchors(hashes: np.ndarray, length: int, common: np.ndarray | None = None) -> np.ndarray:
     """Where the anchor of every window lies; ``common`` hashes are taken only where there is no other."""
-    order = hashes >> np.uint64(1)
+    order = (hashes >> np.uint64(1) & ~_LOW) | np.arange(len(hashes), dtype=np.uint64)
     if common is not None and len(common):
-        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        order = np.where(common[at] == hashes, order | _TOP, order)
-    order = (order & ~_LOW) | np.arange(len(order), dtype=np.uint64)
+        slots = np.zeros(1 << 16, bool)
+        slots[(common & np.uint64(0xFFFF)).astype(np.int64)] = True
+        maybe = np.flatnonzero(slots[hashes.astype(np.uint16)])
+        at = np.minimum(np.searchsorted(common, hashes[maybe]), len(common) - 1)
+        order[maybe[common[at] == hashes[maybe]]] |= _TOP
     return (smallest(order, length - GRAM + 1) & _LOW).astype(np.int64)
 
 
@@ -88,40 +91,52 @@ def anchor_counts(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words.blocks(batch.column(0)):
+            for block in words.blocks(batch.column(0), BLOCK_BYTES):
                 if len(block.data) >= length:
                     hashes = grams(block.data)
-                    places = np.unique(anchors(hashes, length)[inner_windows(block, length)])
-                    found, n = np.unique(hashes[places], return_counts=True)
+                    anchor = anchors(hashes, length)
+                    first, _ = runs(anchor, inner_windows(block, length))
+                    found, n = np.unique(hashes[anchor[first]], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def shared_strings(docs: DataFrame, length: int, repeated: np.ndarray, common: np.ndarray) -> DataFrame:
-    """Where strings around repeated anchors lie, and, once in each block of texts, their bytes.
+    """Where strings around repeated anchors lie, with the bytes of those that a task meets for the first time.
 
     ``docs`` has an id, ``text_key`` and ``text``.  A string holds all windows in a
-    row with one anchor: fewer than twice ``length`` bytes.
+    row with one anchor: fewer than twice ``length`` bytes.  ``met`` says how often
+    the task had met the string before (2 at most).
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # strings met once, and those met more often
+        seen: tuple[set[int], set[int]] = (set(), set())
         for batch in batches:
-            for block in words.blocks(batch.column("text")):
+            for block in words.blocks(batch.column("text"), BLOCK_BYTES):
                 if len(block.data) < length:
                     continue
-                hashes = grams(block.data)
-                known = inner_windows(block, length) & marked(repeated, hashes)[anchors(hashes, length)]
+                hashes, inside = grams(block.data), inner_windows(block, length)
+                anchor = anchors(hashes, length)
+                first, last = runs(anchor, inside)
+                change = np.zeros(len(inside) + 1, np.int8)
+                known = marked(repeated, hashes[anchor[first]])
+                change[first[known]] += 1
+                change[last[known] + 1] -= 1
                 anchor = anchors(hashes, length, common)
-                first, last = runs(anchor, known)
+                first, last = runs(anchor, np.cumsum(change[:-1], dtype=np.int8) > 0)
                 at, end = anchor[first], last + length
                 digest = words.hashes(block.data, first, end, fold_case=False)
-                new = np.zeros(len(first), bool)
-                new[np.unique(digest ^ words.mix(hashes[at]), return_index=True)[1]] = True
+                data, texts, met = memoryview(block.data), [], []
+                for low, high, key in zip(first.tolist(), end.tolist(), (digest ^ words.mix(hashes[at])).tolist(), strict=True):
+                    times = (key in seen[0]) + (key in seen[1])
+                    if times < 2:
+                        seen[times].add(key)
+                    texts.append(None if times else data[low:high].tobytes())
+                    met.append(times)
                 row = np.searchsorted(block.offsets, first, "right") - 1
-                data = memoryview(block.data)
-                texts = [data[a:b].tobytes() if x else None for a, b, x in zip(first.tolist(), end.tolist(), new, strict=True)]
                 source = pa.array(row + block.first)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -131,35 +146,50 @@ def shared_strings(docs: DataFrame, length: int, repeated: np.ndarray, common: n
                         pa.array(hashes[at].view(np.int64)),
                         pa.array(digest.view(np.int64)),
                         pa.array((at - first).astype(np.int32)),
+                        pa.array(met, pa.int8()),
                         pa.array(texts, pa.binary()),
                     ],
-                    ["doc_id", "text_key", "start", "gram", "digest", "anchor", "string"],
+                    ["doc_id", "text_key", "start", "gram", "digest", "anchor", "met", "string"],
                 )
 
-    columns = f"doc_id {id_type}, text_key long, start long, gram long, digest long, anchor int, string binary"
+    columns = f"doc_id {id_type}, text_key long, start long, gram long, digest long, anchor int, met byte, string binary"
     return docs.select("doc_id", "text_key", "text").mapInArrow(run, columns)
 
 
-def transform(symbols: np.ndarray, string: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def refine(block: np.ndarray, rows: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order ``rows`` within their blocks by ``key``, which ascends with the blocks, and part those that differ.
+
+    ``block`` says for every row at what place of the whole order its block starts.
+    Returns the rows that still share a block, and the places where blocks were parted.
+    """
+    order = np.argsort(key, kind="stable")
+    key, old = key[order], block[rows[order]]
+    fresh, outer = np.ones(len(key) + 1, bool), np.ones(len(key), bool)
+    fresh[1:-1] = key[1:] != key[:-1]
+    outer[1:] = old[1:] != old[:-1]
+    place = np.arange(len(key))
+    place += old - np.maximum.accumulate(np.where(outer, place, 0))
+    block[rows[order]] = np.maximum.accumulate(np.where(fresh[:-1], place, 0))
+    tied = np.empty(len(key), bool)
+    tied[order] = ~(fresh[:-1] & fresh[1:])
+    return rows[tied], place[fresh[:-1] & ~outer]
+
+
+def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix-sort one shard: its Burrows-Wheeler transform and the place that each row stands for.
 
     ``symbols`` holds strings one after another, each closed by a 0 that occurs
-    nowhere else in it; ``string`` numbers them.
+    nowhere else.  Closing symbols count as different, in the order of their strings.
     """
-    n = len(symbols)
-    # closing symbols differ, in the order of their strings
-    rank = np.where(symbols == 0, string, symbols + string[-1] + 1)
-    rank = np.unique(rank, return_inverse=True)[1]
-    step = 1
-    while rank.max() < n - 1:
-        ahead = np.zeros(n, np.int64)
-        ahead[:-step] = rank[step:] + 1
-        rank = np.unique(rank * (n + 1) + ahead, return_inverse=True)[1]
+    n, closing = len(symbols), symbols == 0
+    block, step = np.zeros(n, np.int64), 1
+    rows, _ = refine(block, np.arange(n), np.where(closing, np.arange(n) - n, symbols))
+    while len(rows):
+        rows, _ = refine(block, rows, block[rows] << 32 | block[rows + step])
         step *= 2
     order = np.empty(n, np.int64)
-    order[rank] = np.arange(n)
-    before = np.where(order > 0, symbols[order - 1], 0)
-    return before, order
+    order[block] = np.arange(n)
+    return symbols[order - 1], order
 
 
 def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,26 +205,13 @@ def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray,
     following = np.concatenate([np.argsort(x, kind="stable") + low for x, low in zip(shards, base, strict=False)])
     head = np.concatenate(shards)[following]
     n = len(head)
-    block, common = np.zeros(n, np.int64), np.full(n, depth, np.int64)
-    rows, key = np.arange(n), head << 32
-    # closing symbols are all different
-    key[head == 0] = np.flatnonzero(head == 0) - n
+    block, common, rows = np.zeros(n, np.int64), np.full(n, depth, np.int64), np.arange(n)
+    key = np.where(head == 0, rows - n, head)
     for shared in range(depth):
         if not len(rows):
             break
-        order = np.argsort(key, kind="stable")
-        key, old = key[order], block[rows[order]]
-        fresh = np.ones(len(key) + 1, bool)
-        fresh[1:-1] = key[1:] != key[:-1]
-        outer = np.ones(len(key), bool)
-        outer[1:] = old[1:] != old[:-1]
-        place = np.arange(len(key))
-        place += old - np.maximum.accumulate(np.where(outer, place, 0))
-        common[place[fresh[:-1] & ~outer]] = shared
-        block[rows[order]] = np.maximum.accumulate(np.where(fresh[:-1], place, 0))
-        tied = np.empty(len(key), bool)
-        tied[order] = ~(fresh[:-1] & fresh[1:])
-        rows = rows[tied]
+        rows, parted = refine(block, rows, key)
+        common[parted] = shared
         key = block[rows] << 32 | block[following[rows]]
     common[:1] = 0
     return block, common
@@ -217,34 +234,34 @@ def repeated_parts(strings: list[bytes], anchor: np.ndarray, weight: np.ndarray,
     raw = data.view(">u8").astype(np.uint64)
     symbols = np.unique(raw, return_inverse=True)[1] + 1
     symbols[ends - 1] = 0
-    string = np.repeat(np.arange(len(strings)), cells)
 
-    cuts = ends[np.unique(np.searchsorted(ends, np.arange(SHARD_SYMBOLS, ends[-1] + SHARD_SYMBOLS, SHARD_SYMBOLS)).clip(max=len(ends) - 1))]
+    cuts = np.unique(ends[np.minimum(np.searchsorted(ends, np.arange(0, ends[-1], SHARD_SYMBOLS) + SHARD_SYMBOLS), len(ends) - 1)])
     bounds = list(zip([0, *cuts[:-1].tolist()], cuts.tolist(), strict=True))
-    shards = [transform(symbols[a:b], string[a:b] - string[a]) for a, b in bounds]
+    shards = [transform(symbols[a:b]) for a, b in bounds]
     place = np.concatenate([order + a for (_, order), (a, _) in zip(shards, bounds, strict=True)])
     whole = (length - SYMBOL + 1) // SYMBOL
-    block = merge_transforms([before for before, _ in shards], whole)[0]
+    block, common = merge_transforms([before for before, _ in shards], whole)
+    # a repeated interval is a block with a second member
+    member = np.append(common[1:], 0)[block] >= whole
 
     # windows that start `early` bytes before a whole symbol
     low, high = np.full(len(strings), 1 << 40), np.full(len(strings), -1)
-    owner, first = string[place], place * SYMBOL
+    owner = np.repeat(np.arange(len(strings)), cells)[place]
     for early in range(SYMBOL):
         late = length - early - whole * SYMBOL
-        start = first - early - begin[owner]
-        ok = np.flatnonzero((start >= 0) & (start + length <= size[owner]))
+        start = place * SYMBOL - early - begin[owner]
+        inside = (start >= 0) & (start + length <= size[owner])
+        ok = np.flatnonzero(inside & member)
         at = place[ok]
-        before = raw[at - 1] & np.uint64((1 << 8 * early) - 1) if early else np.zeros(len(at), np.uint64)
-        after = [raw[np.minimum(at + whole + k, len(raw) - 1)] for k in range(-(-late // SYMBOL))]
+        after = [raw[at + whole + k] for k in range(-(-late // SYMBOL))]
         if late % SYMBOL:
             after[-1] = after[-1] >> np.uint64(8 * (SYMBOL - late % SYMBOL))
         key = words.mix(block[ok].astype(np.uint64) + np.uint64(1))
-        for part in (before, *after):
+        for part in (raw[at - 1] & np.uint64((1 << 8 * early) - 1), *after):
             key = words.mix(key ^ part) + np.uint64(0x9E3779B97F4A7C15)
-        _, same = np.unique(key, return_inverse=True)
-        again = np.bincount(same, weight[owner[ok]])[same] > 1 if len(ok) else np.zeros(0, bool)
-        np.minimum.at(low, owner[ok][again], start[ok][again])
-        np.maximum.at(high, owner[ok][again], start[ok][again] + length)
+        again = np.concatenate([ok[words.repeated(key)[0]], np.flatnonzero(inside & (weight[owner] > 1))])
+        np.minimum.at(low, owner[again], start[again])
+        np.maximum.at(high, owner[again], start[again] + length)
     return np.where(high < 0, 0, low), np.maximum(high, 0)
 
 
@@ -286,20 +303,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     buckets = max(1, -(-volume // BUCKET_BYTES))
 
     def settle(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        strings = table["string"].to_pylist()
-        low, high = repeated_parts(strings, table["anchor"].to_numpy(), table["n"].to_numpy(), length)
-        out = table.select(["gram", "digest"]).append_column("low", pa.array(low)).append_column("high", pa.array(high))
+        rows = table.group_by(["gram", "digest"]).aggregate([("string", "max"), ("anchor", "max"), ("gram", "count")]).combine_chunks()
+        weight, anchor = rows["gram_count"].to_numpy(), rows["anchor_max"].to_numpy()
+        low, high = repeated_parts(rows["string_max"].to_pylist(), anchor, weight, length)
+        out = rows.select(["gram", "digest"]).append_column("low", pa.array(low)).append_column("high", pa.array(high))
         return out.filter(pa.array(high > 0))
 
-    parts = (
-        found.groupBy("gram", "digest")
-        .agg(F.first("string", ignorenulls=True).alias("string"), F.first("anchor").alias("anchor"), F.count("*").alias("n"))
-        .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(settle, "gram long, digest long, low long, high long")
-    )
+    # each task sends a string once, and once more without its bytes if it has met it again
+    sent = found.where("met < 2").select("gram", "digest", "anchor", "string", F.pmod("gram", F.lit(buckets)).alias("bucket"))
+    parts = sent.groupBy("bucket").applyInArrow(settle, "gram long, digest long, low long, high long")
     spans = (
-        found.drop("string")
+        found.select("doc_id", "text_key", "start", "gram", "digest")
         .join(parts, ["gram", "digest"])
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
         .agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("a"), (F.col("start") + F.col("high")).alias("b"))).alias("found"))

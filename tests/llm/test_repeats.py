@@ -80,7 +80,7 @@ def test_merged_shards_equal_one_sort():
         part = strings[low : low + 20]
         symbols = np.array([x for s in part for x in [*s, 0]])
         string = np.repeat(np.arange(20), [len(s) + 1 for s in part])
-        shards.append((low, symbols, string, *repeats.transform(symbols, string)))
+        shards.append((low, symbols, string, *repeats.transform(symbols)))
     block, common = repeats.merge_transforms([x[3] for x in shards], 4)
     suffixes = []
     for low, symbols, string, _, order in shards:
