@@ -55,7 +55,7 @@ def top_affiliations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return biblio.top_affiliations(biblio.affiliation_counts(_papers(spark, tables_dir)), n)
 
 
-_AFFILIATION_KEYS_SQL = f"""
+AFFILIATION_KEYS_SQL = f"""
 affiliation_keys AS (
   SELECT DISTINCT p.id, lower(regexp_replace(e, '{_T}', '', 'g')) AS affiliation
   FROM papers p, unnest(string_split(coalesce(p.affiliations, ''), ';')) AS t(e)
@@ -63,7 +63,7 @@ affiliation_keys AS (
 keys AS (SELECT * FROM affiliation_keys WHERE affiliation <> '')"""
 
 AFFILIATION_RANKING_SQL = f"""
-WITH {_AFFILIATION_KEYS_SQL}
+WITH {AFFILIATION_KEYS_SQL}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, affiliation) AS INTEGER) AS rank,
        affiliation, count(*) AS paper_count
 FROM keys GROUP BY affiliation
@@ -74,7 +74,7 @@ SELECT * FROM ({AFFILIATION_RANKING_SQL}) WHERE rank <= 10
 """
 
 NONACADEMIC_AFFILIATION_RANKING_SQL = f"""
-WITH {_AFFILIATION_KEYS_SQL},
+WITH {AFFILIATION_KEYS_SQL},
 kept AS (
   SELECT * FROM keys
   WHERE NOT ({" OR ".join(f"contains(affiliation, '{t}')" for t in biblio.ACADEMIC_TERMS)})

@@ -11,6 +11,7 @@ from atheneum.functions.markup import html_skeleton, strip_markup
 from atheneum.functions.names import has_han, has_latin, normalise_name
 from atheneum.functions.text import TRIM_PATTERN, WS_CLASS, is_blank, utrim
 from atheneum.operators import cleaning, profiles
+from atheneum.sources.exports import read_exports
 from atheneum.sources.tables import read_table
 
 _T = TRIM_PATTERN
@@ -161,9 +162,7 @@ def consolidate_profile_exports(spark: SparkSession, pattern: str) -> DataFrame:
     row's position in the file (a multi-line CSV file is read by one task,
     in order, so a per-task increasing id keeps that position).
     """
-    from atheneum.sources.files import ingest_csv_by_header
-
-    rows = ingest_csv_by_header(spark, pattern).withColumn("__row", F.monotonically_increasing_id())
+    rows = read_exports(spark, pattern)[0].withColumn("__row", F.monotonically_increasing_id())
     rows = rows.select("profile_url", "source_file", "__row",
                        *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in _CONSOLIDATED])
     first = profiles.dedupe_keep_first(rows.where(F.col("profile_url").isNotNull()), ["profile_url"],

@@ -25,8 +25,8 @@ def ingest_files(
 
     CSV is read with every column as text (no inference, so ids such as
     '0012' keep their digits), quoted multi-line fields and doubled quotes.
-    Unreadable files are skipped.  Exports with different headers should be
-    read as separate groups and combined with ``operators.cleaning.union_sources``.
+    Unreadable files are skipped; ``sources.exports.read_exports`` names them, and
+    reads exports whose headers differ.
     """
     reader = spark.read.option("ignoreCorruptFiles", "true")
     if schema is not None:
@@ -40,43 +40,6 @@ def ingest_files(
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def _first_lines(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """Path -> first line of every file matching ``pattern``; only the first
-    line of each file is read (file listing and headers, no data)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    glob = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = glob.getFileSystem(conf)
-    out = {}
-    for st in fs.globStatus(glob) or []:
-        if st.isDirectory():
-            continue
-        stream = fs.open(st.getPath())
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = reader.readLine()
-        finally:
-            stream.close()
-        out[str(st.getPath().toString())] = (line or "").lstrip("\ufeff")
-    return out
-
-
-def ingest_csv_by_header(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read CSV exports whose headers differ: one read per distinct header,
-    then a union by column name (missing columns are NULL).  Every row
-    records its ``source_file``; ids stay text."""
-    groups: dict[str, list[str]] = {}
-    for path, header in _first_lines(spark, pattern).items():
-        groups.setdefault(header, []).append(path)
-    frames = [ingest_files(spark, paths, "csv") for _, paths in sorted(groups.items())]
-    if not frames:
-        raise ValueError(f"no files match {pattern}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def scan_term_list(spark: SparkSession, path: str, drop_prefix: int = 0) -> DataFrame:
     """One term per non-blank line, trimmed; optionally drop a fixed prefix."""
     lines = spark.read.text(path).select(utrim("value").alias("term")).where(F.col("term") != "")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from atheneum.operators.mutate import load_with_rejects
 from atheneum.sources.files import (
     decode_pages,
-    ingest_csv_by_header,
     ingest_files,
     ingest_workbooks,
     rebuild_table,
@@ -32,18 +31,6 @@ def test_csv_ingest_keeps_ids_as_text_and_records_file(spark, scratch_dir):
                    ("b.csv", "7", "Cy", None)]
 
 
-def test_csv_exports_with_different_headers(spark, scratch_dir):
-    d = os.path.join(scratch_dir, "mixed")
-    os.makedirs(d)
-    with open(os.path.join(d, "one.csv"), "w") as fh:
-        fh.write("id,name\n1,Ann\n")
-    with open(os.path.join(d, "two.csv"), "w") as fh:
-        fh.write("name,city,id\nBo,Lindqvar,2\n")
-    df = ingest_csv_by_header(spark, os.path.join(d, "*.csv"))
-    got = sorted((r.source_file, r.id, r.name, r.city) for r in df.collect())
-    assert got == [("one.csv", "1", "Ann", None), ("two.csv", "2", "Bo", "Lindqvar")]
-
-
 def test_term_list(spark, scratch_dir):
     p = os.path.join(scratch_dir, "terms.txt")
     with open(p, "w") as fh:
