@@ -15,13 +15,16 @@ from atheneum.functions.text import WS_CLASS, col_of, utrim
 # '&amp;lt;' decodes once, to '&lt;'.
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
 
+# A quoted attribute value may hold '<' and '>'.  The repeat is possessive, so long tags don't recurse.
+TAG = r"""<(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>"""
+
 CONTROL_CHARS = r"[\x{00}-\x{09}\x{0B}-\x{1F}\x{7F}-\x{9F}]"
 
 
 def strip_markup(c: Column | str) -> Column:
     """Readable text: tags become newlines, six entities are decoded, control
     characters (newline excepted) go, blank-line runs collapse, then trim."""
-    t = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), r"<[^>]*>", "\n")
+    t = F.regexp_replace(F.coalesce(col_of(c), F.lit("")), TAG, "\n")
     for ent, ch in ENTITIES:
         t = F.replace(t, F.lit(ent), F.lit(ch))
     t = F.regexp_replace(t, CONTROL_CHARS, "")
@@ -29,8 +32,7 @@ def strip_markup(c: Column | str) -> Column:
     return utrim(t)
 
 
-# A quoted attribute value may hold '<' and '>'.  The repeat is possessive, so long tags don't recurse.
-_TOKEN = r"""<(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+>|[^<]+|<"""
+_TOKEN = TAG + "|[^<]+|<"
 _TAG = r"(?s)^<\s*(/?)\s*([A-Za-z][A-Za-z0-9:_-]*).*>$"
 
 

@@ -37,21 +37,22 @@ def remove_brackets(c: Column | str) -> Column:
     """Drop every parenthesised part (ASCII or full-width) with its content.
 
     Nesting is respected and an unclosed '(' removes the rest of the text.
-    A character-by-character fold tracks the depth, so any nesting works.
+    A fold over the brackets and the pieces between them tracks the depth, so any
+    nesting works and long texts take time in proportion.
     """
-    chars = F.split(col_of(c), "")
+    pieces = F.regexp_extract_all(col_of(c), F.lit("[(（)）]|[^(（)）]++"), 0)
     init = F.named_struct(F.lit("d"), F.lit(0), F.lit("o"), F.array().cast("array<string>"))
 
-    def step(acc: Column, ch: Column) -> Column:
+    def step(acc: Column, piece: Column) -> Column:
         d = acc["d"]
-        opens = ch.isin(*OPENERS)
-        closes = ch.isin(*CLOSERS) & (d > 0)
+        opens = piece.isin(*OPENERS)
+        closes = piece.isin(*CLOSERS) & (d > 0)
         new_d = F.when(opens, d + 1).when(closes, d - 1).otherwise(d)
         keep = ~opens & ~closes & (d == 0)
-        new_o = F.when(keep, F.array_append(acc["o"], ch)).otherwise(acc["o"])
+        new_o = F.when(keep, F.array_append(acc["o"], piece)).otherwise(acc["o"])
         return F.named_struct(F.lit("d"), new_d, F.lit("o"), new_o)
 
-    folded = F.aggregate(chars, init, step, lambda acc: F.array_join(acc["o"], ""))
+    folded = F.aggregate(pieces, init, step, lambda acc: F.array_join(acc["o"], ""))
     return F.when(col_of(c).isNull(), F.lit(None)).otherwise(folded)
 
 

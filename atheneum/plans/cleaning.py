@@ -350,7 +350,7 @@ def candidate_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 CANDIDATE_PAGE_TEXT_SQL = f"""
 SELECT id, regexp_replace(regexp_replace(regexp_replace(
          replace(replace(replace(replace(replace(replace(
-           regexp_replace(coalesce(html_info, ''), '<[^>]*>', '\n', 'g'),
+           regexp_replace(coalesce(html_info, ''), '<(=\\s*"[^"]*"|=\\s*''[^'']*''|[^<>])*>', '\n', 'g'),
            '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', ' '), '&amp;', '&'),
          '[\\x{{00}}-\\x{{09}}\\x{{0B}}-\\x{{1F}}\\x{{7F}}-\\x{{9F}}]', '', 'g'),
          '\n{WS_CLASS}*\n', '\n\n', 'g'),

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from atheneum.functions.markup import html_skeleton, strip_markup
+from atheneum.functions.names import remove_brackets
 from atheneum.functions.names import normalise_name
 from atheneum.functions.text import is_json
 from atheneum.operators import cleaning, mutate, profiles, reports, search
@@ -43,6 +44,13 @@ def test_long_values_do_not_overflow_the_regex_engine(spark):
     (found,) = _column(spark, ["x" * 200_000 + " 王a"], search.tokens(F.col("v")))
     assert [len(t) for t in found] == [200_000, 1, 1]
     assert _column(spark, ["<p>" * 20_000 + "hi"], strip_markup("v")) == ["hi"]
+    quoted = ['<p title="a>b">hi</p>', "<p title = 'a>b<c'>hi", '<p title="x>hi', "1 < 2 <b>hi</b>"]
+    assert _column(spark, quoted, strip_markup("v")) == ["hi", "hi", "hi", "1 < 2 \nhi"]
+
+
+def test_long_bracketed_names(spark):
+    values = ["Ann (née " + "b" * 100_000 + ") Lee", "a" * 100_000 + "(" * 50, "x) (y（z) w）v", "()" * 50_000 + "Bo"]
+    assert _column(spark, values, remove_brackets("v")) == ["Ann  Lee", "a" * 100_000, "x) v", "Bo"]
 
 
 def test_ids_keep_every_digit(spark):
