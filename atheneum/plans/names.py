@@ -92,10 +92,10 @@ def scholar_candidate_name_grades(spark: SparkSession, tables_dir: str) -> DataF
         "id", "teacher_id", "teacher_name", page_name().alias("page_name")
     )
     all_names = c.select(F.col("teacher_name").alias("n")).unionByName(c.select(F.col("page_name").alias("n")))
-    v = names.name_variant_table(all_names, "n").groupBy("name").agg(F.collect_set("variant").alias("vs"))
+    v = names.name_key_table(all_names, "n")
     graded = (
-        c.join(v.withColumnRenamed("name", "teacher_name").withColumnRenamed("vs", "va"), "teacher_name", "left")
-        .join(v.withColumnRenamed("name", "page_name").withColumnRenamed("vs", "vb"), "page_name", "left")
+        c.join(v.toDF("teacher_name", "va"), "teacher_name", "left")
+        .join(v.toDF("page_name", "vb"), "page_name", "left")
     )
     return graded.select(
         "id", "teacher_id", "teacher_name", "page_name",

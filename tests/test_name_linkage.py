@@ -93,6 +93,16 @@ def test_candidate_grades_equal_plain_python(spark, sf001):
         assert r.grade == want, (a, b)
 
 
+def test_every_reading_links(spark):
+    pairs = [("王行", "Wang Hang"), ("王行", "Wang Xing"), ("王行", "Xing, Wang"), ("王乐", "Wang, Y."), ("王乐", "L. Wang"),
+             ("单行", "Shan Hang"), ("曾乐行", "Zeng Yue-Xing"), ("王" + "行" * 30, "Wang Hang"), ("王" + "行乐" * 6, "Wang Xing")]
+    others = [("王行", "Wang Lei"), ("王行", "Li Hang"), ("王" + "行" * 30, "Wang Lei")]
+    rows = [(a, b, k) for k, (a, b) in enumerate(pairs + others)]
+    table = spark.createDataFrame(rows, "han string, latin string, k int")
+    found = names.name_match_join(table.select("han", "k"), table.select("latin", "k"), "han", "latin", "k").collect()
+    assert sorted((r.han, r.latin) for r in found) == sorted(pairs)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_variant_search_finds_every_exact_name_occurrence(spark, data_root, folder):
     import os
