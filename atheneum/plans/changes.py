@@ -16,7 +16,6 @@ from atheneum.operators.diff import snapshot_diff
 from atheneum.session import fresh_folder
 from atheneum.sources.tables import read_table
 from atheneum.streaming import cdc, messages, runners
-from atheneum.streaming.change_store import ChangeStore
 
 DATABASE = "scholar_db"
 BASE = "derived_intl_teacher_data"
@@ -67,11 +66,16 @@ def _source(tables_dir: str, table: str = "binlog_entries") -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
 
 
+def _written(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """What all micro-batches of a stream have written, with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(folder).select(like.columns)
+
+
 def cdc_normalised_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event per changed row of the change log."""
     folder = fresh_folder(spark, "change-events")
     runners.run_normalise(spark, _source(tables_dir), f"{folder}/events", f"{folder}/offsets")
-    return spark.read.schema(change_events(spark, tables_dir).schema).parquet(f"{folder}/events")
+    return _written(spark, f"{folder}/events", change_events(spark, tables_dir))
 
 
 CDC_NORMALISED_EVENTS_SQL = """
@@ -115,15 +119,14 @@ def cdc_action_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prioritised follow-up actions for scholar change events."""
     folder = fresh_folder(spark, "change-actions")
     runners.run_routing(spark, _source(tables_dir), f"{folder}/actions", f"{folder}/offsets", SCHOLAR_RULES, KEY_FIELDS, DATABASE)
-    like = routed_actions(spark, tables_dir)
-    return spark.read.schema(like.schema).parquet(f"{folder}/actions").select(like.columns)
+    return _written(spark, f"{folder}/actions", routed_actions(spark, tables_dir))
 
 
 def action_message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed actions as JSON messages under 'plugin.<action>'."""
     folder = fresh_folder(spark, "action-messages")
     runners.run_publish(spark, _source(tables_dir), f"{folder}/messages", f"{folder}/offsets", SCHOLAR_RULES, KEY_FIELDS, DATABASE)
-    return spark.read.schema("routing_key string, body string").json(f"{folder}/messages")
+    return spark.read.schema("routing_key string, body string").json(f"{folder}/messages").select("routing_key", "body")
 
 
 def base_table_events(events: DataFrame) -> DataFrame:
@@ -133,11 +136,9 @@ def base_table_events(events: DataFrame) -> DataFrame:
 def cdc_apply_scholars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scholar base table rebuilt from the whole change stream."""
     folder = fresh_folder(spark, "scholar-changes")
-    runners.run_apply(spark, _source(tables_dir), f"{folder}/store", f"{folder}/offsets", base_table_events, "id")
-    decisions = ChangeStore(spark, f"{folder}/store").read()
-    if decisions is None:
-        decisions = cdc.keyed_decisions(change_events(spark, tables_dir).limit(0), "id")
-    return cdc.live_rows(decisions, "id", APPLIED_FIELDS)
+    runners.run_apply(spark, _source(tables_dir), f"{folder}/changes", f"{folder}/offsets", base_table_events, "id")
+    like = cdc.keyed_decisions(change_events(spark, tables_dir), "id")
+    return cdc.live_rows(cdc.latest_decisions(_written(spark, f"{folder}/changes", like)), "id", APPLIED_FIELDS)
 
 
 def applied_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

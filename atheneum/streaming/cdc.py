@@ -2,8 +2,7 @@
 
 ``normalise``, ``fan_out``, ``changed_fields`` and ``route`` are stateless
 column work, so the same function serves a batch table and a stream.
-``keyed_decisions`` finds the latest change of every key; ``change_store`` keeps
-them, tombstones included, from batch to batch.
+``keyed_decisions`` finds the latest change of every key, tombstones included.
 """
 
 from __future__ import annotations
@@ -46,10 +45,9 @@ def normalise(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     event_type, before, after, executed_at).
 
     Transaction markers and unknown event types are dropped and a replayed
-    entry (same ``seq``) counts once, also on a stream, whose state keeps every
-    log position seen: segments may arrive in any order and however late, and
-    none is dropped.  With ``dedupe=False`` replays pass through and no state is
-    kept (for consumers that take the latest change of a key).
+    entry (same ``seq``) counts once.  With ``dedupe=False`` replays pass through:
+    for consumers that take the latest change of a key, and for streams, whose
+    ``runners`` remember handled positions as intervals.
     """
     rows = entries.where((F.col("entry_type") == "ROWDATA") & F.col("event_type").isin(*ROW_TYPES))
     if dedupe:

@@ -8,8 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from atheneum.plans import changes
-from atheneum.streaming import cdc, messages, runners
-from atheneum.streaming.change_store import ChangeStore
+from atheneum.streaming import cdc, messages, positions, runners
 from tests.oracle import rows_of
 
 
@@ -66,27 +65,42 @@ def test_apply_stream_keeps_tombstones_and_equals_batch(spark, sf001, scratch_di
     for i in (2, 0, 1):
         _deliver(staged, f"part={i}", src)
         runners.run_apply(spark, src, store_root, ckpt, changes.base_table_events, "id", max_files=1)
-        if i == 0:
-            ChangeStore(spark, store_root).compact()
-    live = cdc.live_rows(ChangeStore(spark, store_root).read(), "id", changes.APPLIED_FIELDS)
+    changed = spark.read.parquet(store_root).drop("batch")
+    live = cdc.live_rows(cdc.latest_decisions(changed), "id", changes.APPLIED_FIELDS)
     batch = changes.applied_changes(spark, sf001)
     assert _flat(live) == _flat(batch)
 
 
-def test_a_batch_of_changes_writes_only_its_own_keys(spark, scratch_dir):
-    def decisions(*rows):
-        return spark.createDataFrame(rows, "key string, last_seq long, last_pos int, deleted boolean, after map<string,string>")
-
-    store = ChangeStore(spark, os.path.join(scratch_dir, "store"))
-    assert store.read() is None
-    store.append(decisions(*[(str(k), 1, 1, False, {"v": "a"}) for k in range(50)]))
-    store.append(decisions(("7", 5, 1, True, {})))
-    assert spark.read.parquet(os.path.join(store.root, "segment-2")).count() == 1
-    store.compact()
-    # an older change that comes late must not bring the deleted row back
-    store.append(decisions(("7", 3, 1, False, {"v": "b"}), ("8", 6, 1, False, {"v": "c"})))
-    found = {r.key: r for r in store.read().collect()}
-    assert (len(found), found["7"].deleted, found["8"].after, found["9"].after) == (50, True, {"v": "c"}, {"v": "a"})
+def _log(spark, *stretches):
+    rows = [(k,) for low, high in stretches for k in range(low, high)]
+    return spark.createDataFrame(rows, "seq long").select(
+        "seq", F.lit("ROWDATA").alias("entry_type"), F.lit("d").alias("db_name"), F.lit("t").alias("table_name"),
+        F.lit("DELETE").alias("event_type"),
+        F.expr("array(struct(array(struct('id' as name, string(seq) as value)) as before, array() as after))").cast(
+            cdc.ENTRY_SCHEMA["rows"].dataType).alias("rows"),
+        F.current_timestamp().alias("executed_at"),
+    )
+
+
+def test_late_and_replayed_segments_with_little_state(spark, scratch_dir):
+    edge = positions.BLOCK
+    deliveries = [
+        [(edge - 3000, edge - 2000)],
+        [(edge - 1000, edge + 500)],
+        [(edge - 2500, edge - 1500), (edge + 100, edge + 600)],
+        # the late segment closes the gap, and all comes once more
+        [(edge - 2000, edge - 1000), (edge - 3000, edge + 600)],
+    ]
+    src, sink, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    for k, stretches in enumerate(deliveries):
+        _log(spark, *stretches).coalesce(1).write.parquet(os.path.join(scratch_dir, f"staged/part={k}"))
+        _deliver(os.path.join(scratch_dir, "staged"), f"part={k}", src)
+        runners.run_normalise(spark, src, sink, ckpt)
+    found = sorted(r.seq for r in spark.read.parquet(sink).select("seq").collect())
+    assert found == list(range(edge - 3000, edge + 600))
+    kept = spark.read.parquet(f"{ckpt}/positions/batch=3").collect()
+    assert sorted((r.block, r.first, r.last) for r in kept) == [(0, edge - 3000, edge - 1), (1, edge, edge + 599)]
 
 
 def test_dead_letter_stream_partitions_every_message(spark, sf001, scratch_dir):
@@ -112,7 +126,7 @@ def test_routing_stream_writes_by_priority(spark, sf001, scratch_dir):
     entries.repartition(2).write.parquet(src)
     sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
     runners.run_routing(spark, src, sink, ckpt, changes.SCHOLAR_RULES, changes.KEY_FIELDS, changes.DATABASE)
-    assert {d.split("=")[1] for d in os.listdir(sink) if d.startswith("priority=")} <= {"high", "normal", "low"}
+    assert {d.split("=")[1] for d in os.listdir(f"{sink}/batch=0") if d.startswith("priority=")} == {"high", "normal", "low"}
     streamed = spark.read.parquet(sink)
     batch = changes.routed_actions(spark, sf001)
     assert _flat(streamed.select(*batch.columns)) == _flat(batch)
