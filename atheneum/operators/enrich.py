@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from atheneum.functions.markup import strip_markup
 from atheneum.functions.text import is_json, utrim
-from atheneum.sources.keyed_store import path_exists
+from atheneum.sources.tables import path_exists
 
 Model = Callable[[list[str]], list[str]]
 

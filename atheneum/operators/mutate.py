@@ -1,7 +1,7 @@
 """Changes to keyed tables as pure functions from the old table to the new.
 
-Saving the result is the caller's choice (``sources.keyed_store`` writes a
-new version); these functions only describe the new rows.
+Saving the result is the caller's choice (``sources.keyed`` rewrites the touched
+buckets of a table); these functions only describe the new rows.
 """
 
 from __future__ import annotations

@@ -16,8 +16,7 @@ from atheneum.functions.text import split_list, utrim
 from atheneum.operators import biblio, cleaning, enrich, names, reports
 from atheneum.operators.enrich import Model
 from atheneum.plans.cleaning import first_profiles
-from atheneum.sources.keyed_store import path_exists
-from atheneum.sources.tables import read_table
+from atheneum.sources.tables import path_exists, read_table
 
 TAXONOMY_LIMIT = 10_000
 

@@ -9,8 +9,7 @@ from atheneum.functions.text import lower_keys
 from atheneum.operators.biblio import publication_year
 from atheneum.operators.cleaning import skip_processed
 from atheneum.operators.patents import applicant_pieces
-from atheneum.sources.keyed_store import path_exists
-from atheneum.sources.tables import read_table
+from atheneum.sources.tables import path_exists, read_table
 
 
 def organisation_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 
 from atheneum.plans import bibliometrics, changes, cleaning, documents, scholars
-from atheneum.sources.keyed_store import KeyedTable
 from atheneum.streaming import cdc, runners
 from tests.oracle import rows_of
 
@@ -51,14 +50,11 @@ def test_scholar_store_upsert_twice_is_stable(spark, sf001, scratch_dir):
     s = spark.read.parquet(f"{sf001}/scholars.parquet").select(
         "teacher_id", "id", "school_name", "derived_teacher_name", "email", "updated_at")
     cut = F.lit(documents.UPSERT_CUTOFF)
-    store = KeyedTable(spark, os.path.join(scratch_dir, "scholar_docs"), "teacher_id")
-    documents.apply_scholar_batch(store, s.where(F.col("updated_at") < cut))
-    documents.apply_scholar_batch(store, s.where(F.col("updated_at") >= cut))
-    once = store.read().collect()
-    documents.apply_scholar_batch(store, s.where(F.col("updated_at") >= cut))
-    assert rows_of(store.read().collect()) == rows_of(once)
+    folder = os.path.join(scratch_dir, "scholar_docs")
+    documents.apply_scholar_batch(s.where(F.col("updated_at") < cut), folder)
+    once = documents.apply_scholar_batch(s.where(F.col("updated_at") >= cut), folder).collect()
+    assert rows_of(documents.apply_scholar_batch(s.where(F.col("updated_at") >= cut), folder).collect()) == rows_of(once)
     assert rows_of(once) == rows_of(documents.scholar_document_upsert(spark, sf001).collect())
-    assert len(store.versions()) == 3
 
 
 def test_taxonomy_json_trees(spark, sf001, scratch_dir):
@@ -100,13 +96,13 @@ def test_publish_stream_bodies_parse(spark, sf001, scratch_dir):
 
 def test_document_tables_replace_same_ids(spark, sf001, scratch_dir):
     papers = spark.read.parquet(f"{sf001}/papers.parquet")
-    store = KeyedTable(spark, os.path.join(scratch_dir, "paper_docs"), "id")
+    store = os.path.join(scratch_dir, "paper_docs")
     documents.sync_paper_documents(papers.where("id % 2 = 0"), store)
     changed = papers.withColumn("title", F.concat(F.lit("v2 "), F.coalesce("title", F.lit(""))))
     out = documents.sync_paper_documents(changed, store)
     assert out.count() == papers.count() and out.select("id").distinct().count() == papers.count()
     assert out.where(~F.col("title").startswith("v2 ")).count() == 0
-    scholars_store = KeyedTable(spark, os.path.join(scratch_dir, "scholar_docs"), "id")
+    scholars_store = os.path.join(scratch_dir, "scholar_docs")
     s = spark.read.parquet(f"{sf001}/scholars.parquet")
     first = documents.sync_scholar_documents(s, scholars_store).collect()
     again = documents.sync_scholar_documents(s, scholars_store).collect()

@@ -14,7 +14,7 @@ from atheneum.functions.name_variants import name_variants
 from atheneum.operators import enrich, names
 from atheneum.plans import documents
 from atheneum.sources.jdbc import jdbc_append, jdbc_scan, range_partitioned_scan
-from atheneum.sources.keyed_store import KeyedTable, SegmentedTable
+from atheneum.sources.keyed import load_new_rows, read_loaded, upsert
 from tests.oracle import rows_of
 
 
@@ -25,49 +25,41 @@ def test_resumed_paper_load_equals_one_full_run(spark, sf001):
     assert full.count() == spark.read.parquet(f"{sf001}/papers.parquet").count()
 
 
-def test_patent_load_keeps_text_mark_and_resumes(spark, sf001, scratch_dir):
-    store = SegmentedTable(spark, os.path.join(scratch_dir, "patents"))
-    src = spark.read.parquet(f"{sf001}/patents.parquet")
+def test_patent_load_resumes_after_the_largest_text_key(spark, sf001, scratch_dir):
     from atheneum.operators.documents import patent_documents
 
-    documents.incremental_load(src, store, "patent_id", patent_documents, "string", limit=100)
-    first_mark = store.state()["mark"]
-    assert isinstance(first_mark, str)
-    documents.incremental_load(src, store, "patent_id", patent_documents, "string")
-    documents.incremental_load(src, store, "patent_id", patent_documents, "string")  # nothing new
-    assert store.read().count() == src.count()
-    assert store.state()["mark"] == src.agg(F.max("patent_id")).first()[0]
-    assert store.state()["version"] == 2
-
-
-def test_stopped_run_is_redone_from_the_mark(spark, sf001, scratch_dir):
-    from atheneum.operators.documents import paper_documents
-
-    store = SegmentedTable(spark, os.path.join(scratch_dir, "papers"))
-    src = spark.read.parquet(f"{sf001}/papers.parquet")
-
-    def shape(df):
-        return paper_documents(df, split=False)
-
-    documents.incremental_load(src, store, "id", shape, "bigint", limit=500)
-    # A second run wrote its segment and stopped before committing its mark.
-    src.where("id > 999999999").transform(shape).write.parquet(f"{store.root}/segments/seg=000002")
-    assert store.read().count() == 500
-    documents.incremental_load(src, store, "id", shape, "bigint")
-    assert store.read().count() == src.count()
-    assert store.read().select("id").distinct().count() == src.count()
-
-
-def test_uncommitted_version_is_never_read(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "t")
-    store = KeyedTable(spark, root, "k")
-    store.commit(spark.createDataFrame([("a", 1)], "k string, v int"), mark=1, mark_type="int")
-    # A later run died after writing its data but before its state.
-    spark.createDataFrame([("a", 2)], "k string, v int").write.parquet(f"{root}/v=000002/data")
-    assert [tuple(r) for r in store.read().collect()] == [("a", 1)]
-    store.commit(spark.createDataFrame([("b", 3)], "k string, v int"), mark=3, mark_type="int")
-    assert [tuple(r) for r in store.read().collect()] == [("b", 3)]
-    assert store.latest().number == 3
+    src = spark.read.parquet(f"{sf001}/patents.parquet")
+    assert load_new_rows(src, scratch_dir, "patent_id", patent_documents, limit=100)
+    assert load_new_rows(src, scratch_dir, "patent_id", patent_documents)
+    assert not load_new_rows(src, scratch_dir, "patent_id", patent_documents)
+    loaded = read_loaded(spark, scratch_dir)
+    assert loaded.count() == src.count() == loaded.select("patent_id").distinct().count()
+    assert spark.read.parquet(f"{scratch_dir}/rows/batch=0").count() == 100
+
+
+def test_stopped_load_is_done_again(spark, scratch_dir):
+    src = spark.createDataFrame([(k, f"v{k}") for k in range(1, 10)] + [(None, "lost")], "id long, v string")
+    load_new_rows(src, scratch_dir, "id", lambda df: df, limit=4)
+    # a later load stopped after some of its files, the largest key among them
+    src.where("id = 9").write.parquet(f"{scratch_dir}/rows/batch=1")
+    os.remove(f"{scratch_dir}/rows/batch=1/_SUCCESS")
+    assert load_new_rows(src, scratch_dir, "id", lambda df: df)
+    assert sorted(r.id for r in read_loaded(spark, scratch_dir).collect()) == list(range(1, 10))
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects").collect()
+    assert [(r.error_type, r.row) for r in rejects] == [("missing_key", '{"v":"lost"}')]
+
+
+def test_upsert_leaves_untouched_buckets_alone(spark, scratch_dir):
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(f"{scratch_dir}/t") for f in names if f.endswith(".parquet")}
+
+    upsert(spark.range(1000).selectExpr("id", "'old' as v", "0 as at"), f"{scratch_dir}/t", "id")
+    before = files()
+    change = spark.createDataFrame([(5, "new", 1), (5, "newest", 2), (None, "none", 0)], "id long, v string, at int")
+    for _ in range(2):
+        found = {r.id: r.v for r in upsert(change, f"{scratch_dir}/t", "id", ["at"]).collect()}
+        assert (len(found), found[5], found[None], found[6]) == (1001, "newest", "none", "old")
+    assert len(before - files()) <= 2 < len(before)
 
 
 def test_jdbc_append_and_range_scan_round_trip(spark, sf001):
@@ -105,7 +97,9 @@ def test_long_entries_have_few_variants(spark):
     junk = " ".join(f"word{i}" for i in range(400))  # made-up text standing in for a broken author entry
     assert junk in name_variants(junk, names.pinyin_syllables(spark), {})
     assert len(name_variants(junk, frozenset(), {})) < 1000
-    assert len(name_variants("王" * 12, frozenset(), {"王": ["wang", "wong", "ong"]})) < 500
+    # in proportion to the length, not to the combinations of readings
+    short, long = (len(name_variants("王" * n, frozenset(), {"王": ["wang", "wong", "ong"]})) for n in (12, 24))
+    assert long < 3 * short
 
 
 def test_han_variants_use_readings_and_compound_surnames(spark):
@@ -189,8 +183,7 @@ def test_paper_sync_from_a_database_by_key_ranges(spark, sf001, scratch_dir):
     url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:10]};create=true"
     papers = spark.read.parquet(f"{sf001}/papers.parquet")
     jdbc_append(papers, url, "RAW_PAPERS", batch=500)
-    store = KeyedTable(spark, os.path.join(scratch_dir, "docs"), "id")
-    docs = documents.sync_paper_documents_jdbc(spark, url, "RAW_PAPERS", store, stride=300)
+    docs = documents.sync_paper_documents_jdbc(spark, url, "RAW_PAPERS", os.path.join(scratch_dir, "docs"), stride=300)
     assert docs.count() == papers.count() and docs.select("id").distinct().count() == papers.count()
     want = {r.id: r.author_list for r in documents.paper_document_sync(spark, sf001).collect()}
     got = {r.id: r.author_list for r in docs.collect()}
