@@ -321,34 +321,25 @@ def align_authors_affiliations(papers: DataFrame, target: str) -> DataFrame:
 # Load progress
 # --------------------------------------------------------------------------
 
-def lower_median(df: DataFrame, col: str, accuracy: int = 10000) -> int | None:
-    """Exact lower median of ``col`` without gathering the column anywhere.
+def lower_median(df: DataFrame, col: str, bins: int = 1024) -> int | None:
+    """Exact lower median of an integer column, without sorting or gathering it.
 
-    An approximate quantile pair brackets the answer; only the rows inside
-    the bracket (about 2/accuracy of the table) are sorted to find the exact
-    value.  Falls back to a distributed exact numbering if the bracket
-    misses, which the quantile error bound makes unlikely.
+    Counts in ``bins`` equal ranges tell which range holds the median; that range is
+    divided again until it is a single value (seven passes at most, two or three for
+    dense keys).  The range filter reaches the scan, and NULLs are left out.
     """
-    eps = 4.0 / accuracy
-    row = df.agg(
-        F.count(col).alias("n"),
-        F.percentile_approx(col, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
-    ).first()
-    n = row["n"]
-    if not n:
-        return None
-    k = (n + 1) // 2
-    lo, hi = row["q"]
-    inner = df.where(F.col(col).isNotNull())
-    below = inner.where(F.col(col) < lo).count()
-    window = inner.where((F.col(col) >= lo) & (F.col(col) <= hi))
-    want = k - below
-    if 1 <= want:
-        hit = window.select(col).orderBy(col).offset(want - 1).limit(1).first()
-        if hit is not None and inner.where(F.col(col) <= hit[0]).count() >= k:
-            return hit[0]
-    numbered = number_rows(inner.select(col), (F.col(col).asc(),), "__pos", "bigint")
-    return numbered.where(F.col("__pos") == k).first()[0]
+    bounds = df.agg(F.min(col).alias("low"), F.max(col).alias("high"), F.count(col).alias("n")).first()
+    low, high, place = bounds.low, bounds.high, (bounds.n + 1) // 2
+    while low is not None and low < high:
+        width = -(-(high - low + 1) // bins)
+        part = F.expr(f"(cast(`{col}` as decimal(20,0)) - {low}) div {width}")
+        inside = df.where(F.col(col).between(low, high))
+        for r in sorted(inside.groupBy(part.alias("part")).count().collect()):
+            if place <= r["count"]:
+                low, high = low + r.part * width, min(high, low + (r.part + 1) * width - 1)
+                break
+            place -= r["count"]
+    return low
 
 
 def load_progress(df: DataFrame, key: str, mark) -> DataFrame:

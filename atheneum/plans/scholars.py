@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atheneum.functions.text import TRIM_PATTERN, ranking_bound, split_list, utrim
 from atheneum.operators import reports, search
 from atheneum.operators.ranking import number_rows
+from atheneum.operators.text_index import build_index, search_index
+from atheneum.session import fresh_folder
 from atheneum.sources.tables import read_table
 
 _T = TRIM_PATTERN
@@ -77,6 +81,44 @@ WHERE r <= 10
 """
 
 
+def roster_scholar_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every roster row without a scholar id, the ``k`` scholars that match its name and school best."""
+
+    def described(name: str) -> F.Column:
+        return F.concat_ws(" ", F.coalesce(name, F.lit("")), F.coalesce("school_name", F.lit(""))).alias("text")
+
+    index, folder = f"scholar_index_{uuid.uuid4().hex}", fresh_folder(spark, "scholar-index")
+    build_index(_scholars(spark, tables_dir).select("id", described("derived_teacher_name")), "id", "text", index, folder)
+    unknown = read_table(spark, tables_dir, "roster_rows").where(F.coalesce(utrim("teacher_id"), F.lit("")) == "")
+    rows = unknown.select("source_file", "row_num", described("teacher_name")).dropDuplicates(["source_file", "row_num"])
+    return search_index(rows, "text", index, k).select("source_file", "row_num", "position", "id", "score")
+
+
+ROSTER_SCHOLAR_SUGGESTIONS_SQL = rf"""
+WITH docs AS (
+  SELECT id, regexp_extract_all(lower(coalesce(derived_teacher_name, '') || ' ' || coalesce(school_name, '')),
+                                '\p{{Han}}|(?:[^\p{{Han}}\P{{L}}]|\p{{N}})+') AS toks
+  FROM scholars
+),
+stats AS (SELECT count(*) AS n, avg(len(toks)) AS avglen FROM docs),
+q AS (
+  SELECT DISTINCT source_file, row_num, unnest(regexp_extract_all(
+    lower(coalesce(teacher_name, '') || ' ' || coalesce(school_name, '')), '\p{{Han}}|(?:[^\p{{Han}}\P{{L}}]|\p{{N}})+')) AS tok
+  FROM roster_rows WHERE regexp_replace(coalesce(teacher_id, ''), '{TRIM_PATTERN}', '', 'g') = ''
+),
+hits AS (SELECT d.id, len(d.toks) AS dl, t.tok, count(*) AS tf FROM docs d, unnest(d.toks) AS t(tok) GROUP BY 1, 2, 3),
+dfreq AS (SELECT tok, count(*) AS n_t FROM hits GROUP BY tok),
+scored AS (
+  SELECT q.source_file, q.row_num, h.id, round(sum(ln(1 + (s.n - f.n_t + 0.5) / (f.n_t + 0.5)) * h.tf * 2.2
+                   / (h.tf + 1.2 * (0.25 + 0.75 * h.dl / s.avglen))), 6) AS score
+  FROM q JOIN hits h USING (tok) JOIN dfreq f USING (tok), stats s GROUP BY 1, 2, 3
+)
+SELECT source_file, row_num, CAST(r AS INTEGER) AS position, id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file, row_num ORDER BY score DESC, id) AS r FROM scored WHERE score > 0)
+WHERE r <= 5
+"""
+
+
 def scholar_facet_counts(
     spark: SparkSession, tables_dir: str, regions: tuple[str, ...] = ("USA", "Germany")
 ) -> DataFrame:
