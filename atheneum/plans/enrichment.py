@@ -15,6 +15,7 @@ from atheneum.functions.markup import strip_markup
 from atheneum.functions.text import split_list, utrim
 from atheneum.operators import biblio, cleaning, enrich, names, reports
 from atheneum.operators.enrich import Model
+from atheneum.operators.placement import place
 from atheneum.plans.cleaning import first_profiles
 from atheneum.sources.tables import path_exists, read_table
 
@@ -137,6 +138,17 @@ def business_domain_subjects(spark: SparkSession, tables_dir: str, model: Model,
         F.array_sort(F.array_intersect(chosen, allowed)), F.array().cast("array<string>")).alias("subjects"))
 
 
+def paper_subject_placement(spark: SparkSession, tables_dir: str, model: Model, **kw) -> DataFrame:
+    """Where every paper belongs in the subject taxonomy: the ids from the root to the subject, and the last one's name."""
+    papers = read_table(spark, tables_dir, "papers").select("id", "title", "keywords")
+    domains = read_table(spark, tables_dir, "domains").select("id", "name", "parent")
+    subject = _lines(("Title", F.col("title")), ("Keywords", F.col("keywords")))
+    placed = place(papers, F.when(F.coalesce("title", "keywords").isNotNull(), subject), domains, "choose_subject", model, **kw)
+    last = placed.withColumn("subject_id", F.get("path", F.size("path") - 1))
+    named = domains.select(F.col("id").alias("subject_id"), F.col("name").alias("subject"))
+    return last.join(named, "subject_id", "left").select("id", "path", "subject_id", "subject")
+
+
 _PARTS = ("basics", "work", "education", "achievements")
 
 

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atheneum.functions.json_keys import camel_json
+from atheneum.functions.text import is_json, utrim
 from atheneum.operators import biblio
 from atheneum.plans.bibliometrics import AFFILIATION_KEYS_SQL
 from atheneum.session import fresh_folder
@@ -19,6 +21,18 @@ PROFILE_COLUMNS = (
 )
 ORGANISATION_COLUMNS = "organisation string, paper_id bigint, title string, paper_source string, part string"
 DEFAULT_ORGANISATION = "zentrix co., ltd."
+JSON_SECTIONS = {
+    "currentCompany": "current_company",
+    "experience": "experience",
+    "education": "education",
+    "certifications": "certifications",
+    "publications": "publications",
+    "patents": "patents",
+    "projects": "projects",
+    "honorsAndAwards": "honors_and_awards",
+    "organizations": "organizations",
+    "volunteerExperience": "volunteer_experience",
+}
 
 
 def _new_table(spark: SparkSession, kind: str, columns: str, parts: tuple[str, ...] = ()) -> str:
@@ -86,3 +100,21 @@ SELECT k.affiliation AS organisation, f.id AS paper_id, f.title, f.paper_source
 FROM keys k JOIN firsts f ON f.id = k.id
 WHERE k.affiliation <> '{DEFAULT_ORGANISATION}' OR f.id = f.first_id
 """
+
+
+def profile_full_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile with all its JSON sections as one JSON text, keys in camel case.
+
+    Fields that no schema declares stay.  Blank and malformed sections are null;
+    ``malformed_profile_sections`` lists the latter.
+    """
+    fields = [F.concat(F.lit(f'"{name}":'), F.coalesce(camel_json(column), F.lit("null"))) for name, column in JSON_SECTIONS.items()]
+    document = F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+    return read_table(spark, tables_dir, "profiles").select("source_file", "profile_url", document.alias("document"))
+
+
+def malformed_profile_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``source_file``, ``profile_url`` and ``section`` of every section that holds text but no JSON value."""
+    broken = [F.when((utrim(column) != "") & ~is_json(column), F.lit(column)) for column in JSON_SECTIONS.values()]
+    profiles = read_table(spark, tables_dir, "profiles")
+    return profiles.select("source_file", "profile_url", F.explode(F.array_compact(F.array(*broken))).alias("section"))
