@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from atheneum.functions.text import TRIM_PATTERN, ranking_bound, split_list, utrim
 from atheneum.operators import reports, search
+from atheneum.operators.centrality import centrality
 from atheneum.operators.ranking import number_rows
 from atheneum.operators.text_index import build_index, search_index
 from atheneum.session import fresh_folder
@@ -223,6 +224,16 @@ WHERE position <= 20
 """
 
 
+def scholar_network_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each person is in the co-author network, and how many people they are linked to."""
+    pairs = read_table(spark, tables_dir, "coauthors").where(
+        (F.col("teacher_id") != F.col("partner_id")) & (F.col("num_cooperation") > 0)
+    )
+    ends = F.least("teacher_id", "partner_id").alias("a"), F.greatest("teacher_id", "partner_id").alias("b")
+    links = pairs.groupBy(*ends).agg(F.max("num_cooperation").alias("weight"))
+    return centrality(links).select(F.col("node").alias("person_id"), "score", "link_count")
+
+
 def interest_stream_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-by-keyword count grid per scholar."""
     return reports.keyword_year_matrix(read_table(spark, tables_dir, "interest_trends"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from atheneum.plans import bibliometrics, changes, cleaning, documents, publishing, research, scholars
+from atheneum.plans import bibliometrics, changes, cleaning, documents, publishing, research, scholars, trends
 from tests.oracle import assert_same
 
-MODULES = (bibliometrics, changes, cleaning, documents, publishing, research, scholars)
+MODULES = (bibliometrics, changes, cleaning, documents, publishing, research, scholars, trends)
 
 
 def _pairs():
