@@ -17,15 +17,26 @@ from atheneum.session import checkpoint_dir
 from atheneum.sources.tables import read_table
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a step reads, and all others in one, out of reach of the step's own names."""
+    return docs.select(*used, F.struct(F.lit(0).alias("__"), *(c for c in docs.columns if c not in used)).alias("__rest"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` as they were."""
+    return found.select(*(F.col(c) if c in used else F.col("__rest")[c].alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; declared language and source count as evidence."""
-    found = language.identify_languages(docs, language.fit_text_model(docs), declared="lang", host="source")
-    return found.where("language_kept").select(docs.columns)
+    used = "text", "lang", "source"
+    found = language.identify_languages(_packed(docs, *used), language.fit_text_model(docs), declared="lang", host="source")
+    return _unpacked(found.where("language_kept"), docs, *used)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop short, repetitive and symbol-ridden documents."""
-    return quality.quality_flags(docs).where("kept").select(docs.columns)
+    return _unpacked(quality.quality_flags(_packed(docs, "text")).where("kept"), docs, "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +49,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share of all words."""
-    mixed = mixing.balanced_copies(words.word_counts(docs, column="__words"), "__words")
-    return mixed.where("copies > 0").withColumn("__copy", F.explode(F.expr("sequence(1L, copies)"))).select(docs.columns)
+    used = "doc_id", "text", "source"
+    mixed = mixing.balanced_copies(words.word_counts(_packed(docs, *used), column="size"))
+    return _unpacked(mixed.where("copies > 0").withColumn("copy", F.explode(F.expr("sequence(1L, copies)"))), docs, *used)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

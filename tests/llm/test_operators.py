@@ -267,12 +267,16 @@ def test_quotes_link_to_first_speakers(spark):
         (1, 0, "Shall we meet on Monday?"), (1, 1, "An unrelated note"),
         (1, 2, "On Friday Kim wrote:\n> shall we  meet on Monday?\nYes, at ten."),
         (1, 3, ">> Shall we meet on Monday?\n> Yes, at ten.\n\nGood."), (2, 0, "> Yes, at ten.\nWho said so?"), (None, None, None),
+        (3, 0, "How do I read a table?"), (3, 1, "> How do I read a table?\n\nLike this:\n>>> import csv\n>>> csv.reader(f)\n"),
+        (3, 2, "An author wrote:\n> Words from a book.\nOn Monday Lee wrote:\n> Words from elsewhere.\nTrue."),
     ]
     found = quotes.reply_threads(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
     assert [tuple(r) for r in found] == [
         (None, None, "", None, None),
         (1, 0, "Shall we meet on Monday?", None, 0), (1, 2, "Yes, at ten.", 0, 0), (1, 3, "Good.", 2, 0),
-        (1, 1, "An unrelated note", None, 1), (2, 0, "Who said so?", None, 0),
+        (1, 1, "An unrelated note", None, 1), (2, 0, "> Yes, at ten.\nWho said so?", None, 0),
+        (3, 0, "How do I read a table?", None, 0), (3, 1, "Like this:\n>>> import csv\n>>> csv.reader(f)", 0, 0),
+        (3, 2, "An author wrote:\n> Words from a book.\nTrue.", None, 2),
     ]
 
 
