@@ -42,11 +42,13 @@ def _pieces(passages: DataFrame) -> DataFrame:
     pairs = F.zip_with("__lines", F.slice("__lines", 2, F.greatest(F.size("__lines"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
     paragraphs = F.transform(F.split("passage", r"\n\s*\n"), _plain)
     every = F.array_distinct(F.array_compact(F.concat("__lines", pairs, paragraphs, F.array(_plain(F.col("passage"))))))
-    found = lines.withColumn("__piece", F.explode(every))
+    # what holds for the passage is worked out once, not for every piece
+    known = lines.withColumns({"__whole": _plain(F.col("passage")), "lines": F.size(F.array_distinct("__lines"))})
+    found = known.withColumn("__piece", F.explode(every))
     return found.withColumns({
-        "key": F.unhex(F.md5("__piece")), "size": F.length("__piece"), "whole": F.col("__piece") == _plain(F.col("passage")),
-        "line": F.array_contains("__lines", F.col("__piece")), "lines": F.size(F.array_distinct("__lines")),
-    }).drop("passage", "__lines", "__piece")
+        "key": F.unhex(F.md5("__piece")), "size": F.length("__piece"),
+        "whole": F.col("__piece") == F.col("__whole"), "line": F.array_contains("__lines", F.col("__piece")),
+    }).drop("passage", "__lines", "__piece", "__whole")
 
 
 def split_quotes(messages: DataFrame, text: str = "text") -> DataFrame:
