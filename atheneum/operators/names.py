@@ -89,15 +89,23 @@ def _per_name(spark: SparkSession, expand: Callable[..., list[str]]) -> Callable
 
 
 def name_variant_table(df: DataFrame, col: str) -> DataFrame:
-    """(name, variant) for every distinct non-blank name of ``df[col]``."""
+    """(name, variant) for every distinct non-blank name of ``df[col]``.
+
+    A name has dozens of variants, which size estimates don't count, so the table asks to be
+    joined by a shuffle; it would be broadcast whole otherwise.
+    """
     names = df.select(F.col(col).alias("name")).where(F.trim("name") != "").distinct()
-    return names.select("name", F.explode(_per_name(df.sparkSession, name_variants)("name")).alias("variant"))
+    variants = F.explode(_per_name(df.sparkSession, name_variants)("name")).alias("variant")
+    return names.select("name", variants).hint("merge")
 
 
 def name_key_table(df: DataFrame, col: str) -> DataFrame:
-    """(name, keys) for every distinct non-blank name of ``df[col]``; names with a common variant share a key."""
+    """(name, keys) for every distinct non-blank name of ``df[col]``; names with a common variant share a key.
+
+    Joined by a shuffle, like ``name_variant_table``.
+    """
     names = df.select(F.col(col).alias("name")).where(F.trim("name") != "").distinct()
-    return names.select("name", _per_name(df.sparkSession, link_keys)("name").alias("keys"))
+    return names.select("name", _per_name(df.sparkSession, link_keys)("name").alias("keys")).hint("merge")
 
 
 def name_match_join(

@@ -70,10 +70,10 @@ def papers_by_author_variants(spark: SparkSession, tables_dir: str) -> DataFrame
     paper_authors = papers.select(
         F.col("id").alias("paper_id"),
         F.explode(F.array_distinct(F.transform(split_list("author_list"), lambda a: F.lower(a)))).alias("variant"),
-    ).join(people.select("variant").distinct(), "variant", "left_semi")
+    ).join(people.select("variant").distinct().hint("merge"), "variant", "left_semi")
     paper_affs = papers.select(
         F.col("id").alias("paper_id"), F.explode(lower_keys("affiliations")).alias("aff"),
-    ).join(people.select("aff").distinct(), "aff", "left_semi")
+    ).join(people.select("aff").distinct().hint("merge"), "aff", "left_semi")
     matched = paper_authors.join(paper_affs, "paper_id").join(people, ["variant", "aff"])
     return matched.select("scholar_id", "paper_id").distinct()
 

@@ -130,3 +130,18 @@ def test_variant_search_finds_every_exact_name_occurrence(spark, data_root, fold
                 if affs & paper_affs:
                     exact.add((sid, p.id))
     assert exact and exact <= got
+
+
+def test_expanded_names_are_never_broadcast(spark, scratch_dir):
+    """Estimates see one short name where there are dozens of variants, so a large table would fill the driver."""
+    people = [(k, f"Wei Li{k}", "Norvale University", None) for k in range(300)]
+    spark.createDataFrame(people, "id long, derived_teacher_name string, school_name_en string, school_name string") \
+        .write.parquet(f"{scratch_dir}/scholars.parquet")
+    papers = [(k, f"Ada Moor; Li{k}, W.", "Elsewhere; NORVALE University" if k % 2 else "Elsewhere") for k in range(300)]
+    spark.createDataFrame(papers, "id long, author_list string, affiliations string").write.parquet(f"{scratch_dir}/papers.parquet")
+    found = name_jobs.papers_by_author_variants(spark, scratch_dir)
+    assert sorted(map(tuple, found.collect())) == [(k, k) for k in range(1, 300, 2)]
+    scholars = spark.read.parquet(f"{scratch_dir}/scholars.parquet")
+    for expanded in (names.name_variant_table, names.name_key_table):
+        joined = scholars.join(expanded(scholars, "derived_teacher_name").withColumnRenamed("name", "derived_teacher_name"), "derived_teacher_name")
+        assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
