@@ -15,6 +15,8 @@ from atheneum.operators.search import tokens
 K1, B = 1.2, 0.75
 # Scores are compared after rounding to six places.
 PLACES = 6
+# A first search deals the rows it finds into this many groups for each result asked for.
+GROUPS = 16
 
 
 def build_index(df: DataFrame, key: str, text: str, name: str, location: str, buckets: int = 32) -> None:
@@ -39,23 +41,27 @@ def build_index(df: DataFrame, key: str, text: str, name: str, location: str, bu
     rows.write.option("path", f"{location}/rows").saveAsTable(f"{name}_rows")
 
 
-def _best(asked: DataFrame, words: DataFrame, spark: SparkSession, name: str, k: int) -> DataFrame:
-    """The ``k`` best rows for each query of ``asked`` that have any of its given ``words``."""
+def _scored(asked: DataFrame, words: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Scores of the rows that have any of a query's given ``words``, once for each such word.
+
+    Rows carry their gains to the queries, so a pair is scored as soon as it is found and is never sorted.
+    """
     index, rows = spark.table(f"{name}_words").select("word", "id"), spark.table(f"{name}_rows")
-    found = words.join(index, "word").select("query", "id").distinct().join(asked, "query").join(rows, "id")
+    found = index.join(words.select("word").distinct(), "word").join(rows, "id")
+    pairs = found.join(words.join(asked, "query"), "word")
     added = F.transform("query_words", lambda w: F.coalesce(F.try_element_at("gains", w), F.lit(0.0)))
-    scored = found.select("query", "id", F.round(F.aggregate(added, F.lit(0.0), lambda a, b: a + b), PLACES).alias("score"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    return scored.where("score > 0").withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    total = F.round(F.aggregate(added, F.lit(0.0), lambda a, b: a + b), PLACES).alias("score")
+    return pairs.select("query", "id", "reached", total).where("score > 0 and score >= reached")
 
 
 def search_index(queries: DataFrame, text: str, name: str, k: int = 5) -> DataFrame:
     """For every row of ``queries`` the ``k`` best rows of the index: adds ``position``, ``id`` and ``score``.
 
-    Equal sets of words are searched once.  A first search by each query's rarest word
-    gives a score to beat.  Words that can't reach it together, such as 'university', then
-    find no rows of their own; they still count in the scores of rows that others find.
-    So frequent words don't pair all queries with all rows, and results stay exact.
+    Equal sets of words are searched once.  A first search by a rare word of each query
+    gives a score to beat: ``k`` groups of rows have one that reaches it.  Words that can't
+    reach it together, such as 'university', then find no rows of their own; they still count
+    in the scores of rows that others find.  So frequent words don't pair all queries with
+    all rows, only rows that reach the score are kept and sorted, and results stay exact.
     """
     spark = queries.sparkSession
     query_words = F.array_sort(F.array_distinct(tokens(text)))
@@ -64,11 +70,19 @@ def search_index(queries: DataFrame, text: str, name: str, k: int = 5) -> DataFr
     index = spark.table(f"{name}_words")
     known = index.groupBy("word").agg(F.count("*").alias("held_by"), F.max("gain").alias("most"))
     parts = asked.select("query", F.explode("query_words").alias("word")).join(known, "word")
-    rarest = parts.groupBy("query").agg(F.min_by("word", F.struct("held_by", "word")).alias("word"))
-    to_beat = _best(asked, rarest, spark, name, k).where(F.col("position") == k).select("query", F.col("score").alias("reached"))
+    # the rarest word that enough rows have, else the one that most have
+    enough = F.lit(GROUPS * k)
+    rare = F.min_by("word", F.struct(F.col("held_by") < enough, F.abs(F.col("held_by") - enough), "word"))
+    first = _scored(asked.withColumn("reached", F.lit(0.0)), parts.groupBy("query").agg(rare.alias("word")), spark, name)
+    tops = first.groupBy("query", F.pmod(F.xxhash64("id"), enough).alias("group")).agg(F.max("score").alias("score"))
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"))
+    to_beat = tops.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == k).select("query", F.col("score").alias("reached"))
+    bound = asked.join(to_beat, "query", "left").fillna(0.0, "reached")
     weakest_first = Window.partitionBy("query").orderBy("most", "word").rowsBetween(Window.unboundedPreceding, 0)
-    together = parts.withColumn("together", F.sum("most").over(weakest_first)).join(to_beat, "query", "left")
+    together = parts.withColumn("together", F.sum("most").over(weakest_first)).join(bound, "query")
     # a margin for rounding
-    needed = together.where(F.col("together") >= F.coalesce("reached", F.lit(0.0)) - 10 ** (1 - PLACES)).select("query", "word")
-    best = _best(asked, needed, spark, name, k).select("query", "position", "id", "score")
+    needed = together.where(F.col("together") >= F.col("reached") - 10 ** (1 - PLACES)).select("query", "word")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    scored = _scored(bound, needed, spark, name).select("query", "id", "score").distinct()
+    best = scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     return keyed.join(best, "query").drop("query")

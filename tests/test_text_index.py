@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from atheneum.operators import text_index
 from atheneum.operators.text_index import build_index, search_index
 
 
@@ -41,3 +42,15 @@ def test_searches_equal_scores_of_all_rows(spark, scratch_dir):
     one = spark.table(f"{name}_words").where(F.col("word") == "w7").groupBy("word").count()
     plan = one._jdf.queryExecution().toString()
     assert "SelectedBucketsCount: 1 out of 8" in plan and "Exchange" not in plan
+
+
+def test_rows_below_the_score_to_beat_are_not_kept(spark, scratch_dir):
+    """Frequent words find a large share of all rows, which would all be sorted otherwise."""
+    rows = [(k, "common rare" if k < 7 else "common") for k in range(500)]
+    name = f"idx_{os.path.basename(scratch_dir).replace('-', '_')}"
+    build_index(spark.createDataFrame(rows, "key long, said string"), "key", "said", name, scratch_dir, buckets=2)
+    asked = spark.createDataFrame([("q", ["common", "rare"], 1.0)], "query string, query_words array<string>, reached double")
+    words = spark.createDataFrame([("q", "common")], "query string, word string")
+    assert sorted(r.id for r in text_index._scored(asked, words, spark, name).collect()) == list(range(7))
+    found = search_index(spark.createDataFrame([("rare common",)], "q string"), "q", name, 9).orderBy("position").collect()
+    assert [r.id for r in found] == list(range(9))
