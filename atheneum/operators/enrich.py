@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from atheneum.functions.markup import strip_markup
 from atheneum.functions.text import is_json, utrim
+from atheneum.session import setting
 from atheneum.sources.tables import path_exists
 
 Model = Callable[[list[str]], list[str]]
 
+# Model calls whose prompts a task's Python holds at a time; prompts can be whole pages.
+CALLS_HELD = 16
 RESPONSE_SCHEMA = "key string, response string, error string, attempts int"
 
 
@@ -104,7 +107,7 @@ def batch_infer(
     is the limit for all of them together, retries included, so each task gets
     an equal share.  With ``cache_path`` the answers are appended there and a
     rerun only sends new prompts.  Prompts are compared and joined by their
-    hash; their text only travels to the call.
+    hash; their text only travels to the call, for a few calls at a time.
     """
     spark = df.sparkSession
     p = F.col(prompt) if isinstance(prompt, str) else prompt
@@ -119,14 +122,17 @@ def batch_infer(
     answered = todo.repartition(tasks).mapInPandas(
         _caller(model, batch_size, retries, backoff, per_task, preamble), RESPONSE_SCHEMA
     )
+    held = setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(CALLS_HELD * batch_size))
     if cache_path is not None:
-        answered.write.mode("append").parquet(cache_path)
+        with held:
+            answered.write.mode("append").parquet(cache_path)
         every = spark.read.schema(RESPONSE_SCHEMA).parquet(cache_path)
         answers = every.groupBy("key").agg(
             F.max_by(F.struct("response", "error"), F.col("error").isNull()).alias("a")
         ).select("key", "a.response", "a.error")
     else:
-        answers = _saved(answered)
+        with held:
+            answers = _saved(answered)
     answers = answers.toDF("__key", response_col, "model_error")
     return rows.join(answers, "__key", "left").drop("__key")
 

@@ -237,3 +237,20 @@ def test_a_shared_preamble_reaches_the_model_with_every_prompt(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, p string")
     out = enrich.batch_infer(rows, "p", lambda prompts: [x.upper() for x in prompts], preamble="say ", tasks=1)
     assert {r.id: r.response for r in out.collect()} == {1: "SAY A", 2: "SAY B", 3: None}
+
+
+def test_few_prompts_are_held_at_a_time(spark, monkeypatch):
+    """Prompts can be whole pages, so a task's Python must not take thousands at once."""
+    def caller(*_):
+        def call(frames):
+            for f in frames:
+                yield pd.DataFrame({"key": f["key"], "response": str(len(f)), "error": None, "attempts": 1})
+
+        return call
+
+    monkeypatch.setattr(enrich, "_caller", caller)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    out = enrich.batch_infer(spark.range(3000).selectExpr("string(id) AS p"), "p", None, tasks=1, batch_size=4).collect()
+    assert len(out) == 3000 and max(int(r.response) for r in out) == 4 * enrich.CALLS_HELD
+    assert spark.conf.get(name) == before
