@@ -1,19 +1,20 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's states are contexts of one or two words.  A context is kept when the words
-that follow it differ enough from those that follow its own suffix.  What follows a
-state is discounted and filled up from the state of its suffix, down to single words
+The tree's states are contexts of one word up to ``depth`` words.  A context is kept when
+the words that follow it differ enough from those that follow its own suffix.  What follows
+a state is discounted and filled up from the state of its suffix, down to single words
 with one added to every count, so each state's distribution sums to one.  A token is
 scored by the longest suffix of its past that is a state.
 
-Every training text is counted, and every word's count matters.  States and their
-frequent followers need a fixed share of all tokens, which bounds the tree that tasks
-hold; the counts of rarer words grow with the corpus and are joined.
+Every training text is counted, and the same counts admit a context or a follower whatever
+the size of the corpus, so the tree grows with it.  Each run of words adds a fixed weight
+to the score of a text that holds it.  Tasks hold the weights of frequent runs, of which
+there is a bounded number; those of all others are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,16 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atheneum.llm import words as W
-from atheneum.llm.graph import saved
-
-# An n-gram enters the tree when it is counted this often and makes up this share of all tokens,
-# so there are at most 1 / MIN_SHARE n-grams of each length.
-MIN_COUNT, MIN_SHARE = 16, 1e-6
+from atheneum.llm.graph import bitmap, marked, saved
+
+# A run of words enters the tree when it is counted this often.
+MIN_COUNT = 16
+# Most words in a context.
+DEPTH = 5
+# Runs of at least this share of all tokens are held by every task (at most 1 / RUN_SHARE of each length), others are joined.
+RUN_SHARE = 2e-7
 # Words of at least this share are held by every task (at most 1 / WORD_SHARE), rarer ones are joined.
 WORD_COUNT, WORD_SHARE = 8, 2e-7
 DISCOUNT = 0.6
 # Nats of likelihood that a context must gain over its suffix for each follower it stores.
 MIN_GAIN = 3.0
+# Runs of up to this many words are sieved by their hashes before they are counted with their parts.
+SIEVED = 3
 
 END = np.uint64(0x5DEECE66D1234567)
 
@@ -69,21 +75,112 @@ class Lookup:
         return out
 
 
-def _counted(texts: DataFrame, emit, columns: str) -> DataFrame:
-    """Sum what ``emit`` yields for each block: keys with ``columns`` beside them, and their number ``n``."""
+def _counted(texts: DataFrame, emit: Callable[..., Iterable[tuple[np.ndarray, ...]]], columns: str) -> DataFrame:
+    """Count what ``emit`` finds in each block of texts: distinct keys, then the ``columns`` that stand for them."""
+    names = [c.split()[0] for c in columns.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch.column(0), 8 * W.BLOCK_BYTES):
-                found = emit(*_tokens(block))
-                _, first, n = np.unique(found[0], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(x[first].view(np.int64)) for x in found), pa.array(n)], [*columns.split(), "n"]
-                )
+                for key, *found in emit(*_tokens(block)):
+                    if found:
+                        _, first, n = np.unique(key, return_index=True, return_counts=True)
+                        found = [x[first] for x in found]
+                    else:
+                        key, n = np.unique(key, return_counts=True)
+                        found = [key]
+                    signed = (x.view(np.int64) if x.dtype == np.uint64 else x for x in found)
+                    yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in signed), pa.array(n)], [*names, "n"])
+
+    return texts.mapInArrow(run, f"{columns}, n long").groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def _runs(word: np.ndarray, row: np.ndarray, sieves: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of 2 to ``longest`` words whose parts pass the sieves of their lengths.
+
+    Yields for each length the places, the hashes of all runs that are a word
+    shorter, by place, and the hashes of the runs at the places.
+    """
+    shorter, at = word, np.flatnonzero(marked(sieves[0], word))
+    for size in range(2, longest + 1):
+        at = at[:-1][(at[1:] == at[:-1] + 1) & (row[at[1:]] == row[at[:-1]])]
+        key = _pair(shorter[at], shorter[at + 1])
+        if size <= len(sieves):
+            passed = marked(sieves[size - 1], key)
+            at, key = at[passed], key[passed]
+        yield at, shorter, key
+        shorter = np.zeros(len(word), np.uint64)
+        shorter[at] = key
+
+
+def _frequent_runs(texts: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+    """Runs of 2 to ``longest`` words that are counted often enough.
+
+    Each has its ``size``, its hash ``key``, those of its words but the last
+    (``context``) and but the first (``parent``), and its number ``n``.
+    """
+    spark = texts.sparkSession.sparkContext
+    often = F.col("n") >= MIN_COUNT
+    # a sieve never stops a frequent run, so what passes it by chance costs time, not correctness
+    sieves = [bitmap(counts.where(often), "key")]
+    for size in range(2, min(SIEVED, longest) + 1):
+        shared = spark.broadcast(list(sieves))
+
+        def slots(word: np.ndarray, row: np.ndarray, shared=shared, size=size) -> Iterable[tuple[np.ndarray, ...]]:
+            *_, (_, _, key) = _runs(word, row, shared.value, size)
+            return [(key.astype(np.uint32).view(np.int32),)]
 
-    names = columns.split()
-    rows = texts.mapInArrow(run, ", ".join(f"{c} long" for c in (*names, "n")))
-    return rows.groupBy(*names).agg(F.sum("n").alias("n"))
+        sieves.append(bitmap(_counted(texts, slots, "slot int").where(often), "slot"))
+    shared = spark.broadcast(sieves)
+
+    def parts(word: np.ndarray, row: np.ndarray) -> Iterable[tuple[np.ndarray, ...]]:
+        for size, (at, shorter, key) in enumerate(_runs(word, row, shared.value, longest), 2):
+            yield key, shorter[at], shorter[at + 1], np.full(len(at), size, np.int32)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, parent = (batch[c].to_numpy().view(np.uint64) for c in ("context", "parent"))
+            yield batch.append_column("key", pa.array(_pair(context, parent).view(np.int64)))
+
+    frequent = _counted(texts, parts, "context long, parent long, size int").where(often)
+    return saved(frequent.mapInArrow(keyed, "context long, parent long, size int, n long, key long"))
+
+
+def _weights(runs: DataFrame, counts: DataFrame, total: int, distinct: int, longest: int) -> DataFrame:
+    """What every run of words adds to a text's log10 probability: ``key``, ``n`` and ``weight``.
+
+    As a context, a run passes on the share that is left to its suffix.  As a context
+    with a follower, it replaces what the suffix would have predicted.  The weight of
+    a single word as a context is under the complement of its hash.
+    """
+    single = counts.where(F.col("n") >= MIN_COUNT)
+    seen = single.select("key", "n").union(runs.select("key", "n")).toDF("context", "seen")
+    shares = runs.join(seen, "context")
+    before = single.select("key", F.col("n") / F.lit(total)).union(shares.select("key", F.col("n") / F.col("seen")))
+    near = saved(shares.join(before.toDF("parent", "before"), "parent"))
+
+    share = F.col("n") / F.col("seen")
+    rest = F.greatest(F.lit(1e-9), 1 - F.sum(share))
+    rest_before = F.greatest(F.lit(1e-9), 1 - F.sum("before"))
+    gain = F.sum(F.col("n") * F.log(share / F.col("before"))) + F.first("seen") * rest * F.log(rest / rest_before)
+    own = (F.col("n") - DISCOUNT) / F.col("seen")
+    states = saved(
+        near.groupBy("context")
+        .agg((gain / F.count("*")).alias("gain"), (1 - F.sum(own)).alias("left"), F.first("seen").alias("n"), F.first("size").alias("size"))
+        .where(F.col("gain") >= MIN_GAIN)
+    )
+    name = F.when(F.col("size") == 2, F.bitwise_not("context")).otherwise(F.col("context"))
+    weights = states.select(name.alias("key"), "n", F.log10("left").alias("weight"))
+
+    followers = near.drop("before").join(states.select("context", "left"), "context", "left")
+    shorter = single.select("key", (F.col("n") + 1) / F.lit(float(total + distinct + 1)))
+    for size in range(2, longest + 1):
+        passed_on = F.col("left") * F.col("below")
+        level = followers.where(F.col("size") == size).join(shorter.toDF("parent", "below"), "parent")
+        level = saved(level.select("key", "n", F.coalesce(own + passed_on, "below").alias("p"), passed_on.alias("passed_on")))
+        weights = weights.union(level.where("passed_on is not null").select("key", "n", F.log10(F.col("p") / F.col("passed_on"))))
+        shorter = level.select("key", "p")
+    return saved(weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
 
 
 def _arrays(df: DataFrame, *columns: str) -> list[np.ndarray]:
@@ -93,87 +190,37 @@ def _arrays(df: DataFrame, *columns: str) -> list[np.ndarray]:
 
 @dataclass
 class SuffixTree:
-    """``words``: log10 probabilities of frequent words; ``states`` by context hash: log10 of
-    the share left to the suffix; ``followers`` by context and word hash: log10 probability."""
+    """``words``: log10 probabilities of frequent words; ``runs``: weights of frequent runs of up to
+    ``longest`` words; ``rare``: all other words and runs, by ``key``, with what they add to both
+    scores; ``rare_runs``: bitmaps of the low and high halves of the runs' keys among them."""
 
-    counts: DataFrame
     tokens: int
     distinct: int
+    longest: int
     words: Lookup
-    states: Lookup
-    followers: Lookup
+    runs: Lookup
+    rare: DataFrame
+    rare_runs: tuple[np.ndarray, np.ndarray]
 
 
-def fit(texts: DataFrame) -> SuffixTree:
+def fit(texts: DataFrame, depth: int = DEPTH) -> SuffixTree:
     """Learn a tree from a one-column frame of texts (NULL: an empty text, one end)."""
-    spark = texts.sparkSession.sparkContext
-    counts = saved(_counted(texts, lambda word, row: (word,), "key"))
+    counts = saved(_counted(texts, lambda word, row: [(word,)], "key long"))
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    usual = counts.where(F.col("n") >= max(WORD_COUNT, WORD_SHARE * total))
-    key, n = _arrays(usual, "key", "n")
-    base = np.log10((n.astype(float) + 1) / (total + distinct + 1))
-    words = Lookup(key, base)
-    least = max(MIN_COUNT, MIN_SHARE * total)
-    frequent = spark.broadcast(Lookup(key[n >= least]))
-
-    def bigrams(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
-        known = frequent.value.find(word) >= 0
-        at = np.flatnonzero(known[:-1] & known[1:] & (row[:-1] == row[1:]))
-        return _pair(word[at], word[at + 1]), word[at], word[at + 1]
-
-    # the hashes beside a key follow from it; only keys are summed over, then the frequent ones are kept
-    two = saved(_counted(texts, bigrams, "key context parent").where(F.col("n") >= least))
-    pairs = spark.broadcast(Lookup(_arrays(two, "key")[0]))
-
-    def trigrams(word: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
-        pair = _pair(word[:-1], word[1:])
-        known = (pairs.value.find(pair) >= 0) & (row[:-1] == row[1:])
-        at = np.flatnonzero(known[:-1] & known[1:])
-        return _pair(pair[at], word[at + 2]), pair[at], pair[at + 1]
-
-    three = saved(_counted(texts, trigrams, "key context parent").where(F.col("n") >= least))
-    one = counts.select("key", "n")
-
-    def tested(grams: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
-        """Followers of the contexts whose gain in likelihood over their suffix passes the test."""
-        near = grams.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").join(
-            shorter.select(F.col("key").alias("parent"), F.col("p").alias("before")), "parent"
-        )
-        share = F.col("n") / F.col("seen")
-        rest = F.greatest(F.lit(1e-9), 1 - F.sum(share))
-        rest_before = F.greatest(F.lit(1e-9), 1 - F.sum("before"))
-        gain = F.sum(F.col("n") * F.log(share / F.col("before"))) + F.first("seen") * rest * F.log(rest / rest_before)
-        kept = near.groupBy("context").agg(
-            (gain / F.count("*")).alias("gain"), (1 - F.sum((F.col("n") - DISCOUNT) / F.col("seen"))).alias("left")
-        ).where(F.col("gain") >= MIN_GAIN)
-        return near.join(kept, "context").select(
-            "key", "context", "parent", "left", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("own"), share.alias("p")
-        )
-
-    first = saved(tested(two, one, one.select("key", (F.col("n") / F.lit(max(total, 1))).alias("p"))))
-    known = two.join(one.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
-    second = saved(tested(three, two, known.select("key", (F.col("n") / F.col("seen")).alias("p"))))
-
-    states, followers = [], []
-    lower = Lookup(key, 10**base)
-    for level in (first, second):
-        k, context, parent, left, own = _arrays(level, "key", "context", "parent", "left", "own")
-        at = lower.find(parent)
-        below = np.where(at >= 0, lower.values[0][at] if len(lower.keys) else 0.0, 0.0)
-        followers.append((k, own + left * below))
-        _, where = np.unique(context, return_index=True)
-        states.append((context[where], np.log10(np.maximum(left[where], 1e-12))))
-        if level is first:
-            # a pair whose context is no state is predicted by its last word alone
-            pair, word, last = _arrays(two, "key", "context", "parent")
-            hit = Lookup(k, followers[0][1])
-            found = hit.find(pair)
-            alone = lower.values[0][lower.find(last)] if len(last) else np.zeros(0)
-            lower = Lookup(pair, np.where(found >= 0, hit.values[0][found] if len(k) else 0.0, alone))
-    joined = [np.concatenate(x) for x in zip(*states, strict=True)]
-    grown = [np.concatenate(x) for x in zip(*followers, strict=True)]
-    return SuffixTree(counts, total, distinct, words, Lookup(*joined), Lookup(grown[0], np.log10(grown[1])))
+    usual = F.col("n") >= max(WORD_COUNT, WORD_SHARE * total)
+    key, n = _arrays(counts.where(usual), "key", "n")
+    words = Lookup(key, np.log10((n.astype(float) + 1) / (total + distinct + 1)))
+
+    runs = _frequent_runs(texts, counts, depth + 1)
+    weights = _weights(runs, counts, max(total, 1), distinct, depth + 1)
+    held = F.col("n") >= RUN_SHARE * total
+    joined = weights.where(~held)
+    word = counts.where(~usual).select("key", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
+    rare = word.union(joined.select("key", F.lit(0), F.lit(0.0), "weight"))
+    # two marks for each run, since every foreign run that passes is shuffled
+    marks = bitmap(joined, "key"), bitmap(joined.select(F.shiftright("key", 32).alias("high")), "high")
+    return SuffixTree(total, distinct, depth + 1, words, Lookup(*_arrays(weights.where(held), "key", "weight")), rare, marks)
 
 
 def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
@@ -183,51 +230,54 @@ def score(docs: DataFrame, tree: SuffixTree, text: str = "text") -> DataFrame:
     ``base_score`` (log10 probability by single words) and ``score`` (by the tree).
     An empty or NULL text is one end.
     """
-    spark = docs.sparkSession.sparkContext
-    shared = spark.broadcast((tree.words, tree.states, tree.followers))
+    shared = docs.sparkSession.sparkContext.broadcast((tree.words, tree.runs, tree.rare_runs))
+    longest, unseen = tree.longest, -np.log10(tree.tokens + tree.distinct + 1)
     names = {"n_tokens": "long", "usual": "long", "base_score": "double", "score": "double", "rare": "array<long>"}
 
     def measure(block: W.Block) -> dict[str, object]:
-        words, states, followers = shared.value
+        words, runs, (low, high) = shared.value
         word, row = _tokens(block)
+        n = block.rows
         at = words.find(word)
         usual = at >= 0
-        alone = np.zeros(len(word))
+        alone = np.full(len(word), unseen)
         alone[usual] = words.values[0][at[usual]]
-        best = alone.copy()
-        # shorter contexts first, so the longest state that fits has the last word
-        pair = _pair(word[:-1], word[1:])
-        for size, context in ((1, word[:-1]), (2, pair[:-1])):
-            inside = row[: len(context)] == row[size:]
-            state = np.where(inside, states.find(context), -1)
-            fits = np.flatnonzero(state >= 0)
-            follower = followers.find(_pair(context[fits], word[fits + size]))
-            predicted = np.where(
-                follower >= 0,
-                followers.values[0][follower] if len(followers.keys) else 0.0,
-                states.values[0][state[fits]] + best[fits + size],
-            )
-            best[fits + size] = predicted
-        n = block.rows
-        lengths = np.bincount(row[~usual], minlength=n)
-        cut = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
+        base = np.bincount(row, alone, n)
+        gain = np.zeros(n)
+        rare, rare_row = [word[~usual]], [row[~usual]]
+        run = word
+        for size in range(1, longest + 1):
+            if size > 1:
+                run = _pair(run[:-1], run[1:])
+            # a text's end is no context
+            inside = row[: len(run)] == row[size - 1 :] if size > 1 else word != END
+            key = run if size > 1 else ~word
+            at = np.where(inside, runs.find(key), -1)
+            held = np.flatnonzero(at >= 0)
+            if len(held):
+                gain += np.bincount(row[held], runs.values[0][at[held]], n)
+            other = np.flatnonzero(inside & (at < 0) & marked(low, key))
+            other = other[marked(high, key[other] >> np.uint64(32))]
+            rare.append(key[other])
+            rare_row.append(row[other])
+        keys, rows = np.concatenate(rare), np.concatenate(rare_row)
+        cut = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))]).astype(np.int32)
         return {
             "n_tokens": np.bincount(row, minlength=n).astype(np.int64),
             "usual": np.bincount(row[usual], minlength=n).astype(np.int64),
-            "base_score": np.bincount(row, alone, n),
-            "score": np.bincount(row, best, n),
-            "rare": pa.ListArray.from_arrays(cut, pa.array(word[~usual].view(np.int64))),
+            "base_score": base,
+            "score": base + gain,
+            "rare": pa.ListArray.from_arrays(cut, pa.array(keys[np.argsort(rows, kind="stable")].view(np.int64))),
         }
 
     scored = W.add_measures(docs.drop("n_known"), text, names, measure, keep_text=False)
     scored = saved(scored.withColumn("__row", F.monotonically_increasing_id()))
-    rare = scored.select("__row", F.explode("rare").alias("key")).join(tree.counts, "key", "left")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(tree.tokens + tree.distinct + 1)))
-    sums = rare.groupBy("__row").agg(F.count("n").alias("__known"), F.sum(chance).alias("__chance"))
-    more, known = F.coalesce("__chance", F.lit(0.0)), F.coalesce("__known", F.lit(0))
+    found = scored.select("__row", F.explode("rare").alias("key")).join(tree.rare, "key")
+    sums = found.groupBy("__row").agg(F.sum("known").alias("__known"), F.sum("base").alias("__base"), F.sum("gain").alias("__gain"))
+    known, base, gain = (F.coalesce(c, F.lit(0)) for c in ("__known", "__base", "__gain"))
     return (
         scored.drop("rare")
         .join(sums, "__row", "left")
-        .withColumns({"n_known": F.col("usual") + known, "base_score": F.col("base_score") + more, "score": F.col("score") + more})
-        .drop("__row", "__known", "__chance", "usual")
+        .withColumns({"n_known": F.col("usual") + known, "base_score": F.col("base_score") + base, "score": F.col("score") + base + gain})
+        .drop("__row", "__known", "__base", "__gain", "usual")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -208,6 +208,67 @@ def test_suffix_tree_base_and_gain(spark):
     assert found[99].base_score == pytest.approx(expected)
 
 
+def plain_tree_scores(training: list[str], texts: list[str], depth: int) -> list[float]:
+    """Log10 probabilities by the definition of the tree, from lists of words."""
+    runs = Counter()
+    for text in training:
+        found = [*lowered(text), None]
+        runs.update(tuple(found[k : k + size]) for size in range(1, depth + 2) for k in range(len(found) - size + 1))
+    total = sum(n for run, n in runs.items() if len(run) == 1)
+    distinct = sum(len(run) == 1 for run in runs)
+    after = defaultdict(dict)
+    for run, n in runs.items():
+        if len(run) > 1 and n >= suffix_tree.MIN_COUNT:
+            after[run[:-1]][run[-1]] = n
+
+    def share(context: tuple, word: str | None) -> float:
+        return runs[(*context, word)] / (runs[context] if context else total)
+
+    states = set()
+    for context, follows in after.items():
+        here, before = (np.array([share(c, word) for word in follows]) for c in (context, context[1:]))
+        rest, rest_before = max(1e-9, 1 - here.sum()), max(1e-9, 1 - before.sum())
+        gain = runs[context] * ((here * np.log(here / before)).sum() + rest * np.log(rest / rest_before))
+        if gain / len(follows) >= suffix_tree.MIN_GAIN:
+            states.add(context)
+
+    def chance(context: tuple, word: str | None) -> float:
+        if not context:
+            return (runs[(word,)] + 1) / (total + distinct + 1)
+        below = chance(context[1:], word)
+        if context not in states:
+            return below
+        own = {w: (n - suffix_tree.DISCOUNT) / runs[context] for w, n in after[context].items()}
+        return own.get(word, 0) + (1 - sum(own.values())) * below
+
+    assert max(map(len, states)) == depth
+    ended = [[*lowered(text), None] for text in texts]
+    return [sum(np.log10(chance(tuple(x[max(0, k - depth) : k]), x[k])) for k in range(len(x))) for x in ended]
+
+
+@pytest.mark.parametrize("share", [1e-6, 1e-2, 2.0])
+def test_suffix_tree_equals_plain_tree(spark, monkeypatch, share):
+    # tasks hold all runs, the most frequent ones, or none
+    monkeypatch.setattr(suffix_tree, "RUN_SHARE", share)
+    rng = random.Random(5)
+    # made-up phrases whose last word follows from five words before it, not from four
+    phrases = ["left a b c d east", "right a b c d west", "p q r", "Q r s"]
+    texts = [" ".join(rng.choice([*phrases, *"uvwxyz"]) for _ in range(rng.randint(0, 40))) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate([*texts, "left a b c d west", "new b c new"])), "doc_id long, text string")
+    tree = suffix_tree.fit(table.where("doc_id < 50").select("text"))
+    found = [r.score for r in suffix_tree.score(table, tree).orderBy("doc_id").collect()]
+    expected = plain_tree_scores(texts[:50], [*texts, "left a b c d west", "new b c new"], 5)
+    assert found == pytest.approx(expected)
+
+
+def test_suffix_tree_keeps_rare_phrases_of_large_corpora(spark):
+    # a made-up phrase in 16 texts among twenty million other words
+    phrase = spark.range(16).selectExpr("'one two three four' as text")
+    tree = suffix_tree.fit(phrase.union(spark.range(40).selectExpr("repeat('x ', 500000)")))
+    found = suffix_tree.score(phrase.limit(1), tree).first()
+    assert found.score > found.base_score + 12
+
+
 def test_licence_notices(spark):
     rows = [
         (0, "Released under the MIT License."), (1, "some MIT license, and the mit  License"), (2, None),
