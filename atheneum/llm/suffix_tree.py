@@ -14,7 +14,7 @@ there is a bounded number; those of all others are joined.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +36,10 @@ WORD_COUNT, WORD_SHARE = 8, 2e-7
 DISCOUNT = 0.6
 # Nats of likelihood that a context must gain over its suffix for each follower it stores.
 MIN_GAIN = 3.0
-# Runs of up to this many words are sieved by their hashes before they are counted with their parts.
-SIEVED = 3
+# Runs are counted in this many bins, or more if a bin would get more tokens than this.
+BINS, BIN_TOKENS = 1024, 1 << 21
+# Stands for the rank of every word that tasks don't hold, of which there are fewer than this.
+OTHER = (1 << 24) - 2
 
 END = np.uint64(0x5DEECE66D1234567)
 
@@ -75,75 +77,170 @@ class Lookup:
         return out
 
 
-def _counted(texts: DataFrame, emit: Callable[..., Iterable[tuple[np.ndarray, ...]]], columns: str) -> DataFrame:
-    """Count what ``emit`` finds in each block of texts: distinct keys, then the ``columns`` that stand for them."""
-    names = [c.split()[0] for c in columns.split(", ")]
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Number ``n`` of every word and of the ends, by hash ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in W.blocks(batch.column(0), 8 * W.BLOCK_BYTES):
-                for key, *found in emit(*_tokens(block)):
-                    if found:
-                        _, first, n = np.unique(key, return_index=True, return_counts=True)
-                        found = [x[first] for x in found]
-                    else:
-                        key, n = np.unique(key, return_counts=True)
-                        found = [key]
-                    signed = (x.view(np.int64) if x.dtype == np.uint64 else x for x in found)
-                    yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in signed), pa.array(n)], [*names, "n"])
+                key, n = np.unique(_tokens(block)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return texts.mapInArrow(run, f"{columns}, n long").groupBy(*names).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _runs(word: np.ndarray, row: np.ndarray, sieves: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of 2 to ``longest`` words whose parts pass the sieves of their lengths.
+def _distinct(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place of every distinct key, the sum of its ``n``, and for every place which distinct key it has."""
+    order = np.argsort(key)
+    new = np.ones(len(key), bool)
+    new[1:] = key[order[1:]] != key[order[:-1]]
+    first = np.flatnonzero(new)
+    which = np.empty(len(key), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[first], np.add.reduceat(n[order], first) if len(key) else n, which
 
-    Yields for each length the places, the hashes of all runs that are a word
-    shorter, by place, and the hashes of the runs at the places.
+
+@dataclass
+class Stretches:
+    """Pairs of neighbouring words with the words around them, ``n`` times each.
+
+    ``left`` and ``right`` are the numbers of words before and after a pair; the
+    ``words`` of all stretches follow each other.
     """
-    shorter, at = word, np.flatnonzero(marked(sieves[0], word))
-    for size in range(2, longest + 1):
-        at = at[:-1][(at[1:] == at[:-1] + 1) & (row[at[1:]] == row[at[:-1]])]
-        key = _pair(shorter[at], shorter[at + 1])
-        if size <= len(sieves):
-            passed = marked(sieves[size - 1], key)
-            at, key = at[passed], key[passed]
-        yield at, shorter, key
-        shorter = np.zeros(len(word), np.uint64)
-        shorter[at] = key
 
+    left: np.ndarray
+    right: np.ndarray
+    n: np.ndarray
+    words: np.ndarray
 
-def _frequent_runs(texts: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
-    """Runs of 2 to ``longest`` words that are counted often enough.
+    def where(self, kept: np.ndarray) -> Stretches:
+        words = self.words[np.repeat(kept, self.left + self.right + 2)]
+        return Stretches(self.left[kept], self.right[kept], self.n[kept], words)
 
-    Each has its ``size``, its hash ``key``, those of its words but the last
-    (``context``) and but the first (``parent``), and its number ``n``.
-    """
-    spark = texts.sparkSession.sparkContext
-    often = F.col("n") >= MIN_COUNT
-    # a sieve never stops a frequent run, so what passes it by chance costs time, not correctness
-    sieves = [bitmap(counts.where(often), "key")]
-    for size in range(2, min(SIEVED, longest) + 1):
-        shared = spark.broadcast(list(sieves))
+    def pairs(self) -> np.ndarray:
+        """Place of every pair's first word."""
+        size = self.left + self.right + 2
+        return np.cumsum(size) - size + self.left
 
-        def slots(word: np.ndarray, row: np.ndarray, shared=shared, size=size) -> Iterable[tuple[np.ndarray, ...]]:
-            *_, (_, _, key) = _runs(word, row, shared.value, size)
-            return [(key.astype(np.uint32).view(np.int32),)]
 
-        sieves.append(bitmap(_counted(texts, slots, "slot int").where(often), "slot"))
-    shared = spark.broadcast(sieves)
+def _stretches(word: np.ndarray, row: np.ndarray, rank: np.ndarray, longest: int) -> tuple[np.ndarray, Stretches]:
+    """The stretch around every pair of words in which it is the rarest pair, and a hash of each pair.
 
-    def parts(word: np.ndarray, row: np.ndarray) -> Iterable[tuple[np.ndarray, ...]]:
-        for size, (at, shorter, key) in enumerate(_runs(word, row, shared.value, longest), 2):
-            yield key, shorter[at], shorter[at + 1], np.full(len(at), size, np.int32)
+    ``rank`` is higher for rarer words and negative for those that no frequent run
+    holds.  A run of words lies in the stretch of its own rarest pair (the first, if
+    equal), so every run is in one stretch wherever it occurs.  The words are places.
+    """
+    pair = _pair(word[:-1], word[1:])
+    inside = (row[:-1] == row[1:]) & (rank[:-1] >= 0) & (rank[1:] >= 0)
+    rarity = np.maximum(rank[:-1], rank[1:]).astype(np.uint64) << np.uint64(40) | pair >> np.uint64(24)
+    rarity[~inside] = np.iinfo(np.uint64).max
+    left, right = np.zeros((2, len(pair)), np.int64)
+    before, after = inside.copy(), inside.copy()
+    for far in range(1, longest - 1):
+        before[:far] = after[-far:] = False
+        before[far:] &= rarity[:-far] < rarity[far:]
+        after[:-far] &= rarity[far:] <= rarity[:-far]
+        left += before
+        right += after
+    at = np.flatnonzero(inside)
+    left, right = left[at], right[at]
+    whole = _pair(pair[at], (left * longest + right).astype(np.uint64))
+    for far in range(1, longest - 1):
+        for has, place in ((left >= far, at - far), (right >= far, at + 1 + far)):
+            whole[has] = _pair(whole[has], word[place[has]])
+    first, n, _ = _distinct(whole, np.ones(len(whole), np.int64))
+    at, left, right = at[first], left[first], right[first]
+    size = left + right + 2
+    places = np.repeat(at - left - np.cumsum(size) + size, size) + np.arange(size.sum())
+    return W.mix(rarity[at]), Stretches(left, right, n, places)
+
+
+def _packed(found: Stretches, rank: np.ndarray, word: np.ndarray) -> bytes:
+    """Stretches as bytes: three for the rank of each word, and the hashes of words that share the last rank."""
+    ranks = rank[found.words].astype("<u4")
+    digits = ranks.view(np.uint8).reshape(-1, 4)[:, :3].T
+    sides = np.stack([found.left, found.right]).astype(np.uint8)
+    return b"".join([sides.tobytes(), found.n.astype("<u4").tobytes(), digits.tobytes(), word[found.words[ranks == OTHER]].tobytes()])
+
+
+def _unpacked(data: bytes, count: int, common: np.ndarray) -> Stretches:
+    """``count`` stretches from their bytes, with the hashes of their words."""
+    left, right = np.frombuffer(data, np.uint8, 2 * count).reshape(2, -1).astype(np.int64)
+    n = np.frombuffer(data, "<u4", count, 2 * count).astype(np.int64)
+    size = int(left.sum() + right.sum()) + 2 * count
+    digits = np.frombuffer(data, np.uint8, 3 * size, 6 * count).reshape(3, -1).astype(np.int64)
+    rank = digits[0] | digits[1] << 8 | digits[2] << 16
+    other = rank == OTHER
+    words = np.empty(size, np.uint64)
+    words[~other] = common[rank[~other]]
+    words[other] = np.frombuffer(data, np.uint64, np.count_nonzero(other), 6 * count + 3 * size)
+    return Stretches(left, right, n, words)
+
+
+def _frequent_runs(texts: DataFrame, counts: DataFrame, common: np.ndarray, total: int, longest: int) -> DataFrame:
+    """Runs of 2 to ``longest`` words that are counted often enough.
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, parent = (batch[c].to_numpy().view(np.uint64) for c in ("context", "parent"))
-            yield batch.append_column("key", pa.array(_pair(context, parent).view(np.int64)))
+    Each has its ``size``, its hash ``key``, those of its words but the last
+    (``context``) and but the first (``parent``), and its number ``n``.  ``common``
+    has the hashes of the words that tasks hold, the most frequent first.
 
-    frequent = _counted(texts, parts, "context long, parent long, size int").where(often)
-    return saved(frequent.mapInArrow(keyed, "context long, parent long, size int, n long, key long"))
+    Texts are dealt as stretches around pairs of words, so all places of a run meet in
+    one bin, and what is sent grows with the text and not with the number of runs.
+    """
+    sieve = bitmap(counts.where(F.col("n") >= MIN_COUNT), "key")
+    shared = texts.sparkSession.sparkContext.broadcast((common, Lookup(common, np.arange(len(common))), sieve))
+    bins = max(BINS, total // BIN_TOKENS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, ranks, sieve = shared.value
+        for batch in batches:
+            for block in W.blocks(batch.column(0), 2 * W.BLOCK_BYTES):
+                word, row = _tokens(block)
+                at = ranks.find(word)
+                rank = np.where(marked(sieve, word), OTHER, -1)
+                rank[at >= 0] = ranks.values[0][at[at >= 0]]
+                pair, found = _stretches(word, row, rank, longest)
+                bin_ = (pair % np.uint64(bins)).astype(np.int64)
+                order = np.argsort(bin_, kind="stable")
+                size = (found.left + found.right + 2)[order]
+                start = (found.pairs() - found.left)[order]
+                ends = np.cumsum(size)
+                words = found.words[np.repeat(start - ends + size, size) + np.arange(size.sum())]
+                left, right, n, bin_ = found.left[order], found.right[order], found.n[order], bin_[order]
+                cuts = np.flatnonzero(np.diff(bin_, prepend=-1, append=-1))
+                edges = np.append(0, ends)[cuts]
+                rows = []
+                for k in range(len(cuts) - 1):
+                    here = slice(cuts[k], cuts[k + 1])
+                    data = _packed(Stretches(left[here], right[here], n[here], words[edges[k] : edges[k + 1]]), rank, word)
+                    rows.append((int(bin_[cuts[k]]), int(cuts[k + 1] - cuts[k]), len(data), pa.compress(data, "zstd", asbytes=True)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bin", "stretches", "bytes", "data"])
+
+    def count(table: pa.Table) -> pa.Table:
+        common = shared.value[0]
+        parts = [
+            _unpacked(pa.decompress(data, size, "zstd", asbytes=True), n, common)
+            for n, size, data in zip(*(table[c].to_pylist() for c in ("stretches", "bytes", "data")), strict=True)
+        ]
+        found = Stretches(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("left", "right", "n", "words")))
+        at = found.pairs()
+        _, n, which = _distinct(_pair(found.words[at], found.words[at + 1]), found.n)
+        # a run is no more frequent than the pair that it lies around
+        found = found.where((n >= MIN_COUNT)[which])
+        at, run, rows = found.pairs(), found.words, []
+        for size in range(2, longest + 1):
+            shorter, run = run, _pair(run[:-1], run[1:])
+            fits = [np.flatnonzero((found.left >= k) & (found.right >= size - 2 - k)) for k in range(size - 1)]
+            places = np.concatenate([at[fit] - k for k, fit in enumerate(fits)])
+            first, n, _ = _distinct(run[places], found.n[np.concatenate(fits)])
+            first, n = places[first[n >= MIN_COUNT]], n[n >= MIN_COUNT]
+            rows.append((shorter[first], shorter[first + 1], np.full(len(n), size, np.int32), n, run[first]))
+        columns = (np.concatenate(c) for c in zip(*rows, strict=True))
+        return pa.table([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], ["context", "parent", "size", "n", "key"])
+
+    dealt = texts.mapInArrow(deal, "bin long, stretches long, bytes long, data binary")
+    return saved(dealt.groupBy("bin").applyInArrow(count, "context long, parent long, size int, n long, key long"))
 
 
 def _weights(runs: DataFrame, counts: DataFrame, total: int, distinct: int, longest: int) -> DataFrame:
@@ -205,14 +302,15 @@ class SuffixTree:
 
 def fit(texts: DataFrame, depth: int = DEPTH) -> SuffixTree:
     """Learn a tree from a one-column frame of texts (NULL: an empty text, one end)."""
-    counts = saved(_counted(texts, lambda word, row: [(word,)], "key long"))
+    counts = saved(_word_counts(texts))
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     usual = F.col("n") >= max(WORD_COUNT, WORD_SHARE * total)
     key, n = _arrays(counts.where(usual), "key", "n")
     words = Lookup(key, np.log10((n.astype(float) + 1) / (total + distinct + 1)))
 
-    runs = _frequent_runs(texts, counts, depth + 1)
+    common = key[np.argsort(-n)][: np.count_nonzero(n >= MIN_COUNT)]
+    runs = _frequent_runs(texts, counts, common, total, depth + 1)
     weights = _weights(runs, counts, max(total, 1), distinct, depth + 1)
     held = F.col("n") >= RUN_SHARE * total
     joined = weights.where(~held)

@@ -261,6 +261,43 @@ def test_suffix_tree_equals_plain_tree(spark, monkeypatch, share):
     assert found == pytest.approx(expected)
 
 
+def test_every_run_of_words_is_sent_once():
+    # made-up texts in which every run of words is frequent
+    rng = np.random.default_rng(3)
+    rank = rng.integers(0, 40, 4000)
+    rank[rank == 39] = -1
+    word, row = rank.astype(np.uint64) + np.uint64(100), np.repeat(np.arange(40), 100)
+    pair, found = suffix_tree._stretches(word, row, rank, 6)
+    sent, bins = Counter(), defaultdict(set)
+    start = found.pairs()
+    for k, at in enumerate(start.tolist()):
+        for first in range(at - found.left[k], at + 1):
+            for last in range(at + 1, min(at + 1 + found.right[k], first + 5) + 1):
+                run = tuple(word[found.words[first : last + 1]].tolist())
+                sent[run] += found.n[k]
+                bins[run].add(pair[k])
+    expected = Counter()
+    for k in range(4000):
+        for end in range(k + 2, min(k + 6, 4000) + 1):
+            if row[k] == row[end - 1] and rank[k:end].min() >= 0:
+                expected[tuple(word[k:end].tolist())] += 1
+    assert sent == expected and all(len(x) == 1 for x in bins.values())
+    # fewer words than one row for each run would take
+    assert len(found.words) < 5 * len(word)
+
+
+def test_suffix_tree_of_words_that_tasks_do_not_hold(spark, monkeypatch):
+    # made-up phrases whose last word follows from five words before it
+    rng = random.Random(6)
+    texts = [(" ".join(rng.choice(["left a b c d east", "right a b c d west", "f", "g"]) for _ in range(30)),) for _ in range(40)]
+    table = spark.createDataFrame(texts, "text string")
+    expected = plain_tree_scores([t for t, in texts], [t for t, in texts[:5]], 5)
+    for share in (0.1, 2.0):
+        monkeypatch.setattr(suffix_tree, "WORD_SHARE", share)
+        found = suffix_tree.score(spark.createDataFrame(texts[:5], "text string"), suffix_tree.fit(table))
+        assert sorted(r.score for r in found.collect()) == pytest.approx(sorted(expected))
+
+
 def test_suffix_tree_keeps_rare_phrases_of_large_corpora(spark):
     # a made-up phrase in 16 texts among twenty million other words
     phrase = spark.range(16).selectExpr("'one two three four' as text")
