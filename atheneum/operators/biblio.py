company_author_attribution: shuffle each paper once, before its authors become rows

Symptom: The job shuffled about three times as much as it read, because every author row carried the paper's title, journal and addresses.
Evidence: On 150,000 papers (0.03 GB) the shuffle wrote and read 100 MB in 713,110 rows, half of which were dropped right afterwards.
Fix: Papers that list a company are dealt out by id as single rows; address blocks are split and authors gathered after that, with one sort and no second shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 500 -> 432 s, shuffle 1.16 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 0 -> 218 MB; at 6 GB of input CPU 2014 -> 1222 s, shuffle 6.93 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 77 -> 47 s, peak JVM execution memory of a task 0 -> 671 MB; with hot keys, at 1 GB of input CPU 505 -> 377 s, shuffle 0.96 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 0 -> 185 MB.

@@ -2,7 +2,8 @@
 
 All operators read the raw ``papers`` columns and need one scan; list
 fields are split inside the row, so the only shuffles are the final
-aggregations (with map-side partial aggregation).
+aggregations (with map-side partial aggregation) and, for the authors of
+companies, that of the papers themselves.
 """
 
 from __future__ import annotations
@@ -217,31 +218,34 @@ def flagged_entries(papers: DataFrame, companies: Sequence[str] | None = None) -
 def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -> DataFrame:
     """Authors of each company's papers with their company and other addresses.
 
-    One scan of ``papers`` serves every company.  Each (paper, company,
-    address block, author) becomes a row flagged by whether the paper's own
-    address map sends that address to the company; one shuffle on
-    (company, paper, author) then gathers each author's addresses in block
-    order.  The work is linear in the author entries, so papers with
-    thousands of authors cost no more per entry than small ones, and a
-    company carrying a third of all papers is still spread over all tasks
-    because the paper id is part of the key.
+    One scan of ``papers`` serves every company.  The papers are dealt out by id
+    while they are still single rows, so a paper's texts are shuffled once and
+    not again with each of its authors.  Each (paper, company, address block,
+    author) then becomes a row flagged by whether the paper's own address map
+    sends that address to the company, and one sort within the task gathers
+    each author's addresses in block order.  The work grows in step with the
+    author entries (by n log n), so papers with thousands of authors cost hardly
+    more per entry than small ones, and a company carrying a third of all papers
+    is still spread over all tasks because only the paper id decides the task.
     """
-    return authors_from_entries(flagged_entries(papers, companies))
+    return authors_from_entries(flagged_entries(papers.repartition("id"), companies))
 
 
 def authors_from_entries(flagged: DataFrame) -> DataFrame:
     """Attribution rows from flagged author entries (see ``company_authors``)."""
-    grouped = flagged.groupBy("company", "paper_id", "author").agg(
-        F.sort_array(F.collect_list(F.struct("bpos", "apos", "is_co", "inst"))).alias("e"),
-        F.any_value("title").alias("title"),
-        F.any_value("paper_source").alias("paper_source"),
+    own_first = Window.partitionBy("paper_id", "author", "company").orderBy(F.desc("is_co"), "bpos", "apos", "inst")
+    whole = own_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # ``insts`` lists the company's addresses first; ``own`` says how many they are.
+    gathered = flagged.select(
+        "company", "paper_id", "author", "title", "paper_source", "is_co",
+        F.row_number().over(own_first).alias("n"),
+        F.collect_list("inst").over(whole).alias("insts"),
+        F.count_if("is_co").over(whole).cast("int").alias("own"),
     )
-    mine = F.filter("e", lambda x: x["is_co"])
-    other = F.filter("e", lambda x: ~x["is_co"])
-    return grouped.where(F.size(mine) > 0).select(
+    return gathered.where((F.col("n") == 1) & F.col("is_co")).select(
         "company", "paper_id", "author",
-        F.array_join(F.transform(mine, lambda x: x["inst"]), "; ").alias("company_addresses"),
-        F.array_join(F.transform(other, lambda x: x["inst"]), "; ").alias("other_addresses"),
+        F.array_join(F.slice("insts", F.lit(1), F.col("own")), "; ").alias("company_addresses"),
+        F.array_join(F.slice("insts", F.col("own") + 1, F.size("insts")), "; ").alias("other_addresses"),
         "title", "paper_source",
     )
 

@@ -36,6 +36,27 @@ def test_company_attribution_needs_listed_affiliation_and_good_map(spark):
     assert biblio.company_authors(p, ["acme ltd"]).count() == 0
 
 
+def test_company_attribution_joins_rows_of_one_id(spark):
+    """Repeats stay in block order, and rows that share an id, or have none, count as one paper."""
+    to_acme = '{"Acme Ltd, X": "acme ltd", "Acme Ltd, Z": "Acme Ltd"}'
+    p = papers(spark, [
+        (1, None, None, None, "Acme Ltd", "[Wu, A] Uni, Y; [Wu, A; Li, B; Wu, A] Acme Ltd, X; [Wu, A] Acme Ltd, Z", to_acme),
+        (2, "T", "J", None, "Acme Ltd", "[Wu, A] Uni, Y; [Li, B] Lab, V", None),
+        (2, "T", "J", None, "Acme Ltd; Beta Inc.", "[Wu, A] Acme Ltd, X; [] Acme Ltd, Z", to_acme),
+        (None, "T", "J", None, "Acme Ltd", "[Wu, A] Acme Ltd, X", to_acme),
+        (None, "T", "J", None, "Acme Ltd", "[Wu, A] Uni, Y", "{}"),
+        (3, "T", "J", None, "Acme Ltd", None, to_acme),
+        (4, "T", "J", None, None, "[Wu, A] Acme Ltd, X", to_acme),
+    ])
+    got = sorted(map(tuple, biblio.company_authors(p).collect()), key=repr)
+    assert got == sorted([
+        ("acme ltd", 1, "Wu, A", "Acme Ltd, X; Acme Ltd, X; Acme Ltd, Z", "Uni, Y", None, None),
+        ("acme ltd", 1, "Li, B", "Acme Ltd, X", "", None, None),
+        ("acme ltd", 2, "Wu, A", "Acme Ltd, X", "Uni, Y", "T", "J"),
+        ("acme ltd", None, "Wu, A", "Acme Ltd, X", "Uni, Y", "T", "J"),
+    ], key=repr)
+
+
 def test_align_authors_worked_example(spark):
     p = papers(spark, [
         (1, "", "", "A;B", "Acme", None, None),

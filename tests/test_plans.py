@@ -52,6 +52,13 @@ def test_matching_joins_are_equi_joins(spark, sf001, job):
     assert not any(n in _plan(df) for n in PAIR_NODES)
 
 
+def test_company_papers_are_shuffled_once_before_they_become_author_rows(spark, sf001):
+    plan = _plan(bibliometrics.company_author_attribution(spark, sf001))
+    assert plan.count("Exchange ") == 1
+    # A plan lists its last step first; papers that list no company are dropped before the shuffle.
+    assert plan.rindex("Generate ") < plan.index("Exchange ") < plan.rindex("Filter ")
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 5)), min_size=1, max_size=60),
        st.integers(1, 7))
