company_analysis_ledger: shuffle the ledger once when skipping handled pairs

Symptom: Each later run sent the pairs already in the ledger through two shuffles, one to make them distinct and one to join them.
Evidence: On 150,000 papers (0.03 GB) the job shuffled 86 MB; 37 MB were left once papers were shuffled whole, and 3 MB of those only made ledger keys distinct that a left anti join may as well see twice.
Fix: The ledger goes into the anti join as it is; missing keys still equal each other, and the rows that are kept stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 536 -> 471 s, shuffle 0.93 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 80 -> 428 MB; at 6 GB of input CPU 1642 -> 1446 s, shuffle 5.56 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.70 GB, longest task 28 -> 46 s, peak JVM execution memory of a task 235 -> 738 MB; with hot keys, at 1 GB of input CPU 432 -> 360 s, shuffle 0.68 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 271 -> 390 MB.

@@ -228,8 +228,8 @@ def filter_category_or_blank(df: DataFrame, col: str, allowed: Sequence[str]) ->
 
 def skip_processed(df: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key (one or several columns, compared column by column) is
-    not in the ledger yet.  NULL equals NULL."""
-    done = ledger.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    not in the ledger yet.  NULL equals NULL, and a key may be in the ledger twice."""
+    done = ledger.select(*[F.col(k).alias(f"__{k}") for k in keys])
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
     return df.join(done, same, "left_anti")
 

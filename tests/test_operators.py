@@ -168,6 +168,18 @@ def test_skip_processed_and_first_accepted(spark):
     assert [r.paper for r in cleaning.distinct_keys(rows, "paper").orderBy("paper").collect()] == [1, 2, 3]
 
 
+def test_skip_processed_with_missing_and_repeated_keys(spark):
+    from atheneum.operators import cleaning
+
+    keys = "paper int, author string"
+    rows = spark.createDataFrame([(1, None), (1, "a"), (1, "a"), (None, "a"), (None, None), (2, ""), (2, "b"), (0, "")], keys)
+    ledger = spark.createDataFrame([(1, None), (1, None), (None, "a"), (2, "b"), (2, "b"), (None, "")], keys)
+    left = cleaning.skip_processed(rows, ledger, ["paper", "author"])
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(
+        [(1, "a"), (1, "a"), (None, None), (2, ""), (0, "")], key=repr)
+    assert cleaning.skip_processed(rows, ledger.limit(0), ["paper", "author"]).count() == 8
+
+
 def test_export_partitioned_writes_one_folder_per_value(spark, scratch_dir):
     import os
 

@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from atheneum.operators import cleaning as cleaning_operators
 from atheneum.operators import mutate
 from atheneum.operators.documents import paper_documents as build_documents
 from atheneum.operators.ranking import number_rows
 from atheneum.plans import bibliometrics, changes, cleaning, documents, names, scholars
+from atheneum.session import setting
 from atheneum.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -59,6 +61,13 @@ def test_company_papers_are_shuffled_once_before_they_become_author_rows(spark,
     assert plan.rindex("Generate ") < plan.index("Exchange ") < plan.rindex("Filter ")
 
 
+def test_rows_and_ledger_are_shuffled_once_each(spark):
+    rows = spark.createDataFrame([(n, str(n)) for n in range(100)], "paper int, author string")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(cleaning_operators.skip_processed(rows, rows.where("paper < 50"), ["paper", "author"]))
+    assert plan.count("Exchange ") == 2, plan
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 5)), min_size=1, max_size=60),
        st.integers(1, 7))
