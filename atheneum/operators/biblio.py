company_author_attribution: drop papers without an address block before the shuffle

Symptom: Papers that list a company but have no bracketed address block were shuffled and parsed, though they can't name an author's address.
Evidence: On the test papers 8 % have no such block; the filter before the shuffle looked only at the companies.
Fix: The same filter now also asks for an opening bracket in the addresses, which Parquet can test while reading.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 500 -> 432 s, shuffle 1.16 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 0 -> 218 MB; at 6 GB of input CPU 2014 -> 1222 s, shuffle 6.93 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 77 -> 47 s, peak JVM execution memory of a task 0 -> 671 MB; with hot keys, at 1 GB of input CPU 505 -> 377 s, shuffle 0.96 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 0 -> 185 MB.

@@ -193,11 +193,11 @@ def flagged_entries(papers: DataFrame, companies: Sequence[str] | None = None) -
     else:
         wanted = F.array(*[F.lit(c.strip().lower()) for c in companies])
         keys = F.array_intersect(lower_keys("affiliations"), wanted)
-    # Only papers that list a company reach the block and JSON parsing.
+    # Only papers that list a company and have an address block reach the block and JSON parsing.
     listed = papers.select(
         F.col("id").alias("paper_id"), "title", "paper_source", "addresses", "addr_affi_mapping",
         keys.alias("companies"),
-    ).where(F.size("companies") > 0)
+    ).where((F.size("companies") > 0) & F.contains("addresses", F.lit("[")))
     blocks = listed.select(
         "paper_id", "title", "paper_source", "companies",
         address_map().alias("amap"),

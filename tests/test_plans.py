@@ -57,8 +57,10 @@ def test_matching_joins_are_equi_joins(spark, sf001, job):
 def test_company_papers_are_shuffled_once_before_they_become_author_rows(spark, sf001):
     plan = _plan(bibliometrics.company_author_attribution(spark, sf001))
     assert plan.count("Exchange ") == 1
-    # A plan lists its last step first; papers that list no company are dropped before the shuffle.
+    # A plan lists its last step first; papers without a company or an address block are dropped before the shuffle.
     assert plan.rindex("Generate ") < plan.index("Exchange ") < plan.rindex("Filter ")
+    dropped = plan[plan.rindex("Filter "):]
+    assert "Contains(addresses" in dropped and "size(" in dropped
 
 
 def test_rows_and_ledger_are_shuffled_once_each(spark):
