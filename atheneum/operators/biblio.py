company_analysis_ledger: leave addresses out of the sort when only keys are read

Symptom: The ledger reads only paper and author, but the sort behind them also held every entry's address and position.
Evidence: On 1.5 million papers (0.46 GB, one company on a fifth of them) six tasks held up to 1365 MB of execution memory, against 1292 MB before papers were shuffled whole.
Fix: The row of each author is chosen by a window of its own that needs only the company flag; it shares the sort of the window that joins the addresses, which falls away if nobody reads them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 536 -> 471 s, shuffle 0.93 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.28 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 80 -> 428 MB; at 6 GB of input CPU 1642 -> 1446 s, shuffle 5.56 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.70 GB, longest task 28 -> 46 s, peak JVM execution memory of a task 235 -> 738 MB; with hot keys, at 1 GB of input CPU 432 -> 360 s, shuffle 0.68 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.28 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 271 -> 390 MB.

@@ -233,15 +233,16 @@ def company_authors(papers: DataFrame, companies: Sequence[str] | None = None) -
 
 def authors_from_entries(flagged: DataFrame) -> DataFrame:
     """Attribution rows from flagged author entries (see ``company_authors``)."""
-    own_first = Window.partitionBy("paper_id", "author", "company").orderBy(F.desc("is_co"), "bpos", "apos", "inst")
-    whole = own_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_first = Window.partitionBy("paper_id", "author", "company").orderBy(F.desc("is_co"))
+    in_order = Window.partitionBy("paper_id", "author", "company").orderBy(F.desc("is_co"), "bpos", "apos", "inst")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # ``insts`` lists the company's addresses first; ``own`` says how many they are.
+    # The two windows share one sort; where only the keys are read, ``own_first`` is enough and no address is sorted.
     gathered = flagged.select(
         "company", "paper_id", "author", "title", "paper_source", "is_co",
-        F.row_number().over(own_first).alias("n"),
         F.collect_list("inst").over(whole).alias("insts"),
         F.count_if("is_co").over(whole).cast("int").alias("own"),
-    )
+    ).withColumn("n", F.row_number().over(own_first))
     return gathered.where((F.col("n") == 1) & F.col("is_co")).select(
         "company", "paper_id", "author",
         F.array_join(F.slice("insts", F.lit(1), F.col("own")), "; ").alias("company_addresses"),

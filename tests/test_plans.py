@@ -63,6 +63,14 @@ def test_company_papers_are_shuffled_once_before_they_become_author_rows(spark,
     assert "Contains(addresses" in dropped and "size(" in dropped
 
 
+def test_addresses_are_sorted_once_and_only_if_read(spark, sf001):
+    attribution = bibliometrics.company_author_attribution(spark, sf001)
+    sorts = [[line for line in _plan(df).splitlines() if "Sort [" in line]
+             for df in (attribution, attribution.select("paper_id", "author"))]
+    assert [len(lines) for lines in sorts] == [1, 1]
+    assert "inst#" in sorts[0][0] and "inst#" not in sorts[1][0]
+
+
 def test_rows_and_ledger_are_shuffled_once_each(spark):
     rows = spark.createDataFrame([(n, str(n)) for n in range(100)], "paper int, author string")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
